@@ -19,7 +19,7 @@ def data_root():
 
 @pytest.fixture(scope="session")
 def sf_dir(data_root):
-    return os.path.join(data_root, "sf0.01")
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
