@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from learnmart.sources.schemas import (COMPETENCIES, COMPETENCY_KNOWLEDGE, DEPARTMENTS, EMPLOYEES,
                                        KNOWLEDGE, POSITION_COMPETENCY, POSITIONS, RAW_USER_LOGS)
 
+# An unquoted empty field is NULL and a quoted one ("") is the empty string; surrounding white
+# space is data and is kept. The parser reports an unquoted empty field as ``nullValue``, so a
+# marker that never occurs in text keeps the two kinds of empty apart.
+NULL_MARKER = "\u0000"
 CSV_OPTIONS = {"header": "true", "mode": "FAILFAST", "escape": '"', "quote": '"',
-               "enforceSchema": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+               "enforceSchema": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "nullValue": NULL_MARKER, "emptyValue": ""}
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -52,5 +58,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as headed CSV with the same quoting rules the readers use."""
     (df.write.mode("errorifexists").option("header", "true").option("escape", '"')
      .option("quote", '"').option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
