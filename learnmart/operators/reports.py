@@ -79,13 +79,17 @@ def logs_of_shared_courses(clean: DataFrame) -> DataFrame:
 
 def shared_course_departments(clean: DataFrame, depts: DataFrame) -> DataFrame:
     """For each shared course with a known department: its distinct department names, sorted
-    in binary order and joined by ", ". The name list is bounded by the dictionary size."""
-    pairs = _course_departments(clean)
-    shared = pairs.groupBy("courseid").count().where(F.col("count") > 1).select("courseid")
-    return (pairs.join(shared, "courseid", "left_semi")
-            .join(_dept_names(depts), "depart_id")
-            .groupBy("courseid")
-            .agg(F.array_join(F.array_sort(F.collect_set("name")), ", ").alias("departments")))
+    in binary order and joined by ", ".
+
+    One pass: the logs are reduced to distinct (course, department code) pairs, the dictionary
+    is looked up on those, and one aggregate per course counts the codes (unknown ones too) and
+    collects the names. The name list is bounded by the dictionary size.
+    """
+    pairs = _course_departments(clean).join(_dept_names(depts), "depart_id", "left")
+    return (pairs.groupBy("courseid")
+            .agg(F.count(F.lit(1)).alias("_codes"), F.collect_set("name").alias("_names"))
+            .where((F.col("_codes") > 1) & (F.size("_names") > 0))
+            .select("courseid", F.array_join(F.array_sort("_names"), ", ").alias("departments")))
 
 
 def shared_course_count(clean: DataFrame, depts: DataFrame) -> DataFrame:
