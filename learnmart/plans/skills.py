@@ -169,14 +169,16 @@ def employee_knowledge_map(g: SkillsGraph) -> DataFrame:
 def infer_competencies(g: SkillsGraph) -> DataFrame:
     """Rule 1: (employee_id, competency_id) where all required knowledge is held."""
     return contains_all(g.employees, g.held, g.competencies, g.comp_req,
-                        holder="employee_id", item="knowledge_id", target="competency_id")
+                        holder="employee_id", item="knowledge_id", target="competency_id",
+                        held_is_set=True)
 
 
 def infer_positions(g: SkillsGraph, emp_comp: DataFrame | None = None) -> DataFrame:
     """Rule 2: (employee_id, position_id) where all required competencies are held."""
     emp_comp = emp_comp if emp_comp is not None else infer_competencies(g)
     return contains_all(g.employees, emp_comp, g.positions, g.pos_req,
-                        holder="employee_id", item="competency_id", target="position_id")
+                        holder="employee_id", item="competency_id", target="position_id",
+                        held_is_set=True)
 
 
 def validate_positions(assignments: DataFrame, emp_comp: DataFrame, pos_req: DataFrame) -> DataFrame:
