@@ -170,6 +170,11 @@ def top_courses_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_courses_by_activity(_clean(spark, tables_dir))
 
 
+def department_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly activity per department name with a four-week moving average of events."""
+    return reports.department_weekly_trend(_clean(spark, tables_dir), _depts(spark, tables_dir))
+
+
 def late_export_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_export_share(_raw(spark, tables_dir))
 
@@ -318,3 +323,10 @@ LATEST_LOG_EXPORT_SQL = with_clean(
     "SELECT *, row_number() OVER (PARTITION BY userid, courseid, num_week ORDER BY exported_at DESC, "
     "s_all DESC NULLS LAST, grade DESC NULLS LAST, depart_id DESC NULLS LAST) AS rn FROM clean_logs "
     "WHERE userid IS NOT NULL AND courseid IS NOT NULL AND num_week IS NOT NULL) WHERE rn = 1")
+
+DEPARTMENT_WEEKLY_TREND_SQL = with_clean(
+    ", per AS (SELECT d.name, l.num_week, count(DISTINCT CASE WHEN l.s_all > 0 THEN l.userid END) AS active_students, "
+    "CAST(sum(l.s_all) AS BIGINT) AS total_events FROM clean_logs l JOIN departments d ON l.depart_id = d.id "
+    "WHERE l.num_week IS NOT NULL GROUP BY d.name, l.num_week) "
+    "SELECT name, num_week, active_students, total_events, avg(total_events) OVER (PARTITION BY name "
+    "ORDER BY num_week ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS moving_avg_events FROM per")

@@ -50,6 +50,11 @@ def peak_activity_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.peak_activity_week(cleaning.clean_user_logs(_raw(spark, tables_dir)))
 
 
+def engagement_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student and course: active weeks and the longest run of consecutive active weeks."""
+    return metrics.engagement_streaks(cleaning.clean_user_logs(_raw(spark, tables_dir)))
+
+
 def activity_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest-graded pairs with their total events, exact global percent rank and band."""
     p = metrics.pair_profile(cleaning.clean_user_logs(_raw(spark, tables_dir)))
@@ -270,3 +275,13 @@ PERFORMANCE_BAND_BY_DEPARTMENT_SQL = with_clean(
 GRADE_VS_ACTIVITY_SQL = with_clean(
     _PAIR_CTES + f", mart AS ({_REBUILD}) SELECT final_grade, count(*) AS pairs, avg(total_events) AS avg_total_events, "
     "avg(CAST(consistency_score AS DOUBLE)) AS avg_consistency FROM mart GROUP BY final_grade")
+
+ENGAGEMENT_STREAKS_SQL = with_clean(
+    ", pairs AS (SELECT DISTINCT userid, courseid FROM clean_logs WHERE userid IS NOT NULL AND courseid IS NOT NULL), "
+    "act AS (SELECT DISTINCT userid, courseid, num_week FROM clean_logs WHERE userid IS NOT NULL "
+    "AND courseid IS NOT NULL AND s_all > 0 AND num_week IS NOT NULL), "
+    "runs AS (SELECT userid, courseid, num_week - row_number() OVER (PARTITION BY userid, courseid ORDER BY num_week) AS g "
+    "FROM act), lens AS (SELECT userid, courseid, count(*) AS len FROM runs GROUP BY userid, courseid, g) "
+    "SELECT p.userid, p.courseid, CAST((SELECT count(*) FROM act a WHERE a.userid = p.userid AND a.courseid = p.courseid) "
+    "AS INTEGER) AS active_weeks, CAST(coalesce((SELECT max(len) FROM lens l WHERE l.userid = p.userid "
+    "AND l.courseid = p.courseid), 0) AS INTEGER) AS longest_streak FROM pairs p")

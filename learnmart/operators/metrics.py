@@ -124,3 +124,23 @@ def education_profile(rows: DataFrame) -> DataFrame:
 def peak_activity_week(clean: DataFrame) -> DataFrame:
     """Week of each pair's busiest single row."""
     return pair_profile(clean).select(*PAIR, "peak_activity_week")
+
+
+def engagement_streaks(clean: DataFrame) -> DataFrame:
+    """Per pair: active weeks (``s_all > 0``) and the longest run of consecutive active weeks.
+
+    Each pair's active weeks are collected (bounded by the weeks of a year), sorted, and folded
+    with a higher-order ``aggregate`` that tracks the current and the longest run, so no window
+    sort over log rows is needed.
+    """
+    weeks = (clean.where(F.col("userid").isNotNull() & F.col("courseid").isNotNull())
+             .groupBy(*PAIR)
+             .agg(F.array_sort(F.collect_set(F.when(F.col("s_all") > 0, F.col("num_week")))).alias("w")))
+    init = F.struct(F.lit(None).cast("int").alias("prev"), F.lit(0).alias("run"), F.lit(0).alias("best"))
+
+    def step(acc, wk):
+        run = F.when(acc["prev"].isNotNull() & (wk == acc["prev"] + 1), acc["run"] + 1).otherwise(F.lit(1))
+        return F.struct(wk.alias("prev"), run.alias("run"), F.greatest(acc["best"], run).alias("best"))
+
+    return weeks.select(*PAIR, F.size("w").alias("active_weeks"),
+                        F.aggregate("w", init, step)["best"].alias("longest_streak"))

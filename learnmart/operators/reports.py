@@ -231,3 +231,19 @@ def late_export_share(raw: DataFrame, year: int = 2026) -> DataFrame:
             .groupBy("num_week")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("exported_at") >= deadline).alias("late_rows")))
+
+
+def department_weekly_trend(clean: DataFrame, depts: DataFrame, window_weeks: int = 4) -> DataFrame:
+    """Per department name and week: students with activity, total events, and the mean of
+    total events over the last ``window_weeks`` weeks present for that department.
+
+    The logs are first reduced to (department, week) totals; the moving average is a window
+    over those few rows per department, never over log rows.
+    """
+    per = (clean.where(F.col("num_week").isNotNull())
+           .join(_dept_names(depts), "depart_id")
+           .groupBy("name", "num_week")
+           .agg(F.count_distinct(F.when(F.col("s_all") > 0, F.col("userid"))).alias("active_students"),
+                F.sum("s_all").alias("total_events")))
+    w = Window.partitionBy("name").orderBy("num_week").rowsBetween(-(window_weeks - 1), 0)
+    return per.withColumn("moving_avg_events", F.avg("total_events").over(w))
