@@ -9,7 +9,7 @@ which aggregates per student, course and week.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnmart.functions.parsing import (comma_to_dot, double_from_text, int_from_text, is_bad,
@@ -52,27 +52,42 @@ def retype_columns(logs: DataFrame) -> DataFrame:
     )
 
 
-def annotate_parse(raw: DataFrame) -> DataFrame:
-    """Raw rows plus their parsed values and the first failing column (NULL when clean).
-
-    Adds ``grade``, ``depart_id``, ``_parsed_<avg>`` doubles, ``bad_column`` and ``bad_value``.
-    The work is staged - trim once, parse once, then flag - so every text value is processed
-    a single time and the generated code stays small.
-    """
+def _stages(raw: DataFrame) -> DataFrame:
+    """Raw rows plus trimmed text ``_t_<c>``, parsed value ``_v_<c>`` and flag ``_bad_<c>`` for
+    every parsed column. Staged projections so each text value is trimmed and parsed once."""
     texts = {f"_t_{c}": (comma_to_dot(trimmed(F.col(c))) if c in AVG_COLUMNS
                          else trimmed(F.col(c))) for c in PARSED_COLUMNS}
     values = {f"_v_{c}": (double_from_text(F.col(f"_t_{c}")) if c in AVG_COLUMNS
                           else int_from_text(F.col(f"_t_{c}"))) for c in PARSED_COLUMNS}
+    flags = {f"_bad_{c}": is_bad(F.col(f"_t_{c}"), F.col(f"_v_{c}")) for c in PARSED_COLUMNS}
+    return raw.withColumns(texts).withColumns(values).withColumns(flags)
 
-    def bad(c):
-        return is_bad(F.col(f"_t_{c}"), F.col(f"_v_{c}"))
 
-    flags = {"bad_column": F.coalesce(*[F.when(bad(c), F.lit(c)) for c in PARSED_COLUMNS]),
-             "bad_value": F.coalesce(*[F.when(bad(c), F.col(c)) for c in PARSED_COLUMNS])}
+def _typed(staged: DataFrame) -> DataFrame:
     out = {"grade": F.col("_v_namer_level"), "depart_id": F.col("_v_depart")}
     out.update({f"{_PARSED}_{c}": F.col(f"_v_{c}") for c in AVG_COLUMNS})
-    return (raw.withColumns(texts).withColumns(values).withColumns(flags).withColumns(out)
-            .drop(*texts, *values))
+    return staged.withColumns(out)
+
+
+def _all_clean() -> Column:
+    """No parsed column is bad: a conjunction of small per-column checks (kept separate so the
+    optimizer can evaluate each on its own when it pushes the filter into the scan)."""
+    cond = None
+    for c in PARSED_COLUMNS:
+        ok = ~F.col(f"_bad_{c}")
+        cond = ok if cond is None else (cond & ok)
+    return cond
+
+
+def annotate_parse(raw: DataFrame) -> DataFrame:
+    """Raw rows plus their parsed values and the first failing column (NULL when clean).
+
+    Adds ``grade``, ``depart_id``, ``_parsed_<avg>`` doubles, ``bad_column`` and ``bad_value``.
+    """
+    staged = _stages(raw)
+    flags = {"bad_column": F.coalesce(*[F.when(F.col(f"_bad_{c}"), F.lit(c)) for c in PARSED_COLUMNS]),
+             "bad_value": F.coalesce(*[F.when(F.col(f"_bad_{c}"), F.col(c)) for c in PARSED_COLUMNS])}
+    return _typed(staged).withColumns(flags)
 
 
 def _clean_projection(annotated: DataFrame) -> DataFrame:
@@ -93,13 +108,13 @@ def clean_user_logs(raw: DataFrame) -> DataFrame:
     repeats and out-of-range values are kept. Text is trimmed and empty text is NULL before
     parsing.
     """
-    return _clean_projection(annotate_parse(raw).where(F.col("bad_column").isNull()))
+    return _clean_projection(_typed(_stages(raw)).where(_all_clean()))
 
 
 def quarantine_bad_log_rows(raw: DataFrame) -> DataFrame:
     """Raw rows rejected by the cleaning casts, with the first failing column and its text."""
     return (annotate_parse(raw)
-            .where(F.col("bad_column").isNotNull())
+            .where(~_all_clean())
             .select("userid", "courseid", "num_week", "exported_at", "bad_column", "bad_value"))
 
 
