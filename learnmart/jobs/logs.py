@@ -179,7 +179,7 @@ def late_export_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_export_share(_raw(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the queries return.
+# DuckDB SQL (tables as views under their names) stating what the queries return.
 
 CLEAN_USER_LOGS_SQL = with_clean("SELECT * FROM clean_logs")
 

@@ -124,7 +124,7 @@ def grade_vs_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.avg(F.col("consistency_score").cast("double")).alias("avg_consistency")))
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# DuckDB SQL (tables as views under their names) stating what the queries return.
 
 _VALID_PAIR = "userid IS NOT NULL AND courseid IS NOT NULL"
 

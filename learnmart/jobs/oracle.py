@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL fragments stating the cleaning rules, used by the reference SQL of the
+"""Shared DuckDB SQL fragments stating the cleaning rules, used by the expected-result SQL of the
 jobs. The tables are expected as views under their own names."""
 
 from __future__ import annotations

@@ -141,7 +141,7 @@ def competency_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.competency_coverage(_graph(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their names). Division is stated directly as
+# DuckDB SQL (tables as views under their names) stating what the queries return. Division is stated directly as
 # "no required item is missing", independently of the join-and-count plan used in Spark.
 
 _GRAPH_CTES = (

@@ -56,7 +56,7 @@ def stream_student_mart_upsert(spark: SparkSession, tables_dir: str) -> DataFram
         "student_id", "course_id", "department_id", "semester", "course_year", "final_grade", "last_update")
 
 
-# Reference SQL: once the feed is consumed, the streams equal their batch counterparts.
+# DuckDB SQL: once the feed is consumed, the streams equal their batch counterparts.
 
 STREAM_LOG_INGEST_SQL = with_clean(
     "SELECT userid, courseid, num_week, s_all, grade, depart_id, exported_at FROM clean_logs")

@@ -162,7 +162,7 @@ def decode_funding(raw: DataFrame) -> DataFrame:
 
 def preview_rows(joined: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` smallest rows of the log-department join by (student, course, name); a bounded
-    top-n, NULLs ordered last as the source database does."""
+    top-n, with NULLs ordered last (as SQL orders them ascending by default)."""
     return (joined.select("userid", "courseid", "department_name")
             .orderBy(F.asc_nulls_last("userid"), F.asc_nulls_last("courseid"),
                      F.asc_nulls_last("department_name"))
