@@ -16,7 +16,7 @@ from learnmart.session import scratch_path
 from learnmart.sources.tables import read_table
 from learnmart.streaming import exports
 
-FILES_PER_BATCH = 4
+FILES_PER_BATCH = 8
 
 
 def _feed(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[str, DataFrame]:

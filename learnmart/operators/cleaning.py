@@ -33,23 +33,22 @@ def retype_columns(logs: DataFrame) -> DataFrame:
     """Strict typing of grade, department and overall weekly mean.
 
     The whole job fails (at execution) on the first non-NULL value that does not convert; no
-    partial result is produced.
+    partial result is produced. The check is a filter, so it runs however the result is
+    consumed (a row count included).
     """
     grade, grade_bad = parse_int(F.col("namer_level"))
     dep, dep_bad = parse_int(F.col("depart"))
     avg, avg_bad = parse_decimal_comma(F.col("s_all_avg"))
 
-    def strict(value, bad, name):
-        msg = F.concat(F.lit(f"retype_columns: cannot convert {name} value '"),
-                       F.coalesce(F.col(name), F.lit("")), F.lit("'"))
-        return F.when(bad, F.raise_error(msg)).otherwise(value)
+    def fail(name):
+        return F.raise_error(F.concat(F.lit(f"retype_columns: cannot convert {name} value '"),
+                                      F.coalesce(F.col(name), F.lit("")), F.lit("'")))
 
-    return logs.select(
+    strict = (F.when(grade_bad, fail("namer_level")).when(dep_bad, fail("depart"))
+              .when(avg_bad, fail("s_all_avg")).otherwise(F.lit(True)))
+    return logs.where(strict.cast("boolean")).select(
         "userid", "courseid", "num_week", "exported_at",
-        strict(grade, grade_bad, "namer_level").cast("int").alias("namer_level"),
-        strict(dep, dep_bad, "depart").cast("int").alias("depart"),
-        strict(avg, avg_bad, "s_all_avg").cast("float").alias("s_all_avg"),
-    )
+        grade.alias("namer_level"), dep.alias("depart"), avg.cast("float").alias("s_all_avg"))
 
 
 def _stages(raw: DataFrame) -> DataFrame:
