@@ -44,8 +44,9 @@ def main(argv=None) -> None:
     p.add_argument("--run-ts")
     p.add_argument("--show", type=int, default=20)
     p.add_argument("--master")
+    p.add_argument("--profile", default="local", choices=["local", "cluster"])
     a = p.parse_args(argv)
-    spark = build_session(master=a.master)
+    spark = build_session(master=a.master, profile=a.profile)
     run_ts = datetime.datetime.fromisoformat(a.run_ts) if a.run_ts else None
     raw = read_table(spark, a.tables, "user_logs")
     if a.command == "clean-logs":

@@ -18,17 +18,35 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster reading the full history (tens of TB of logs): many initial
+# shuffle partitions that AQE coalesces to ~256 MB each, skewed partitions split above 1 GB,
+# larger scan splits, and the RocksDB state store so streaming state (one entry per student
+# and course) is kept off-heap and spills to local disk instead of the executor heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "learnmart",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  profile: str = "local") -> SparkSession:
     """Create (or reuse) a session with the settings every job here assumes.
 
     AQE stays on so shuffle partitions coalesce at runtime and skewed join partitions are split;
-    the session time zone is pinned to UTC because all timestamps are zone-less.
+    the session time zone is pinned to UTC because all timestamps are zone-less. ``profile``
+    "cluster" adds ``CLUSTER_CONF``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if profile == "cluster":
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
