@@ -41,7 +41,8 @@ def default_run_ts(raw_logs: DataFrame) -> datetime.datetime:
 
 
 def _ts(run_ts) -> F.Column:
-    return F.lit(run_ts).cast("timestamp_ntz")
+    """A zone-less timestamp literal, built from text so no session or local time zone applies."""
+    return F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def highest_grade_profile(clean: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def nightly_student_mart_job(spark: SparkSession, raw_logs: DataFrame, warehouse
     clean = clean_user_logs(raw_logs)
     fresh = marts.student_mart(clean, run_ts)
     rows = table.publish(marts.refresh_student_mart(table.read(), clean, run_ts), checks=grade_check())
-    upserted = table.read().where(F.col("last_update") == F.lit(run_ts).cast("timestamp_ntz")).count()
+    upserted = table.read().where(F.col("last_update") == marts._ts(run_ts)).count()
     return {"rows": rows, "upserted": upserted, "computed": fresh.count()}
 
 

@@ -124,7 +124,7 @@ def start_student_mart_upserts(feed: DataFrame, out: str, checkpoint: str,
         stamp = batch.agg(F.max("_seen")).first()[0]
         rows = batch.select(F.col("userid").alias("student_id"), F.col("courseid").alias("course_id"),
                             "department_id", "semester", "course_year", "final_grade",
-                            F.lit(stamp).cast("timestamp_ntz").alias("last_update"),
+                            F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz").alias("last_update"),
                             F.col("final_grade").isin(list(VALID_GRADES)).alias("valid"))
         _write_batch(rows, out, batch_id)
 
