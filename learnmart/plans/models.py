@@ -45,7 +45,7 @@ def grade_features(clean: DataFrame) -> DataFrame:
                     F.col("latest.grade").alias("grade"))
 
 
-def final_grade_model(clean: DataFrame, num_trees: int = 60, max_depth: int = 8) -> ModelReport:
+def final_grade_model(clean: DataFrame, num_trees: int = 30, max_depth: int = 6) -> ModelReport:
     """Learn the final grade (2..5) from activity; predict it for pairs never graded.
 
     Reports held-out accuracy next to the majority-class baseline on the same held-out pairs.
