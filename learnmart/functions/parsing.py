@@ -25,11 +25,6 @@ def trimmed(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITE_SPACE))
 
 
-def clean_text(col: Column) -> Column:
-    """Trimmed text, with empty text as NULL."""
-    return F.nullif(trimmed(col), F.lit(""))
-
-
 def comma_to_dot(col: Column) -> Column:
     """Replace every decimal comma by a dot; NULL stays NULL, nothing else changes."""
     return F.replace(col, F.lit(","), F.lit("."))

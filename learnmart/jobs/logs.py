@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from learnmart.jobs.oracle import with_clean
 from learnmart.operators import cleaning, reports

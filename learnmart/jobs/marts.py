@@ -14,6 +14,7 @@ from learnmart.operators import cleaning, metrics
 from learnmart.operators.constraints import check_constraints
 from learnmart.operators.ranking import with_percent_rank
 from learnmart.plans import marts
+from learnmart.session import cut_lineage
 from learnmart.sources.tables import read_table
 
 
@@ -59,7 +60,7 @@ def activity_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest-graded pairs with their total events, exact global percent rank and band."""
     p = metrics.pair_profile(cleaning.clean_user_logs(_raw(spark, tables_dir)))
     rows = p.where(F.col("latest").isNotNull()).select("userid", "courseid", "total_events")
-    rows = marts._cut_lineage(rows)
+    rows = cut_lineage(rows)
     return with_percent_rank(rows, "total_events").select(
         "userid", "courseid", "total_events", "percent_rank", "activity_category")
 

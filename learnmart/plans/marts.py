@@ -27,7 +27,7 @@ from learnmart.operators.merge import insert_missing, upsert
 from learnmart.operators.metrics import (PAIR, TOTALS, avg_weekly_events_expr, consistency_expr,
                                          education_labels, pair_profile)
 from learnmart.operators.ranking import with_activity_band
-from learnmart.session import shared_dir
+from learnmart.session import cut_lineage
 from learnmart.sources.schemas import PERFORMANCE_MART, STUDENT_MART
 
 MART_KEYS = ["student_id", "course_id"]
@@ -89,12 +89,6 @@ def _profile_columns(p: DataFrame) -> list:
             consistency_expr().alias("consistency_score")]
 
 
-def _cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def unranked_performance_mart(clean: DataFrame, depts: DataFrame, run_ts) -> DataFrame:
     """Performance-mart rows before banding: one per pair with at least one graded row."""
     p = pair_profile(clean).where(F.col("latest").isNotNull())
@@ -113,7 +107,7 @@ def performance_mart(clean: DataFrame, depts: DataFrame, run_ts,
     """The 19-column performance mart, banded by the global rank of ``total_events``."""
     rows = unranked_performance_mart(clean, depts, run_ts)
     if cut_lineage:
-        rows = _cut_lineage(rows)
+        rows = cut_lineage(rows)
     return with_activity_band(rows).select(*PERFORMANCE_MART_COLUMNS)
 
 
@@ -148,7 +142,7 @@ def refresh_performance_mart(existing: DataFrame, clean: DataFrame, depts: DataF
         "department_name", F.coalesce(F.col("department_name"), F.col("_stored_name")))
     rows = named.select(*[c for c in PERFORMANCE_MART_COLUMNS if c != "activity_category"])
     if cut_lineage:
-        rows = _cut_lineage(rows)
+        rows = cut_lineage(rows)
     return with_activity_band(rows).select(*PERFORMANCE_MART_COLUMNS)
 
 

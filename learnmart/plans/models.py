@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from learnmart.operators.cleaning import VALID_GRADES, latest_log_export
 from learnmart.operators.metrics import PAIR, TOTALS, avg_weekly_events_expr, consistency_expr, pair_profile
-from learnmart.plans.marts import _cut_lineage
+from learnmart.session import cut_lineage
 
 SEED = 20260
 HOLDOUT = 0.2
@@ -50,7 +50,7 @@ def final_grade_model(clean: DataFrame, num_trees: int = 30, max_depth: int = 6)
 
     Reports held-out accuracy next to the majority-class baseline on the same held-out pairs.
     """
-    feats = _cut_lineage(grade_features(clean))
+    feats = cut_lineage(grade_features(clean))
     assembler = VectorAssembler(inputCols=GRADE_FEATURES, outputCol="features")
     labelled = (feats.where(F.col("grade").isin(list(VALID_GRADES)))
                 .withColumn("label", F.col("grade").cast("double")))
@@ -91,7 +91,7 @@ def fail_risk_score(clean: DataFrame) -> ModelReport:
     Logistic regression on standardised weekly counts; reports held-out area under ROC.
     """
     feats = early_weeks_features(clean)
-    labelled = _cut_lineage(feats.where(F.col("grade").isin(list(VALID_GRADES)))
+    labelled = cut_lineage(feats.where(F.col("grade").isin(list(VALID_GRADES)))
                             .withColumn("label", (F.col("grade") == 2).cast("double")))
     inputs = [f"week{i}" for i in range(1, 5)]
     assembler = VectorAssembler(inputCols=inputs, outputCol="raw")
@@ -121,7 +121,7 @@ def activity_profile_clusters(clean: DataFrame, k: int = 4) -> ModelReport:
     p = pair_profile(clean)
     parts = [F.coalesce(F.col(c), F.lit(0)).cast("double") for c in PROFILE_COUNTERS]
     total = parts[0] + parts[1] + parts[2] + parts[3]
-    feats = _cut_lineage(p.select(
+    feats = cut_lineage(p.select(
         *PAIR, *[F.when(total > 0, x / total).otherwise(F.lit(0.0)).alias(f"share_{i}") for i, x in enumerate(parts)],
         F.log1p(F.greatest(F.coalesce(F.col("total_events"), F.lit(0)).cast("double"), F.lit(0.0))).alias("volume")))
     assembler = VectorAssembler(inputCols=[f"share_{i}" for i in range(4)] + ["volume"], outputCol="raw")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -80,3 +80,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared folder for one run of one job."""
     base = shared_dir(spark)
     return os.path.join(base.rstrip("/"), f"learnmart-{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return a frame reading it back.
+
+    Used before a result is read several times (a histogram and then the rows, or iterative
+    model training), so the expensive upstream plan runs once and a lost executor's share is
+    re-read from shared storage rather than recomputed from the logs.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

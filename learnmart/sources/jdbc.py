@@ -8,7 +8,6 @@ driver come from the caller.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str,
@@ -37,8 +36,3 @@ def write_jdbc_table(df: DataFrame, url: str, table: str, batch_size: int = 1000
     props["batchsize"] = str(batch_size)
     out.write.jdbc(url, table, mode=mode, properties=props)
 
-
-def key_range(df: DataFrame, column: str) -> tuple:
-    """Smallest and largest value of ``column`` (for choosing partition bounds)."""
-    row = df.agg(F.min(column), F.max(column)).first()
-    return row[0], row[1]

@@ -1,6 +1,5 @@
 """Approximate reports within their stated error, and learned models above their quality bars."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from learnmart.jobs import approx, logs, marts, models

@@ -1,7 +1,6 @@
 """Parsing rules of the cleaning step, including deliberately malformed text (made up here)."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from learnmart.operators import cleaning
 from tests.builders import log_rows
