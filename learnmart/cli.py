@@ -1,6 +1,9 @@
 """Command line for the scheduled jobs.
 
+    python -m learnmart.cli ingest-logs --source CSV_PATH --tables DIR
+    python -m learnmart.cli ingest-departments --source CSV_PATH --tables DIR
     python -m learnmart.cli clean-logs --tables DIR --out DIR
+    python -m learnmart.cli latest-exports --tables DIR --out DIR
     python -m learnmart.cli rebuild-performance-mart --tables DIR --warehouse DIR [--run-ts ISO]
     python -m learnmart.cli refresh-performance-mart --tables DIR --warehouse DIR [--run-ts ISO]
     python -m learnmart.cli nightly-student-mart --tables DIR --warehouse DIR [--run-ts ISO]
@@ -19,7 +22,10 @@ import os
 
 from learnmart.jobs import approx, logs, marts, models, skills, streams
 from learnmart.plans import runs
-from learnmart.plans.ingest import clean_user_logs_job
+from learnmart.operators.cleaning import clean_user_logs
+from learnmart.plans.ingest import (clean_user_logs_job, ingest_departments_job, ingest_user_logs_job,
+                                    latest_log_export_job)
+from learnmart.sources.files import load_departments_csv, load_user_logs_csv
 from learnmart.session import build_session
 from learnmart.sources.tables import read_skills_tables, read_table
 
@@ -40,6 +46,7 @@ def main(argv=None) -> None:
     p.add_argument("name", nargs="?")
     p.add_argument("--tables", required=True)
     p.add_argument("--out")
+    p.add_argument("--source")
     p.add_argument("--warehouse")
     p.add_argument("--run-ts")
     p.add_argument("--show", type=int, default=20)
@@ -48,8 +55,18 @@ def main(argv=None) -> None:
     a = p.parse_args(argv)
     spark = build_session(master=a.master, profile=a.profile)
     run_ts = datetime.datetime.fromisoformat(a.run_ts) if a.run_ts else None
+    if a.command == "ingest-logs":
+        print(json.dumps({"loaded": ingest_user_logs_job(load_user_logs_csv(spark, a.source),
+                                                         os.path.join(a.tables, "user_logs.parquet"))}))
+        return
+    if a.command == "ingest-departments":
+        print(json.dumps({"loaded": ingest_departments_job(load_departments_csv(spark, a.source),
+                                                           os.path.join(a.tables, "departments.parquet"))}))
+        return
     raw = read_table(spark, a.tables, "user_logs")
-    if a.command == "clean-logs":
+    if a.command == "latest-exports":
+        result = latest_log_export_job(clean_user_logs(raw), os.path.join(a.out, "latest_user_logs"))
+    elif a.command == "clean-logs":
         result = clean_user_logs_job(spark, raw, os.path.join(a.out, "clean_user_logs"),
                                      os.path.join(a.out, "quarantine"))
     elif a.command == "rebuild-performance-mart":

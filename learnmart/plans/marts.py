@@ -103,16 +103,16 @@ def unranked_performance_mart(clean: DataFrame, depts: DataFrame, run_ts) -> Dat
 
 
 def performance_mart(clean: DataFrame, depts: DataFrame, run_ts,
-                     cut_lineage: bool = True) -> DataFrame:
+                     materialize: bool = True) -> DataFrame:
     """The 19-column performance mart, banded by the global rank of ``total_events``."""
     rows = unranked_performance_mart(clean, depts, run_ts)
-    if cut_lineage:
+    if materialize:
         rows = cut_lineage(rows)
     return with_activity_band(rows).select(*PERFORMANCE_MART_COLUMNS)
 
 
 def refresh_performance_mart(existing: DataFrame, clean: DataFrame, depts: DataFrame, run_ts,
-                             cut_lineage: bool = True) -> DataFrame:
+                             materialize: bool = True) -> DataFrame:
     """Re-run of the mart build on a filled mart.
 
     Stored rows keep department id, semester, year, grade and ``last_update``; new pairs with a
@@ -141,7 +141,7 @@ def refresh_performance_mart(existing: DataFrame, clean: DataFrame, depts: DataF
     named = lookup_department_name(merged, depts).withColumn(
         "department_name", F.coalesce(F.col("department_name"), F.col("_stored_name")))
     rows = named.select(*[c for c in PERFORMANCE_MART_COLUMNS if c != "activity_category"])
-    if cut_lineage:
+    if materialize:
         rows = cut_lineage(rows)
     return with_activity_band(rows).select(*PERFORMANCE_MART_COLUMNS)
 

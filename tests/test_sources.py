@@ -44,3 +44,23 @@ def test_department_checks(spark):
         validate_departments(departments(spark, [(1, "A"), (1, "B")]))
     with pytest.raises(ConstraintViolation):
         validate_departments(departments(spark, [(1, "A"), (None, "B")]))
+
+
+def test_ingest_clean_and_latest_jobs(spark, tmp_path):
+    from learnmart.plans import ingest
+    from learnmart.operators import cleaning
+    from tests.builders import T0, T1
+    # Made-up export with one malformed grade and one correction delivered later.
+    raw = log_rows(spark, [(1, 6, 3, "5", "12"), (2, 6, 1, "н/я", "1"), (1, 6, 4, "5", "12")],
+                   s_all_avg="1,5").unionByName(log_rows(spark, [(1, 6, 9, "4", "12")], exported_at=T1))
+    csv = str(tmp_path / "export")
+    files.write_csv(raw, csv)
+    tables = tmp_path / "tables"
+    assert ingest.ingest_user_logs_job(files.load_user_logs_csv(spark, csv), str(tables / "user_logs.parquet")) == 4
+    loaded = spark.read.parquet(str(tables / "user_logs.parquet"))
+    counts = ingest.clean_user_logs_job(spark, loaded, str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    assert counts == {"loaded": 4, "clean": 3, "quarantined": 1}
+    n = ingest.latest_log_export_job(cleaning.clean_user_logs(loaded), str(tmp_path / "latest"))
+    assert n == 1
+    assert spark.read.parquet(str(tmp_path / "latest")).first()["s_all"] == 9
+    assert T0 < T1
