@@ -169,6 +169,11 @@ def top_courses_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_courses_by_activity(_clean(spark, tables_dir))
 
 
+def course_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per course and week: active students and students last seen active that week."""
+    return reports.course_retention(_clean(spark, tables_dir))
+
+
 def department_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly activity per department name with a four-week moving average of events."""
     return reports.department_weekly_trend(_clean(spark, tables_dir), _depts(spark, tables_dir))
@@ -329,3 +334,11 @@ DEPARTMENT_WEEKLY_TREND_SQL = with_clean(
     "WHERE l.num_week IS NOT NULL GROUP BY d.name, l.num_week) "
     "SELECT name, num_week, active_students, total_events, avg(total_events) OVER (PARTITION BY name "
     "ORDER BY num_week ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS moving_avg_events FROM per")
+
+COURSE_RETENTION_SQL = with_clean(
+    ", act AS (SELECT DISTINCT courseid, num_week, userid FROM clean_logs WHERE userid IS NOT NULL "
+    "AND courseid IS NOT NULL AND num_week IS NOT NULL AND s_all > 0), "
+    "last AS (SELECT courseid, max(num_week) AS num_week FROM act GROUP BY courseid, userid) "
+    "SELECT a.courseid, a.num_week, count(*) AS active_students, "
+    "(SELECT count(*) FROM last l WHERE l.courseid = a.courseid AND l.num_week = a.num_week) AS last_seen_students "
+    "FROM act a GROUP BY a.courseid, a.num_week")

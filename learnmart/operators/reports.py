@@ -247,3 +247,22 @@ def department_weekly_trend(clean: DataFrame, depts: DataFrame, window_weeks: in
                 F.sum("s_all").alias("total_events")))
     w = Window.partitionBy("name").orderBy("num_week").rowsBetween(-(window_weeks - 1), 0)
     return per.withColumn("moving_avg_events", F.avg("total_events").over(w))
+
+
+def course_retention(clean: DataFrame) -> DataFrame:
+    """Per course and week: students active that week and students whose last active week it is.
+
+    A student's last active week in a course is the greatest week with ``s_all > 0``; the
+    per-course count of students dropping out after each week shows where courses lose people.
+    Both counts come from aggregates on the (student, course) and (course, week) grains, never
+    from log rows gathered per course.
+    """
+    active = (clean.where(F.col("userid").isNotNull() & F.col("courseid").isNotNull()
+                          & F.col("num_week").isNotNull() & (F.col("s_all") > 0))
+              .select("courseid", "num_week", "userid").distinct())
+    per_week = active.groupBy("courseid", "num_week").agg(F.count(F.lit(1)).alias("active_students"))
+    last = (active.groupBy("courseid", "userid").agg(F.max("num_week").alias("num_week"))
+            .groupBy("courseid", "num_week").agg(F.count(F.lit(1)).alias("last_seen_students")))
+    return (per_week.join(last, ["courseid", "num_week"], "left")
+            .select("courseid", "num_week", "active_students",
+                    F.coalesce("last_seen_students", F.lit(0)).cast("long").alias("last_seen_students")))
