@@ -82,12 +82,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base.rstrip("/"), f"learnmart-{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a frame reading it back.
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used before a result is read several times (a histogram and then the rows, or iterative
     model training), so the expensive upstream plan runs once and a lost executor's share is
-    re-read from shared storage rather than recomputed from the logs.
+    re-read from shared storage rather than recomputed from the logs. Parquet keeps the
+    intermediate columnar and compressed.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
