@@ -352,11 +352,9 @@ def knowledge_gap_demand(g: SkillsGraph, assignments: DataFrame) -> DataFrame:
 def competency_coverage(g: SkillsGraph, emp_comp: DataFrame | None = None) -> DataFrame:
     """Per competency: holders and their share of all employees (NULL share with none)."""
     emp_comp = emp_comp if emp_comp is not None else infer_competencies(g)
-    total = g.employees.agg(F.count(F.lit(1)).alias("_e"))
+    total = g.employees.count()
     holders = emp_comp.groupBy("competency_id").agg(F.count(F.lit(1)).alias("holders"))
+    n = F.coalesce(F.col("holders"), F.lit(0)).cast("long")
+    share = (n / F.lit(total)).cast("double") if total > 0 else F.lit(None).cast("double")
     return (g.competencies.select("competency_id").join(holders, "competency_id", "left")
-            .crossJoin(F.broadcast(total))
-            .select("competency_id",
-                    F.coalesce(F.col("holders"), F.lit(0)).cast("long").alias("holders"),
-                    F.when(F.col("_e") > 0, F.coalesce(F.col("holders"), F.lit(0)) / F.col("_e"))
-                    .cast("double").alias("share")))
+            .select("competency_id", n.alias("holders"), share.alias("share")))
