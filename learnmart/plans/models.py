@@ -71,18 +71,28 @@ def final_grade_model(clean: DataFrame, num_trees: int = 30, max_depth: int = 6)
 
 
 def early_weeks_features(clean: DataFrame, weeks: int = 4) -> DataFrame:
-    """Per pair: ``s_all`` of its first ``weeks`` present weeks (latest export of each week,
-    0 when the pair has fewer weeks), and the latest graded row's grade.
+    """Per pair: ``s_all`` of its first ``weeks`` present weeks (each week's latest export, 0
+    when the pair has fewer weeks), and the final grade of its latest graded row.
 
-    The per-pair week list is bounded by the weeks of a year.
+    One scan, two aggregates: per (pair, week) the latest export's ``s_all`` and the best graded
+    tuple of the week; then per pair the first weeks (a list bounded by the weeks of a year)
+    and the latest graded week's grade. Taking the latest week, then the best tuple within it,
+    is the same lexicographic choice as over all rows at once.
     """
-    per_week = latest_log_export(clean).select(*PAIR, "num_week", "s_all")
-    firsts = (per_week.groupBy(*PAIR)
-              .agg(F.slice(F.array_sort(F.collect_list(F.struct("num_week", "s_all"))), 1, weeks).alias("w")))
+    rows = clean.where(F.col("userid").isNotNull() & F.col("courseid").isNotNull())
+    graded = F.when(F.col("grade").isNotNull(), F.struct("grade", "depart_id", "num_sem", "kurs"))
+    per_week = rows.groupBy(*PAIR, "num_week").agg(
+        F.max_by("s_all", F.struct("exported_at", "s_all")).alias("s_all"),
+        F.max(graded).alias("best"))
+    week_key = F.when(F.col("best").isNotNull(),
+                      F.struct(F.col("num_week").isNull(), F.col("num_week"), F.col("best")))
+    present = F.when(F.col("num_week").isNotNull(), F.struct("num_week", "s_all"))
+    per_pair = per_week.groupBy(*PAIR).agg(
+        F.slice(F.array_sort(F.collect_list(present)), 1, weeks).alias("w"),
+        F.max_by(F.col("best.grade"), week_key).alias("grade"))
     cols = [F.coalesce(F.get(F.col("w"), i)["s_all"], F.lit(0)).cast("double").alias(f"week{i + 1}")
             for i in range(weeks)]
-    grades = pair_profile(clean).select(*PAIR, F.col("latest.grade").alias("grade"))
-    return firsts.select(*PAIR, *cols).join(grades, PAIR)
+    return per_pair.select(*PAIR, *cols, "grade")
 
 
 def fail_risk_score(clean: DataFrame) -> ModelReport:
@@ -97,7 +107,7 @@ def fail_risk_score(clean: DataFrame) -> ModelReport:
     assembler = VectorAssembler(inputCols=inputs, outputCol="raw")
     train, test = labelled.randomSplit([1 - HOLDOUT, HOLDOUT], seed=SEED)
     scaler = StandardScaler(inputCol="raw", outputCol="features").fit(assembler.transform(train))
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01)
     model = lr.fit(scaler.transform(assembler.transform(train)))
 
     def score(df):
