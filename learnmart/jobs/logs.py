@@ -74,98 +74,121 @@ def latest_log_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of rows in the raw export."""
     return reports.row_count(_raw(spark, tables_dir))
 
 
 def average_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of the cleaned overall weekly mean over all clean rows."""
     return reports.average_activity(_clean(spark, tables_dir))
 
 
 def department_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct department codes used in the clean logs, known or not."""
     return reports.department_count(_clean(spark, tables_dir))
 
 
 def student_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct students in the raw export."""
     return reports.student_count(_raw(spark, tables_dir))
 
 
 def courses_per_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct courses per department name, largest first."""
     return reports.courses_per_department(_clean(spark, tables_dir), _depts(spark, tables_dir))
 
 
 def top_department_by_courses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The department name with the most distinct courses."""
     return reports.top_department_by_courses(_clean(spark, tables_dir), _depts(spark, tables_dir))
 
 
 def shared_course_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each course used by several departments, its department names."""
     return reports.shared_course_departments(_clean(spark, tables_dir), _depts(spark, tables_dir))
 
 
 def shared_course_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of courses in the shared-course report."""
     return reports.shared_course_count(_clean(spark, tables_dir), _depts(spark, tables_dir))
 
 
 def logs_of_shared_courses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows of courses used under more than one department code."""
     return reports.logs_of_shared_courses(_clean(spark, tables_dir))
 
 
 def students_per_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct students per valid grade, in grade order."""
     return reports.students_per_grade(_clean(spark, tables_dir))
 
 
 def weekly_average_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean weekly event count per week number."""
     return reports.weekly_average_events(_clean(spark, tables_dir))
 
 
 def funding_week_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean events, course views and quiz views per funding code and week."""
     return reports.funding_week_activity(_clean(spark, tables_dir))
 
 
 def peak_funding_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten funding-by-week groups with the highest mean activity, in week order."""
     return reports.peak_funding_weeks(_clean(spark, tables_dir))
 
 
 def logs_with_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows of known departments with the department name."""
     return (_logs_with_department(_clean(spark, tables_dir), _depts(spark, tables_dir))
             .select("userid", "courseid", "department_name"))
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten smallest rows of the log-department join, as a smoke check."""
     return reports.preview_rows(_logs_with_department(_clean(spark, tables_dir),
                                                       _depts(spark, tables_dir)))
 
 
 def lookup_department_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored performance-mart rows with their department name filled in."""
     mart = read_table(spark, tables_dir, "prior_performance_mart")
     return (_lookup_department_name(mart.select("student_id", "course_id", "department_id"),
                                     _depts(spark, tables_dir)))
 
 
 def decode_education(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Education level and funding labels of every raw row, with a catch-all label."""
     return reports.decode_education(_raw(spark, tables_dir))
 
 
 def decode_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funding labels of every raw row; unknown codes pass through."""
     return reports.decode_funding(_raw(spark, tables_dir))
 
 
 def most_active_student(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The student with the largest single-row event count."""
     return reports.most_active_student(_clean(spark, tables_dir))
 
 
 def top_department_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department with the most distinct students at grade 5 and at grade 2."""
     return reports.top_department_by_grade(_clean(spark, tables_dir), _depts(spark, tables_dir))
 
 
 def department_grade_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct students per department name and valid grade."""
     return reports.department_grade_distribution(_clean(spark, tables_dir), _depts(spark, tables_dir))
 
 
 def course_week_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per course and week: rows, distinct students with activity and total events."""
     return reports.course_week_engagement(_clean(spark, tables_dir))
 
 
 def top_courses_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty courses with the most total events."""
     return reports.top_courses_by_activity(_clean(spark, tables_dir))
 
 
@@ -180,6 +203,7 @@ def department_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_export_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week, rows and rows delivered after the regular weekly export."""
     return reports.late_export_share(_raw(spark, tables_dir))
 
 

@@ -28,26 +28,32 @@ def _inputs(spark: SparkSession, d: str):
 
 
 def activity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student and course, the sums of the five activity counters."""
     return metrics.activity_totals(cleaning.clean_user_logs(_raw(spark, tables_dir)))
 
 
 def avg_weekly_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student and course, total events over distinct weeks present, two places."""
     return metrics.avg_weekly_events(cleaning.clean_user_logs(_raw(spark, tables_dir)))
 
 
 def consistency_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student and course, the share of present weeks with any activity."""
     return metrics.consistency_score(cleaning.clean_user_logs(_raw(spark, tables_dir)))
 
 
 def latest_graded_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student and course, department, semester, year and grade of the latest graded row."""
     return metrics.latest_graded_record(cleaning.clean_user_logs(_raw(spark, tables_dir)))
 
 
 def education_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student and course, the education level and funding labels of the latest row."""
     return metrics.education_profile(_raw(spark, tables_dir))
 
 
 def peak_activity_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student and course, the week of the busiest single row."""
     return metrics.peak_activity_week(cleaning.clean_user_logs(_raw(spark, tables_dir)))
 
 
@@ -66,43 +72,51 @@ def activity_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def student_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest-grade student mart over graded rows, valid grades only."""
     clean, run_ts = _inputs(spark, tables_dir)
     return marts.student_mart(clean, run_ts)
 
 
 def nightly_student_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored student mart after the nightly upsert of the recomputed mart."""
     clean, run_ts = _inputs(spark, tables_dir)
     return marts.refresh_student_mart(read_table(spark, tables_dir, "prior_student_mart"), clean, run_ts)
 
 
 def insert_missing_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored student mart plus freshly computed rows for keys it lacks."""
     clean, run_ts = _inputs(spark, tables_dir)
     return marts.insert_missing_pairs(read_table(spark, tables_dir, "prior_student_mart"), clean, run_ts)
 
 
 def check_mart_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violation counts of the stored student mart's key, NOT NULL and grade rules."""
     mart = read_table(spark, tables_dir, "prior_student_mart")
     return check_constraints(mart, marts.MART_KEYS,
                              checks={"final_grade_check": F.col("final_grade").isin(2, 3, 4, 5)})
 
 
 def performance_mart_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 19-column student performance mart rebuilt from all logs."""
     clean, run_ts = _inputs(spark, tables_dir)
     return marts.performance_mart(clean, read_table(spark, tables_dir, "departments"), run_ts)
 
 
 def performance_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored performance mart after an insert-and-update refresh, re-ranked."""
     clean, run_ts = _inputs(spark, tables_dir)
     return marts.refresh_performance_mart(read_table(spark, tables_dir, "prior_performance_mart"),
                                           clean, read_table(spark, tables_dir, "departments"), run_ts)
 
 
 def mart_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs added, removed or regraded between the stored performance mart and a rebuild."""
     clean = cleaning.clean_user_logs(_raw(spark, tables_dir))
     return marts.mart_drift_report(read_table(spark, tables_dir, "prior_performance_mart"), clean)
 
 
 def highest_vs_latest_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs whose highest valid grade and latest grade differ."""
     return marts.highest_vs_latest_grade(cleaning.clean_user_logs(_raw(spark, tables_dir)))
 
 

@@ -30,50 +30,61 @@ def load_competency_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_employee_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The employee-knowledge table without exact repeated rows."""
     return S.dedupe_employee_rows(read_table(spark, tables_dir, "employees"))
 
 
 def employee_knowledge_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee with the sorted knowledge ids its rows list."""
     return S.employee_knowledge_sets(read_table(spark, tables_dir, "employees"))
 
 
 def build_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One node per knowledge item, competency, position and employee."""
     t = read_skills_tables(spark, tables_dir)
     return S.build_entities(t["knowledge"], t["competencies"], t["positions"], t["employees"])
 
 
 def link_requirements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requirement edges of competencies and positions; fails on unknown ids."""
     t = read_skills_tables(spark, tables_dir)
     return S.link_requirements(t["competency_knowledge"], t["position_competency"], t["knowledge"],
                                t["competencies"], t["positions"])
 
 
 def link_employee_knowledge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee-holds-knowledge edges, unknown items skipped."""
     return S.link_employee_knowledge(read_table(spark, tables_dir, "employees"),
                                      read_table(spark, tables_dir, "knowledge"))
 
 
 def competency_requirements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each competency with the names of the knowledge it requires."""
     return S.competency_requirements(_graph(spark, tables_dir))
 
 
 def position_requirements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each position with the names of the competencies it requires."""
     return S.position_requirements(_graph(spark, tables_dir))
 
 
 def employee_knowledge_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee with the names of the knowledge items held."""
     return S.employee_knowledge_map(_graph(spark, tables_dir))
 
 
 def apply_graph_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every edge of the skills graph after the recorded edits."""
     return S.graph_edges(_edited(spark, tables_dir))
 
 
 def infer_competencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees and the competencies whose required knowledge they all hold."""
     return S.infer_competencies(_graph(spark, tables_dir))
 
 
 def infer_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees and the positions whose required competencies they all have."""
     return S.infer_positions(_graph(spark, tables_dir))
 
 
@@ -89,28 +100,34 @@ def contains_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assignments whose position requires competencies the employee lacks."""
     g = _graph(spark, tables_dir)
     return S.validate_positions(read_table(spark, tables_dir, "position_assignments"),
                                 S.infer_competencies(g), g.pos_req)
 
 
 def employee_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee with names of held knowledge, competencies and positions."""
     return S.employee_profiles(_graph(spark, tables_dir))
 
 
 def competency_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every employee x competency: qualified, and the knowledge still missing."""
     return S.competency_gaps(_graph(spark, tables_dir))
 
 
 def position_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every employee x position: qualified, and the competencies still missing."""
     return S.position_gaps(_graph(spark, tables_dir))
 
 
 def infer_after_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Competencies and positions inferred on the edited graph."""
     return S.inferred_facts(_edited(spark, tables_dir))
 
 
 def stale_positions_after_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions inferred before the edits that the edited graph no longer supports."""
     g = _graph(spark, tables_dir)
     return S.stale_positions(g, S.apply_graph_edits(g, read_table(spark, tables_dir, "graph_edits")))
 
@@ -123,21 +140,25 @@ def competency_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def qualified_headcount_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per position: qualified, assigned, and assigned-and-qualified employees."""
     return S.qualified_headcount_by_position(_graph(spark, tables_dir),
                                              read_table(spark, tables_dir, "position_assignments"))
 
 
 def position_knowledge_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each assignment, the knowledge the employee must still learn."""
     return S.position_knowledge_gap(_graph(spark, tables_dir),
                                     read_table(spark, tables_dir, "position_assignments"))
 
 
 def knowledge_gap_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per knowledge item, assigned employees who still need it."""
     return S.knowledge_gap_demand(_graph(spark, tables_dir),
                                   read_table(spark, tables_dir, "position_assignments"))
 
 
 def competency_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per competency, the number and share of employees who hold it."""
     return S.competency_coverage(_graph(spark, tables_dir))
 
 
