@@ -122,12 +122,12 @@ def latest_log_export(clean: DataFrame) -> DataFrame:
 
     Identical rows at the latest export collapse to one; differing ones are broken by the largest
     ``s_all`` (NULL lowest) and then by the remaining columns, so the choice is deterministic.
-    ``max_by`` aggregates partially on the map side, so repeated deliveries of one key never
-    gather in a single task.
+    The choice is a ``max`` over the struct of the chosen columns, which aggregates partially on
+    the map side, so repeated deliveries of one key never gather in a single task.
     """
     keys = ["userid", "courseid", "num_week"]
     rest = ["s_all", "grade", "depart_id", "exported_at"]
-    chosen = F.max_by(F.struct(*rest), F.struct("exported_at", "s_all", "grade", "depart_id"))
+    chosen = F.max(F.struct("exported_at", "s_all", "grade", "depart_id"))
     return (clean.where(F.col("userid").isNotNull() & F.col("courseid").isNotNull()
                         & F.col("num_week").isNotNull())
             .groupBy(*keys).agg(chosen.alias("r"))

@@ -2,10 +2,11 @@
 
 Every metric is an aggregate over the rows of one (student, course) pair, so all of them are
 computed by a single ``groupBy(pair)``: one shuffle on a high-cardinality key, with map-side
-partial aggregation. Row choices ("latest graded row", "busiest row") are ``max_by`` over a
-struct key that spells out the tie-breaks, which also aggregates partially. Distinct week
+partial aggregation. Row choices ("latest graded row", "busiest row") are maxima over a
+struct key that spells out the tie-breaks, which also aggregate partially. Distinct week
 counts use ``collect_set`` of week numbers, whose size is bounded by the number of weeks in a
-year, not by the data size.
+year, not by the data size. Where the chosen row's values are part of its ordering key, the
+choice is a ``max`` over the key struct, which is cheaper than ``max_by``.
 
 The individual metric functions project from ``pair_profile``; Catalyst prunes the aggregate
 expressions a projection does not use, so each one only computes what it returns.
@@ -33,27 +34,35 @@ TOTALS = {
 def _week_latest_key(*then: str) -> Column:
     """Ordering key: a NULL week counts as later than any week, then the week, then ``then``
     columns descending with NULL last (struct ordering puts NULL fields lowest)."""
-    return F.struct(F.col("num_week").isNull(), F.col("num_week"), *[F.col(c) for c in then])
+    return F.struct(F.col("num_week").isNull().alias("week_missing"), F.col("num_week"),
+                    *[F.col(c) for c in then])
 
 
 def latest_graded_expr() -> Column:
-    """Struct of department, semester, year and grade, all from the latest graded row."""
-    key = F.when(F.col("grade").isNotNull(),
-                 _week_latest_key("grade", "depart_id", "num_sem", "kurs"))
-    return F.max_by(F.struct("depart_id", "num_sem", "kurs", "grade"), key)
+    """Struct with department, semester, year and grade of the latest graded row.
+
+    The chosen values are part of the ordering key, so the choice is a plain ``max`` of the key
+    (cheaper than ``max_by``); ties on the whole key are identical rows.
+    """
+    return F.max(F.when(F.col("grade").isNotNull(),
+                        _week_latest_key("grade", "depart_id", "num_sem", "kurs")))
 
 
 def education_expr() -> Column:
-    """Struct of the level and funding codes of the latest row (ties: codes descending)."""
-    return F.max_by(F.struct("leveled", "name_osno"), _week_latest_key("leveled", "name_osno"))
+    """Struct with the level and funding codes of the latest row (ties: codes descending)."""
+    return F.max(_week_latest_key("leveled", "name_osno"))
+
+
+def peak_key_expr() -> Column:
+    """Key of the single row with the largest ``s_all`` (NULL above every number); ties go to
+    the earliest week, a NULL week last. ``peak_week`` turns it back into the week."""
+    return F.max(F.struct(F.col("s_all").isNull().alias("s_all_missing"), F.col("s_all"),
+                          F.col("num_week").isNotNull().alias("week_present"),
+                          (-F.col("num_week").cast("long")).alias("neg_week")))
 
 
-def peak_week_expr() -> Column:
-    """Week of the single row with the largest ``s_all`` (NULL above every number); ties go to
-    the earliest week, a NULL week last."""
-    key = F.struct(F.col("s_all").isNull(), F.col("s_all"), F.col("num_week").isNotNull(),
-                   -F.col("num_week").cast("long"))
-    return F.max_by(F.col("num_week"), key)
+def peak_week(key: Column) -> Column:
+    return (-key["neg_week"]).cast("int")
 
 
 def pair_profile(rows: DataFrame) -> DataFrame:
@@ -67,10 +76,11 @@ def pair_profile(rows: DataFrame) -> DataFrame:
     aggs += [F.sum(src).alias(dst) for dst, src in TOTALS.items()]
     aggs += [F.size(F.collect_set("num_week")).alias("weeks"),
              F.size(F.collect_set(F.when(F.col("s_all") > 0, F.col("num_week")))).alias("active_weeks"),
-             peak_week_expr().alias("peak_activity_week"),
+             peak_key_expr().alias("_peak"),
              F.max("grade").alias("max_grade")]
     return (rows.where(F.col("userid").isNotNull() & F.col("courseid").isNotNull())
-            .groupBy(*PAIR).agg(*aggs))
+            .groupBy(*PAIR).agg(*aggs)
+            .withColumn("peak_activity_week", peak_week(F.col("_peak"))).drop("_peak"))
 
 
 def avg_weekly_events_expr() -> Column:

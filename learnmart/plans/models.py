@@ -82,14 +82,14 @@ def early_weeks_features(clean: DataFrame, weeks: int = 4) -> DataFrame:
     rows = clean.where(F.col("userid").isNotNull() & F.col("courseid").isNotNull())
     graded = F.when(F.col("grade").isNotNull(), F.struct("grade", "depart_id", "num_sem", "kurs"))
     per_week = rows.groupBy(*PAIR, "num_week").agg(
-        F.max_by("s_all", F.struct("exported_at", "s_all")).alias("s_all"),
+        F.max(F.struct("exported_at", "s_all"))["s_all"].alias("s_all"),
         F.max(graded).alias("best"))
     week_key = F.when(F.col("best").isNotNull(),
                       F.struct(F.col("num_week").isNull(), F.col("num_week"), F.col("best")))
     present = F.when(F.col("num_week").isNotNull(), F.struct("num_week", "s_all"))
     per_pair = per_week.groupBy(*PAIR).agg(
         F.slice(F.array_sort(F.collect_list(present)), 1, weeks).alias("w"),
-        F.max_by(F.col("best.grade"), week_key).alias("grade"))
+        F.max(week_key)["best"]["grade"].alias("grade"))
     cols = [F.coalesce(F.get(F.col("w"), i)["s_all"], F.lit(0)).cast("double").alias(f"week{i + 1}")
             for i in range(weeks)]
     return per_pair.select(*PAIR, *cols, "grade")

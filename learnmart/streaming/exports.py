@@ -99,7 +99,7 @@ def latest_per_key(changes: DataFrame, keys: list[str], order_col: str = BATCH_C
     """Merge-on-read: for each key, the row written by the newest batch."""
     values = [c for c in changes.columns if c not in keys and c != order_col]
     return (changes.groupBy(*keys)
-            .agg(F.max_by(F.struct(*values), F.col(order_col)).alias("_row"))
+            .agg(F.max(F.struct(order_col, *values)).alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]))
 
 
