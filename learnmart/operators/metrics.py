@@ -2,11 +2,10 @@
 
 Every metric is an aggregate over the rows of one (student, course) pair, so all of them are
 computed by a single ``groupBy(pair)``: one shuffle on a high-cardinality key, with map-side
-partial aggregation. Row choices ("latest graded row", "busiest row") are maxima over a
-struct key that spells out the tie-breaks, which also aggregate partially. Distinct week
-counts use ``collect_set`` of week numbers, whose size is bounded by the number of weeks in a
-year, not by the data size. Where the chosen row's values are part of its ordering key, the
-choice is a ``max`` over the key struct, which is cheaper than ``max_by``.
+partial aggregation. Row choices ("latest graded row", "busiest row") are a ``max`` over a
+struct key that spells out the tie-breaks and contains the chosen values (cheaper than
+``max_by``, and also partial). Distinct week counts use ``collect_set`` of week numbers, whose
+size is bounded by the number of weeks in a year, not by the data size.
 
 The individual metric functions project from ``pair_profile``; Catalyst prunes the aggregate
 expressions a projection does not use, so each one only computes what it returns.
@@ -62,6 +61,7 @@ def peak_key_expr() -> Column:
 
 
 def peak_week(key: Column) -> Column:
+    """The week held in a ``peak_key_expr`` key (NULL when the busiest row has no week)."""
     return (-key["neg_week"]).cast("int")
 
 
