@@ -72,7 +72,13 @@ def shared_courses(clean: DataFrame) -> DataFrame:
 
 
 def logs_of_shared_courses(clean: DataFrame) -> DataFrame:
-    """Every log row of a shared course, repeats kept."""
+    """Every log row of a shared course, repeats kept.
+
+    The set of shared courses is an aggregate, materialised as its own stage before the semi
+    join; AQE then sees its actual size and broadcasts it, so the log rows are not shuffled by
+    course (where one mass course could hold a large share of all rows). Should the set be too
+    large to broadcast, AQE's skew handling splits the hot course's partition.
+    """
     return (clean.join(shared_courses(clean), "courseid", "left_semi")
             .select("userid", "courseid", "num_week", "depart_id"))
 
