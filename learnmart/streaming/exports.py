@@ -4,7 +4,8 @@ The feed is a folder of Parquet files, one or more per export delivery, read wit
 raw schema. Every job keeps its progress in a checkpoint folder and writes each micro-batch to
 a folder named after the batch id with overwrite semantics, so a batch that is re-run after a
 crash or restart replaces its own output instead of adding to it: each input row lands exactly
-once.
+once. A handler that reads its batch twice persists it for the duration of the batch, so the
+parse or the stateful step runs once per batch.
 
 * ``start_log_ingest`` - cleans each row once; clean rows and quarantined rows are appended.
 * ``start_course_week_totals`` - running per course and week totals kept in Spark's state
@@ -67,11 +68,15 @@ def start_log_ingest(feed: DataFrame, out: str, checkpoint: str,
     annotated = cleaning.annotate_parse(feed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(cleaning._clean_projection(batch.where(F.col("bad_column").isNull())),
-                     os.path.join(out, "clean"), batch_id)
-        _write_batch(batch.where(F.col("bad_column").isNotNull())
-                     .select("userid", "courseid", "num_week", "exported_at", "bad_column", "bad_value"),
-                     os.path.join(out, "quarantine"), batch_id)
+        batch.persist()
+        try:
+            _write_batch(cleaning._clean_projection(batch.where(F.col("bad_column").isNull())),
+                         os.path.join(out, "clean"), batch_id)
+            _write_batch(batch.where(F.col("bad_column").isNotNull())
+                         .select("userid", "courseid", "num_week", "exported_at", "bad_column", "bad_value"),
+                         os.path.join(out, "quarantine"), batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(annotated, handle, checkpoint, available_now)
 
@@ -121,7 +126,16 @@ def start_student_mart_upserts(feed: DataFrame, out: str, checkpoint: str,
                    F.max("exported_at").alias("_seen")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _upsert_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _upsert_batch(batch: DataFrame, batch_id: int) -> None:
         stamp = batch.agg(F.max("_seen")).first()[0]
+        if stamp is None:
+            return
         rows = batch.select(F.col("userid").alias("student_id"), F.col("courseid").alias("course_id"),
                             "department_id", "semester", "course_year", "final_grade",
                             F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz").alias("last_update"),
