@@ -57,6 +57,11 @@ def peak_activity_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.peak_activity_week(cleaning.clean_user_logs(_raw(spark, tables_dir)))
 
 
+def grade_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of grade changes between consecutive graded weeks, per from and to grade."""
+    return metrics.grade_transitions(cleaning.clean_user_logs(_raw(spark, tables_dir)))
+
+
 def engagement_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per student and course: active weeks and the longest run of consecutive active weeks."""
     return metrics.engagement_streaks(cleaning.clean_user_logs(_raw(spark, tables_dir)))
@@ -300,3 +305,12 @@ ENGAGEMENT_STREAKS_SQL = with_clean(
     "SELECT p.userid, p.courseid, CAST((SELECT count(*) FROM act a WHERE a.userid = p.userid AND a.courseid = p.courseid) "
     "AS INTEGER) AS active_weeks, CAST(coalesce((SELECT max(len) FROM lens l WHERE l.userid = p.userid "
     "AND l.courseid = p.courseid), 0) AS INTEGER) AS longest_streak FROM pairs p")
+
+GRADE_TRANSITIONS_SQL = with_clean(
+    ", weekly AS (SELECT userid, courseid, num_week, max(grade) AS grade FROM clean_logs "
+    "WHERE userid IS NOT NULL AND courseid IS NOT NULL AND num_week IS NOT NULL AND grade IS NOT NULL "
+    "GROUP BY userid, courseid, num_week), "
+    "steps AS (SELECT userid, lag(grade) OVER (PARTITION BY userid, courseid ORDER BY num_week) AS from_grade, "
+    "grade AS to_grade FROM weekly) "
+    "SELECT from_grade, to_grade, count(*) AS transitions, count(DISTINCT userid) AS students "
+    "FROM steps WHERE from_grade IS NOT NULL GROUP BY from_grade, to_grade")

@@ -13,7 +13,7 @@ expressions a projection does not use, so each one only computes what it returns
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnmart.functions.labels import FUNDING_LABELS, LEVEL_LABELS, label_or_other
@@ -154,3 +154,22 @@ def engagement_streaks(clean: DataFrame) -> DataFrame:
 
     return weeks.select(*PAIR, F.size("w").alias("active_weeks"),
                         F.aggregate("w", init, step)["best"].alias("longest_streak"))
+
+
+def grade_transitions(clean: DataFrame) -> DataFrame:
+    """How grades change between consecutive graded weeks of the same student and course.
+
+    Each (pair, week) first collapses to one grade (the highest of that week, as the latest
+    graded row prefers), so repeated deliveries never reach the window; the window then orders
+    each pair's graded weeks, which are bounded by the weeks of a year. Output: from_grade,
+    to_grade, transitions (consecutive week pairs) and students (distinct students).
+    """
+    weekly = (clean.where(F.col("userid").isNotNull() & F.col("courseid").isNotNull()
+                          & F.col("num_week").isNotNull() & F.col("grade").isNotNull())
+              .groupBy(*PAIR, "num_week").agg(F.max("grade").alias("grade")))
+    w = Window.partitionBy(*PAIR).orderBy("num_week")
+    steps = (weekly.withColumn("from_grade", F.lag("grade").over(w))
+             .where(F.col("from_grade").isNotNull())
+             .select("userid", "from_grade", F.col("grade").alias("to_grade")))
+    return (steps.groupBy("from_grade", "to_grade")
+            .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("userid").alias("students")))
