@@ -74,10 +74,10 @@ def nightly_student_mart_job(spark: SparkSession, raw_logs: DataFrame, warehouse
     table.create_if_absent()
     run_ts = run_ts or now()
     clean = clean_user_logs(raw_logs)
-    fresh = marts.student_mart(clean, run_ts)
     rows = table.publish(marts.refresh_student_mart(table.read(), clean, run_ts), checks=grade_check())
+    # Every recomputed row carries run_ts, so the upserted rows are read back from the new version.
     upserted = table.read().where(F.col("last_update") == marts._ts(run_ts)).count()
-    return {"rows": rows, "upserted": upserted, "computed": fresh.count()}
+    return {"rows": rows, "upserted": upserted}
 
 
 def competency_inference_job(spark: SparkSession, tables: dict[str, DataFrame], edits: DataFrame,
