@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from learnmart.operators.cleaning import VALID_GRADES, clean_user_logs
 from learnmart.plans import marts, skills
 from learnmart.plans.publish import SnapshotTable, mart_root
+from learnmart.session import cut_lineage
 from learnmart.sources.schemas import PERFORMANCE_MART, STUDENT_MART
 
 MART_NAMESPACE = "dmr"
@@ -89,8 +91,10 @@ def competency_inference_job(spark: SparkSession, tables: dict[str, DataFrame],
     anything when a requirement edge names an unknown id.
     """
     g = skills.apply_graph_edits(skills.build_graph(tables, validate=True), edits)
-    emp_comp = skills.infer_competencies(g)
-    emp_pos = skills.infer_positions(g, emp_comp)
+    # The employee-sized tables feed all six outputs: materialise them once in the shared folder.
+    g = replace(g, employees=cut_lineage(g.employees, "skills"), held=cut_lineage(g.held, "skills"))
+    emp_comp = cut_lineage(skills.infer_competencies(g), "skills")
+    emp_pos = cut_lineage(skills.infer_positions(g, emp_comp), "skills")
     outputs = {
         "employee_competencies": emp_comp,
         "employee_positions": emp_pos,

@@ -84,3 +84,13 @@ def test_dangling_requirement_fails(spark):
     t = skills_tables(spark, {1: [1, 42]}, {1: [1]}, {1: [1]}, n_knowledge=3, n_comp=1, n_pos=1)
     with pytest.raises(S.DanglingReference):
         S.build_graph(t)
+
+
+def test_whole_skills_job(spark, tmp_path):
+    from learnmart.plans import runs
+    t = skills_tables(spark, COMP_REQ, POS_REQ, EMPLOYEES)
+    g = S.build_graph(t)
+    held_before = assignments(spark, [(r["employee_id"], r["position_id"]) for r in S.infer_positions(g).collect()])
+    counts = runs.competency_inference_job(spark, t, graph_edits(spark, EDITS), held_before, str(tmp_path / "out"))
+    assert counts == {"employee_competencies": 24, "employee_positions": 13, "assignment_violations": 5,
+                      "competency_gaps": 64, "position_gaps": 40, "employee_summary": 8}
