@@ -86,3 +86,30 @@ def test_parsers_match_plain_python(spark, texts):
             assert r["dv"] is None, r
         else:
             assert r["dv"] == want_v, r
+
+
+EDGES = st.lists(st.tuples(st.integers(1, 6), st.integers(1, 5)), max_size=25)
+
+
+@settings(max_examples=10, deadline=None)
+@given(held=EDGES, required=EDGES, empty_targets=st.sets(st.integers(7, 8), max_size=2))
+def test_division_matches_brute_force(spark, held, required, empty_targets):
+    from learnmart.operators.sets import contains_all, missing_items
+    holders = list(range(1, 7)) + [9]                 # holder 9 holds nothing
+    targets = sorted({t for t, _ in required} | set(empty_targets) | {1})
+    h = spark.createDataFrame([(a, b) for a, b in held] or [(1, 1)], "holder_id long, item_id int")
+    if not held:
+        h = h.limit(0)
+    r = spark.createDataFrame([(t, i) for t, i in required] or [(1, 1)], "target_id int, item_id int")
+    if not required:
+        r = r.limit(0)
+    hs = spark.createDataFrame([(x,) for x in holders], "holder_id long")
+    ts = spark.createDataFrame([(x,) for x in targets], "target_id int")
+    have = {x: {i for a, i in held if a == x} for x in holders}
+    need = {t: {i for u, i in required if u == t} for t in targets}
+    want = sorted((x, t) for x in holders for t in targets if need[t] <= have[x])
+    got = sorted((r0["holder_id"], r0["target_id"]) for r0 in contains_all(hs, h, ts, r).collect())
+    assert got == want
+    gaps = {(r0["holder_id"], r0["target_id"]): (r0["qualified"], list(r0["missing"]))
+            for r0 in missing_items(hs, h, ts, r).collect()}
+    assert gaps == {(x, t): (need[t] <= have[x], sorted(need[t] - have[x])) for x in holders for t in targets}
