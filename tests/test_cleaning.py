@@ -69,3 +69,15 @@ def test_latest_export_wins(spark):
     out = cleaning.latest_log_export(cleaning.clean_user_logs(early.unionByName(late))).collect()
     assert len(out) == 1 and (out[0]["s_all"], out[0]["grade"]) == (9, 4)
     assert cleaning.latest_log_export(cleaning.clean_user_logs(early)).count() == 1
+
+
+def test_late_export_boundary(spark):
+    import datetime
+    from learnmart.operators.reports import late_export_share
+    # ISO week 10 of 2026 runs Monday 2 March to Sunday 8 March; its export closes Tuesday 10 March.
+    deadline = datetime.datetime(2026, 3, 10, 0, 0, 0)
+    on_time = log_rows(spark, [(1, 10, 1, None, None)], exported_at=deadline - datetime.timedelta(microseconds=1))
+    late = log_rows(spark, [(2, 10, 1, None, None)], exported_at=deadline)
+    out = late_export_share(on_time.unionByName(late).unionByName(
+        log_rows(spark, [(3, 54, 1, None, None)], exported_at=deadline))).collect()
+    assert [(r["num_week"], r["rows"], r["late_rows"]) for r in out] == [(10, 2, 1)]
