@@ -81,3 +81,14 @@ def test_late_export_boundary(spark):
     out = late_export_share(on_time.unionByName(late).unionByName(
         log_rows(spark, [(3, 54, 1, None, None)], exported_at=deadline))).collect()
     assert [(r["num_week"], r["rows"], r["late_rows"]) for r in out] == [(10, 2, 1)]
+
+
+def test_code_labels(spark):
+    from learnmart.operators.reports import decode_education, decode_funding
+    raw = log_rows(spark, [(1, 1, 1, None, None)], name_osno="3", leveled="2").unionByName(
+        log_rows(spark, [(2, 1, 1, None, None)], name_osno="1", leveled=None)).unionByName(
+        log_rows(spark, [(3, 1, 1, None, None)], name_osno=None, leveled="1"))
+    edu = {r["userid"]: (r["education_level"], r["education_base"]) for r in decode_education(raw).collect()}
+    assert edu == {1: ("магистратура", "иное"), 2: ("иное", "бюджет"), 3: ("бакалавриат", "иное")}
+    fund = {r["userid"]: r["name_osno_text"] for r in decode_funding(raw).collect()}
+    assert fund == {1: "3", 2: "бюджет", 3: None}
