@@ -1,6 +1,7 @@
 """Parsing rules of the cleaning step, including deliberately malformed text (made up here)."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from learnmart.operators import cleaning
 from tests.builders import log_rows
@@ -92,3 +93,12 @@ def test_code_labels(spark):
     assert edu == {1: ("магистратура", "иное"), 2: ("иное", "бюджет"), 3: ("бакалавриат", "иное")}
     fund = {r["userid"]: r["name_osno_text"] for r in decode_funding(raw).collect()}
     assert fund == {1: "3", 2: "бюджет", 3: None}
+
+
+def test_exact_two_place_ratios(spark):
+    import decimal
+    from learnmart.functions.ratios import rounded_ratio
+    df = spark.createDataFrame([(23, 40), (1, 8), (20, 3), (0, 0), (None, 3), (7, 2)], "a long, b int")
+    got = [r[0] for r in df.select(rounded_ratio(F.col("a"), F.col("b"), 10)).collect()]
+    D = decimal.Decimal
+    assert got == [D("0.58"), D("0.13"), D("6.67"), None, None, D("3.50")]
