@@ -94,3 +94,13 @@ def test_whole_skills_job(spark, tmp_path):
     counts = runs.competency_inference_job(spark, t, graph_edits(spark, EDITS), held_before, str(tmp_path / "out"))
     assert counts == {"employee_competencies": 24, "employee_positions": 13, "assignment_violations": 5,
                       "competency_gaps": 64, "position_gaps": 40, "employee_summary": 8}
+
+
+def test_employee_names_and_sets(spark):
+    from learnmart.sources.schemas import EMPLOYEES
+    # Made-up names: spellings of one person differing by case and a trailing space.
+    rows = [(1, "Ann Lee", 3), (1, "ANN LEE", 1), (1, "Ann Lee ", 3), (1, None, 7), (2, None, 4), (None, "X", 1)]
+    df = spark.createDataFrame(rows, EMPLOYEES)
+    sets = {r["employee_id"]: (r["full_name"], list(r["knowledge_ids"])) for r in S.employee_knowledge_sets(df).collect()}
+    assert sets == {1: ("Ann Lee ", [1, 3])}
+    assert S.dedupe_employee_rows(df).count() == 6
