@@ -19,6 +19,7 @@ from learnmart.llm.postings import hash_ranges, packed, range_of, unpacked
 from learnmart.llm.text import Words, blocks, grouped, ranges
 
 WINDOW = 13
+ROW_BITS = 12  # answers travel back in groups of 4096 rows
 
 _POSTINGS = "part long, hash array<long>, doc array<long>, row array<long>, place array<int>"
 
@@ -68,12 +69,18 @@ def _answer(repeated_later: bool):
         hashes, doc, row, place = unpacked(group, "hash", "doc", "row", "place")
         low, high = _extremes(*grouped(hashes.view(np.uint64)), doc)
         hit = ((hashes == 0) | ((doc > low) if repeated_later else (low != high))) & (place >= 0)
-        found = packed(row[hit], {"places": place[hit]})
-        return pa.Table.from_batches([found]).rename_columns(["row", "places"])
+        row, place = row[hit], place[hit]
+        return pa.Table.from_batches([packed(row >> ROW_BITS, {"row": row, "place": place})])
 
     return answer
 
 
+def _by_row(group: pa.Table) -> pa.Table:
+    """Group function: the answers for a range of rows, one row each."""
+    row, place = unpacked(group, "row", "place")
+    return pa.Table.from_batches([packed(row, {"places": place})]).rename_columns(["row", "places"])
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Each document without the words of passages that a document with a smaller id holds.
 
@@ -158,8 +165,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     for level, later in ((first_level, False), (second_level, True)):
         source = rows if found is None else rows.join(found, "row", "left")
         found = (source.mapInArrow(level, _POSTINGS).groupBy("part")
-                 .applyInArrow(_answer(later), "row long, places array<int>")
-                 .groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places")))
+                 .applyInArrow(_answer(later), "part long, row array<long>, place array<int>")
+                 .groupBy("part").applyInArrow(_by_row, "row long, places array<int>"))
     return rows.join(found, "row", "left").mapInArrow(
         remove, "doc_id long, text string, n_words long, n_removed long")
 
