@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnmart.llm.graph import components
-from learnmart.llm.postings import hash_ranges, packed, range_of, unpacked
+from learnmart.llm.postings import hash_ranges, pairs, range_of, slot_frequencies, slot_of, unpacked
 from learnmart.llm.text import Block, blocks, grouped, mix, ragged, span_hashes
 from learnmart.session import cut_lineage
 
-FREQUENCY_BITS = 19
-MOST_MATCHES = 4
+MOST_MATCHES = 12
+SEGMENTS = 128
 
 
 def shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,50 +43,35 @@ def shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
     return row[keep], hashes[keep]
 
 
-def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """How many documents hold an n-gram of each of 2**FREQUENCY_BITS hash slots, over all documents."""
-    width = 1 << 13
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
-        for batch in batches:
-            for block in blocks(batch["text"]):
-                slots = shingles(block, size)[1] >> np.uint64(64 - FREQUENCY_BITS)
-                total += np.bincount(slots.astype(np.int64), minlength=len(total))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(len(total) // width)), ragged(total, np.arange(0, len(total) + 1, width), pa.int64())],
-            names=["part", "counts"])
-
-    def add(group: pa.Table) -> pa.Table:
-        total = sum(chunk.flatten().to_numpy().reshape(-1, width).sum(axis=0) for chunk in group["counts"].chunks)
-        return pa.table({"part": group["part"][:1], "counts": ragged(total, np.array([0, width]), pa.int64())})
-
-    found = (docs.select("text").mapInArrow(count, "part long, counts array<long>").groupBy("part")
-             .applyInArrow(add, "part long, counts array<long>").toPandas().sort_values("part"))
-    return np.concatenate(found.counts) if len(found) else np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
-
-
 def choose_prefix(frequencies: np.ndarray, percent: int) -> tuple[int, int]:
     """Prefix length and matches to ask for, given the set's n-gram frequencies in prefix order.
 
-    Asking for m matches takes m - 1 more n-grams. Posting an n-gram and reading
-    an entry cost one each, comparing a candidate as much as the set is large; each candidate has at least m of the entries.
+    Asking for m matches takes m - 1 more n-grams. Posting an n-gram and reading an entry of its list
+    cost one each, comparing a candidate as much as the set is large. About one in ten chance
+    candidates has one more n-gram in common.
     """
     n = len(frequencies)
     needed = -(-percent * n // 100)
-    read = np.cumsum(frequencies - 1.0)  # postings of other sets
-    costs = []
-    for matches in range(1, min(MOST_MATCHES, needed) + 1):
-        entries = read[n - needed + matches - 1]
-        costs.append(matches + entries + n * min(read[n - needed], entries / matches))
-    best = int(np.argmin(costs)) + 1
+    matches = np.arange(1, min(MOST_MATCHES, needed) + 1)
+    entries = np.cumsum(frequencies - 1.0)[n - needed + matches - 1]
+    best = int(np.argmin(matches + entries + n * entries * 0.1 ** (matches - 1.0))) + 1
     return n - needed + best, best
 
 
+def signatures(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
+    """SEGMENTS bytes per text: the n-grams are dealt to segments, each summed up in one byte.
+
+    One n-gram more or less changes one byte at most, so two sets that differ in d n-grams have
+    signatures that differ in d bytes at most.
+    """
+    slot = row * SEGMENTS + ((hashes >> np.uint64(8)) % np.uint64(SEGMENTS)).astype(np.int64)
+    total = np.bincount(slot, (hashes >> np.uint64(40)) % np.uint64(256), minlength=rows * SEGMENTS)
+    return (total.astype(np.int64) & 255).astype(np.uint8).reshape(rows, SEGMENTS)
+
+
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: ``n`` n-grams, two sums that identify the set, its prefix and ``matches``."""
-    frequencies = shingle_frequencies(docs, size)
-    frequencies = np.maximum(frequencies - int(np.median(frequencies)), 1).astype(np.uint32)
+    """Per document: ``n`` n-grams, two sums that identify the set, signature, prefix and ``matches``."""
+    frequencies = np.maximum(slot_frequencies(docs, lambda block: shingles(block, size)[1]), 1)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,7 +79,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 row, hashes = shingles(block, size)
                 bounds = np.searchsorted(row, np.arange(block.rows + 1))
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x, dtype=np.uint64)]) for x in (hashes, mix(hashes))]
-                common = frequencies[hashes >> np.uint64(64 - FREQUENCY_BITS)]
+                common = frequencies[slot_of(hashes)]
                 prefixes, matches = [], np.zeros(block.rows, dtype=np.int32)
                 for i in range(block.rows):
                     own, often = hashes[bounds[i]:bounds[i + 1]], common[bounds[i]:bounds[i + 1]]
@@ -107,64 +92,104 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 cuts = np.cumsum([0, *map(len, prefixes)])
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(block.first, block.rows), pa.array(np.diff(bounds), pa.int64()),
-                     *[pa.array(np.diff(s[bounds]).view(np.int64)) for s in sums], pa.array(matches),
+                     *[pa.array(np.diff(s[bounds]).view(np.int64)) for s in sums],
+                     pa.array(list(map(bytes, signatures(row, hashes, block.rows))), pa.binary()), pa.array(matches),
                      ragged(np.concatenate(prefixes).view(np.int64), cuts, pa.int64())],
-                    names=["doc_id", "n", "sum1", "sum2", "matches", "prefix"])
+                    names=["doc_id", "n", "sum1", "sum2", "signature", "matches", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n long, sum1 long, sum2 long, matches int, prefix array<long>")
+        describe, "doc_id long, n long, sum1 long, sum2 long, signature binary, matches int, prefix array<long>")
+
+
+_DETAILS = ["doc", "n", "matches", "component"]
+_POSTINGS = ("part long, hash array<long>, owner array<int>, doc array<long>, n array<long>, matches array<int>, "
+             "component array<long>, signature binary")
 
 
 def _post(parts: int):
+    """Prefixes by hash range: n-grams with the place of their ``owner`` among the row's sets."""
+
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch["prefix"].value_lengths().to_numpy()
             hashes = batch["prefix"].flatten().to_numpy().view(np.uint64)
-            columns = {c: np.repeat(batch[c].to_numpy(), sizes) for c in ("doc", "n", "matches", "component")}
-            yield packed(range_of(hashes, parts), {"hash": hashes.view(np.int64)} | columns)
+            owner = np.repeat(np.arange(len(batch)), batch["prefix"].value_lengths().to_numpy())
+            part = range_of(hashes, parts)
+            rows = []
+            for number in np.flatnonzero(np.bincount(part)).tolist():
+                own = part == number
+                sets = np.flatnonzero(np.bincount(owner[own]))
+                rows.append((number, hashes[own].view(np.int64), np.searchsorted(sets, owner[own]).astype(np.int32),
+                             *[batch[c].to_numpy()[sets] for c in _DETAILS],
+                             b"".join(batch["signature"].take(pa.array(sets)).to_pylist())))
+            if rows:
+                number, *lists, signature = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(number, pa.int64()), *[ragged(np.concatenate(x), np.cumsum([0, *map(len, x)]), pa.from_numpy_dtype(x[0].dtype)) for x in lists],
+                     pa.array(signature, pa.binary())], names=["part", "hash", "owner", *_DETAILS, "signature"])
 
     return post
 
 
-_PAIR = "a long, b long, matches int"
+def _posted(group: pa.Table) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """Hashes, the set that each belongs to, and the sets' details."""
+    group = group.combine_chunks()
+    hashes, owner, *details = unpacked(group, "hash", "owner", *_DETAILS)
+    sizes = [np.concatenate([c.value_lengths().to_numpy() for c in group[name].chunks]) for name in ("hash", "doc")]
+    return hashes.view(np.uint64), owner + np.repeat(np.cumsum(sizes[1]) - sizes[1], sizes[0]), dict(zip(_DETAILS, details, strict=True))
 
 
 def _leaders(group: pa.Table) -> pa.Table:
     """Each document beside the first one that has the same n-gram in its prefix."""
-    hashes, doc = unpacked(group, "hash", "doc")
-    order, first = grouped(hashes.view(np.uint64))
-    sizes = np.diff(np.append(first, len(order)))
-    lead = np.repeat(np.minimum.reduceat(doc[order], first), sizes) if len(first) else doc
+    hashes, owner, sets = _posted(group)
+    doc = sets["doc"][owner]
+    order, first = grouped(hashes)
+    lead = np.repeat(np.minimum.reduceat(doc[order], first), np.diff(np.append(first, len(order)))) if len(first) else doc
     other = doc[order] != lead
-    return pa.table({"a": lead[other], "b": doc[order][other], "matches": np.ones(int(other.sum()), np.int32)})
+    return pa.table({"a": lead[other], "b": doc[order][other], "shared": np.ones(int(other.sum()), np.int64),
+                     "matches": np.ones(int(other.sum()), np.int32)})
 
 
 def _strangers(percent: int):
-    """Group function: all pairs of different components that share an n-gram and fit in size."""
+    """Group function: pairs of different components that share prefix n-grams and may be similar.
+
+    Sizes and signatures rule out most pairs here: similar sets differ in few n-grams.
+    """
 
     def pair(group: pa.Table) -> pa.Table:
-        hashes, doc, n, matches, component = unpacked(group, "hash", "doc", "n", "matches", "component")
-        order, first = grouped(hashes.view(np.uint64))
-        sizes = np.diff(np.append(first, len(order)))
-        found = [(doc[:0], doc[:0], matches[:0])]
-        for at, size in zip(first[sizes > 1], sizes[sizes > 1], strict=True):
-            own = order[at:at + size]
-            if (component[own] == component[own[0]]).all():
-                continue
-            own = own[np.argsort(n[own], kind="stable")]
-            last = np.searchsorted(n[own], n[own] * 100 // percent, side="right")
-            for i in range(size - 1):
-                others = own[i + 1:last[i]]
-                others = others[component[others] != component[own[i]]]
-                found.append((np.minimum(doc[others], doc[own[i]]), np.maximum(doc[others], doc[own[i]]),
-                              np.minimum(matches[others], matches[own[i]])))
-        a, b, least = map(np.concatenate, zip(*found, strict=True))
-        return pa.table({"a": a, "b": b, "matches": least})
+        hashes, owner, sets = _posted(group)
+        signature = np.frombuffer(b"".join(group["signature"].to_pylist()), dtype=np.uint8).reshape(-1, SEGMENTS)
+        order = np.lexsort((sets["component"][owner], hashes))
+        hashes, owner = hashes[order], owner[order]
+        component = sets["component"][owner]
+        place = np.arange(len(order))
+        run = np.append(np.flatnonzero((hashes[1:] != hashes[:-1]) | (component[1:] != component[:-1])) + 1, len(order))
+        behind = run[np.searchsorted(run, place, side="right")] if len(order) else place
+        found = [np.zeros((0, 3), dtype=np.int64)]
+        # Partners are the entries of the same n-gram that follow one's own component.
+        for left, right in pairs(behind, np.searchsorted(hashes, hashes, side="right")):
+            left, right = owner[left], owner[right]
+            low, high = np.minimum(left, right), np.maximum(left, right)
+            keys = np.sort(low.astype(np.int64) * len(signature) + high)
+            first = np.flatnonzero(np.concatenate([[len(keys) > 0], keys[1:] != keys[:-1]]))
+            shared = np.diff(np.append(first, len(keys)))
+            low, high = np.divmod(keys[first], len(signature))
+            total = sets["n"][low] + sets["n"][high]
+            fits = np.minimum(sets["n"][low], sets["n"][high]) * 100 >= percent * np.maximum(sets["n"][low], sets["n"][high])
+            low, high, shared, total = low[fits], high[fits], shared[fits], total[fits]
+            for at in range(0, len(low), 1 << 16):
+                part = slice(at, at + (1 << 16))
+                differ = (signature[low[part]] != signature[high[part]]).sum(axis=1)
+                near = differ * (100 + percent) <= total[part] * (100 - percent)
+                found.append(np.column_stack([low[part], high[part], shared[part]])[near])
+        low, high, shared = np.concatenate(found).T
+        doc = sets["doc"]
+        return pa.table({"a": np.minimum(doc[low], doc[high]), "b": np.maximum(doc[low], doc[high]), "shared": shared,
+                         "matches": np.minimum(sets["matches"][low], sets["matches"][high]).astype(np.int32)})
 
     return pair
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _similar(candidates: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts' n-gram sets really are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +211,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
                 yield part.select(["a", "b"]).filter(pa.array(100 * shared >= percent * union))
 
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
+    return candidates.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
         compare, "a long, b long")
 
 
@@ -200,27 +225,29 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     sets = cut_lineage(shingle_sets(docs, size, percent), "sets")
     named = sets.where("doc_id IS NOT NULL AND n > 0")
-    classes = cut_lineage(named.groupBy("n", "sum1", "sum2").agg(F.min(F.struct("doc_id", "matches", "prefix")).alias("first"))
-                          .select("n", "sum1", "sum2", F.col("first.doc_id").alias("doc"), "first.matches", "first.prefix"), "classes")
+    classes = cut_lineage(named.groupBy("n", "sum1", "sum2").agg(F.min(F.struct("doc_id", "matches", "prefix", "signature")).alias("first"))
+                          .select("n", "sum1", "sum2", F.col("first.doc_id").alias("doc"), "first.matches", "first.prefix",
+                                  "first.signature"), "classes")
     open_classes = classes.where("matches > 0").withColumn("component", F.col("doc"))
     parts = 1 + hash_ranges(docs) // 4
-    postings = "part long, hash array<long>, doc array<long>, n array<long>, matches array<int>, component array<long>"
-    columns = ["doc", "n", "matches", "prefix", "component"]
 
     def candidates(rows: DataFrame, pair) -> DataFrame:
-        return rows.select(*columns).mapInArrow(_post(parts), postings).groupBy("part").applyInArrow(pair, _PAIR)
+        return (rows.select(*_DETAILS, "signature", "prefix").mapInArrow(_post(parts), _POSTINGS).groupBy("part")
+                .applyInArrow(pair, "a long, b long, shared long, matches int")
+                .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("matches").alias("matches")))
 
     # Whoever shares a prefix n-gram with anyone appears here, so later pairs need no other text.
-    met = cut_lineage(candidates(open_classes, _leaders).groupBy("a", "b").agg(F.sum("matches").alias("shared")), "met")
+    met = cut_lineage(candidates(open_classes, _leaders), "met")
     closest = (met.groupBy("b").agg(F.max(F.struct("shared", F.negate("a").alias("a"))).alias("best"))
                .select(F.negate("best.a").alias("a"), "b"))
     involved = met.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = cut_lineage(docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id"), "texts")
     links = cut_lineage(_similar(closest, texts, size, percent), "links")
 
-    apart = (candidates(open_classes.drop("component").join(components(links), F.col("doc") == F.col("node"), "left")
-                        .withColumn("component", F.coalesce("component", "doc")), _strangers(percent))
-             .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("matches").alias("matches")).where("shared >= matches"))
+    linked = open_classes.drop("component").join(components(links), F.col("doc") == F.col("node"), "left")
+    apart = candidates(linked.withColumn("component", F.coalesce("component", "doc"))
+                       .join(involved, F.col("doc") == F.col("doc_id"), "left_semi"),
+                       _strangers(percent)).where("shared >= matches")
     of_class = sets.join(classes.select("n", "sum1", "sum2", "doc"), ["n", "sum1", "sum2"], "left")
     same_id = (of_class.where("doc IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
                .agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a <> b").select("a", "b"))

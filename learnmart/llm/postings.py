@@ -7,12 +7,18 @@ grows with the text, so that each fits in memory at any scale.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnmart.llm.text import Block, blocks, ragged, ranges
+
 RANGE_BYTES = 16 << 20
+FREQUENCY_BITS = 19
+PAIRS_AT_ONCE = 1 << 20
 
 
 def hash_ranges(docs: DataFrame, bytes_each: int = RANGE_BYTES) -> int:
@@ -40,3 +46,42 @@ def unpacked(group: pa.Table, *names: str) -> list[np.ndarray]:
     """The packed columns of a group as flat arrays."""
     return [np.concatenate([np.zeros(0, group.schema.field(n).type.value_type.to_pandas_dtype()),
                             *[c.flatten().to_numpy() for c in group[n].chunks]]) for n in names]
+
+
+def pairs(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Entry i beside each of the entries starts[i] to ends[i], in portions of bounded size."""
+    counts = ends - starts
+    cuts = np.searchsorted(np.cumsum(counts), np.arange(0, counts.sum(), PAIRS_AT_ONCE))
+    edges = np.unique(np.concatenate([[0], cuts, [len(counts)]]))
+    for low, high in zip(edges[:-1], edges[1:], strict=True):
+        yield np.repeat(np.arange(low, high), counts[low:high]), ranges(starts[low:high], counts[low:high])
+
+
+def slot_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
+
+
+def slot_frequencies(docs: DataFrame, features: Callable[[Block], np.ndarray]) -> np.ndarray:
+    """How often features of each of 2**FREQUENCY_BITS hash slots occur, over all documents.
+
+    The table has a fixed size, so that every task can hold it. It only has to tell common features
+    from rare ones: any order of features gives right results.
+    """
+    width = 1 << 13
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                total += np.bincount(slot_of(features(block)), minlength=len(total))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(len(total) // width)), ragged(total, np.arange(0, len(total) + 1, width), pa.int64())],
+            names=["part", "counts"])
+
+    def add(group: pa.Table) -> pa.Table:
+        total = sum(chunk.flatten().to_numpy().reshape(-1, width).sum(axis=0) for chunk in group["counts"].chunks)
+        return pa.table({"part": group["part"][:1], "counts": ragged(total, np.array([0, width]), pa.int64())})
+
+    found = (docs.select("text").mapInArrow(count, "part long, counts array<long>").groupBy("part")
+             .applyInArrow(add, "part long, counts array<long>").toPandas().sort_values("part"))
+    return np.concatenate(found.counts) if len(found) else np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
