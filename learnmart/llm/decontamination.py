@@ -11,16 +11,22 @@ compared with the document's whole shingle set.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnmart.llm.joins import broadcast_if_few
 from learnmart.session import cut_lineage
 
 SHINGLE = 5
 PERCENT = 80
 MISS = 1e-6
-BROADCAST_ROWS = 1_000_000  # rows of two or three numbers, so at most some tens of megabytes
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` worked out once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
 def shingle_hashes(text: Column, size: int = SHINGLE) -> Column:
@@ -28,11 +34,14 @@ def shingle_hashes(text: Column, size: int = SHINGLE) -> Column:
 
     A text with fewer words has its whole sequence as the only one; without words there are none.
     """
+
+    def hashes(words: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.xxhash64(F.slice(words, i, size)))
+        return (F.when(F.size(words) >= size, runs).when(F.size(words) > 0, F.array(F.xxhash64(words)))
+                .otherwise(F.array().cast("array<bigint>")))
+
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"), "")
-    runs = F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.xxhash64(F.slice(words, i, size)))
-    return F.array_sort(F.array_distinct(
-        F.when(F.size(words) >= size, runs).when(F.size(words) > 0, F.array(F.xxhash64(words)))
-        .otherwise(F.array().cast("array<bigint>"))))
+    return F.array_sort(F.array_distinct(_let(words, hashes)))
 
 
 def bucket_bits(shared: int, miss: float = MISS) -> int:
@@ -49,14 +58,14 @@ def bucket_bits(shared: int, miss: float = MISS) -> int:
 
 def sketch(hashes: Column, finer: int) -> Column:
     """The smallest hash of each bucket; ``hashes`` is sorted."""
-    bits = F.greatest(F.lit(1), F.ceil(F.log2(F.greatest(F.size(hashes), F.lit(1)))) + finer).cast("int")
-    bucket = lambda h: F.call_function("shiftrightunsigned", h, (64 - bits).cast("int"))
-    return F.filter(hashes, lambda h, i: (i == 0) | (bucket(h) != bucket(F.get(hashes, i - 1))))
 
+    def smallest(found: Column) -> Column:
+        bits = F.greatest(F.lit(1), F.ceil(F.log2(F.greatest(F.size(found), F.lit(1)))) + finer).cast("int")
+        return _let(64 - bits, lambda shift: F.filter(found, lambda h, i: (i == 0) | (
+            F.call_function("shiftrightunsigned", h, shift)
+            != F.call_function("shiftrightunsigned", F.get(found, i - 1), shift))))
 
-def _small(frame: DataFrame) -> DataFrame:
-    """``frame``, marked for broadcast if it has few rows now; it must be cheap to count."""
-    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+    return _let(hashes, smallest)
 
 
 def contained_items(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -73,13 +82,13 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -
                                 F.explode("hashes").alias("hash")), "items")
     shortest = parts.agg(F.min("size")).first()[0] or 1
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    keys = _small(parts.select("hash").distinct())
+    keys = broadcast_if_few(parts.select("hash").distinct())
     sketches = (texts.select("doc_id", shingle_hashes(F.col("text")).alias("hashes"))
                 .select("doc_id", F.explode(sketch(F.col("hashes"), bucket_bits(-(-percent * shortest // 100)))).alias("hash")))
     met = cut_lineage(sketches.join(keys, "hash", "left_semi").select("doc_id").distinct(), "candidates")
-    whole = (texts.join(_small(met), "doc_id", "left_semi")
+    whole = (texts.join(broadcast_if_few(met), "doc_id", "left_semi")
              .select("doc_id", F.xxhash64("text").alias("row"), F.explode(shingle_hashes(F.col("text"))).alias("hash")).distinct())
-    return (whole.join(_small(parts), "hash").groupBy("doc_id", "row", "item_id", "version", "size").agg(F.count("*").alias("shared"))
+    return (whole.join(broadcast_if_few(parts), "hash").groupBy("doc_id", "row", "item_id", "version", "size").agg(F.count("*").alias("shared"))
             .where(F.col("shared") * 100 >= F.col("size") * percent)
             .groupBy("doc_id", "item_id").agg(F.max(F.col("shared") / F.col("size")).alias("containment")))
 
@@ -87,7 +96,7 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -
 def without_items(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` whose id has no item in it, all columns unchanged."""
     found = cut_lineage(contained_items(docs, items, percent).select("doc_id").distinct(), "contaminated")
-    return docs.join(_small(found), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(broadcast_if_few(found), "doc_id", "left_anti").select(docs.columns)
 
 
 def leaked_benchmark_items(spark, tables: str) -> DataFrame:

@@ -1,0 +1,17 @@
+"""Joins with tables of keys."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+FEW_ROWS = 1_000_000  # of a few numbers each: some tens of megabytes at most
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """``keys``, marked for broadcast if it has at most FEW_ROWS rows at this moment.
+
+    Meant for stored tables of a few numeric columns, which are cheap to count. Larger ones are
+    joined by a shuffle.
+    """
+    return F.broadcast(keys) if keys.count() <= FEW_ROWS else keys

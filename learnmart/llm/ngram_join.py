@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnmart.llm.graph import components
+from learnmart.llm.joins import broadcast_if_few
 from learnmart.llm.postings import hash_ranges, pairs, range_of, slot_frequencies, slot_of, unpacked
 from learnmart.llm.text import Block, blocks, grouped, mix, ragged, span_hashes
 from learnmart.session import cut_lineage
@@ -260,3 +261,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 def near_duplicate_documents(spark, tables: str) -> DataFrame:
     """Every document's near-duplicate group: three-word n-grams, Jaccard similarity of 0.9 or more."""
     return near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), size=3, percent=90)
+
+
+def first_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row for each near-duplicate group: the one with the smallest ``doc_id``.
+
+    Rows without an id stay. Of several rows with that id, any one stays.
+    """
+    found = cut_lineage(near_duplicates(docs, size, percent).where("doc_id IS NOT NULL"), "groups")
+    later = found.where("doc_id <> component_id").select("doc_id").distinct()
+    kept = docs.join(broadcast_if_few(later), "doc_id", "left_anti").select(docs.columns)
+    repeated = cut_lineage(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    repeated = broadcast_if_few(repeated)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
+        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
