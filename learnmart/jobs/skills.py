@@ -133,8 +133,12 @@ def stale_positions_after_edits(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def competency_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per employee of the edited graph: held knowledge, inferred competencies and positions."""
+    """Per employee of the edited graph: held knowledge, inferred competencies and positions.
+
+    Fails when a requirement, edited ones included, names an unknown id.
+    """
     g = _edited(spark, tables_dir)
+    S.check_requirement_ids(g.comp_req, g.pos_req, g.knowledge, g.competencies, g.positions)
     emp_comp = S.infer_competencies(g)
     return S.skills_summary(g, emp_comp, S.infer_positions(g, emp_comp))
 

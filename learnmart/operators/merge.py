@@ -6,7 +6,10 @@ union, or an outer join with a match flag) and then published as a new version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,8 +20,16 @@ def insert_missing(target: DataFrame, new: DataFrame, keys: list[str]) -> DataFr
 
 
 def upsert(target: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    """New rows replace target rows with the same key; other target rows stay. Never deletes."""
-    return target.join(new.select(*keys), keys, "left_anti").unionByName(new, allowMissingColumns=True)
+    """New rows replace target rows with the same key; other target rows stay. Never deletes.
+
+    Both tables are read once and meet in one shuffle. A NULL in the key matches nothing.
+    """
+    both = target.withColumn("_is_new", F.lit(False)).unionByName(
+        new.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
+    replaced = F.max("_is_new").over(Window.partitionBy(*keys))
+    has_key = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    return (both.withColumn("_replaced", replaced & has_key)
+            .where("_is_new OR NOT _replaced").drop("_is_new", "_replaced"))
 
 
 def update_from(target: DataFrame, source: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:

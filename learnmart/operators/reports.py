@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from learnmart.functions.labels import FUNDING_LABELS, LEVEL_LABELS, label_or_other, label_or_passthrough
 from learnmart.operators.cleaning import VALID_GRADES
-from learnmart.operators.joins import broadcast_if_small
+from learnmart.session import cut_lineage
 
 
 def row_count(raw: DataFrame) -> DataFrame:
@@ -38,16 +38,17 @@ def student_count(logs: DataFrame) -> DataFrame:
 
 
 def _dept_names(depts: DataFrame) -> DataFrame:
-    return broadcast_if_small(depts.select(F.col("id").alias("depart_id"), "name"))
+    return depts.select(F.col("id").alias("depart_id"), "name")
 
 
 def courses_per_department(clean: DataFrame, depts: DataFrame) -> DataFrame:
     """Distinct courses per department name, largest first, then name in binary order.
 
-    Two ids with one name form one row; a course used by several departments counts in each.
+    Two ids with one name form one row; a course used by several departments counts in each. A
+    department whose rows name no course counts 0.
     """
     used = (clean.select("depart_id", "courseid")
-            .where(F.col("depart_id").isNotNull() & F.col("courseid").isNotNull())
+            .where(F.col("depart_id").isNotNull())
             .distinct())
     return (used.join(_dept_names(depts), "depart_id")
             .groupBy("name").agg(F.count_distinct("courseid").alias("course_count"))
@@ -74,12 +75,10 @@ def shared_courses(clean: DataFrame) -> DataFrame:
 def logs_of_shared_courses(clean: DataFrame) -> DataFrame:
     """Every log row of a shared course, repeats kept.
 
-    The set of shared courses is an aggregate, materialised as its own stage before the semi
-    join; AQE then sees its actual size and broadcasts it, so the log rows are not shuffled by
-    course (where one mass course could hold a large share of all rows). Should the set be too
-    large to broadcast, AQE's skew handling splits the hot course's partition.
+    The shared courses are stored first. Spark then knows how small that table is and broadcasts it,
+    so log rows are not shuffled by course, where one mass course holds a large share of them.
     """
-    return (clean.join(shared_courses(clean), "courseid", "left_semi")
+    return (clean.join(cut_lineage(shared_courses(clean), "shared-courses"), "courseid", "left_semi")
             .select("userid", "courseid", "num_week", "depart_id"))
 
 
@@ -187,9 +186,10 @@ def most_active_student(clean: DataFrame) -> DataFrame:
 def top_department_by_grade(clean: DataFrame, depts: DataFrame, grades=(5, 2)) -> DataFrame:
     """Per asked grade, the department name with the most distinct students at that grade.
 
-    Ties go to the smallest name; two ids sharing a name count as one department.
+    Ties go to the smallest name; two ids sharing a name count as one department. A grade that only
+    rows without a student carry has a count of 0.
     """
-    counts = (clean.where(F.col("grade").isin(list(grades)) & F.col("userid").isNotNull())
+    counts = (clean.where(F.col("grade").isin(list(grades)))
               .select("grade", "depart_id", "userid").distinct()
               .join(_dept_names(depts), "depart_id")
               .groupBy("grade", "name").agg(F.count_distinct("userid").alias("student_count")))
@@ -260,15 +260,13 @@ def course_retention(clean: DataFrame) -> DataFrame:
 
     A student's last active week in a course is the greatest week with ``s_all > 0``; the
     per-course count of students dropping out after each week shows where courses lose people.
-    Both counts come from aggregates on the (student, course) and (course, week) grains, never
-    from log rows gathered per course.
+    The logs are read once: each student's active weeks in a course are gathered (at most 53), then
+    both counts come from one aggregate over those weeks.
     """
-    active = (clean.where(F.col("userid").isNotNull() & F.col("courseid").isNotNull()
-                          & F.col("num_week").isNotNull() & (F.col("s_all") > 0))
-              .select("courseid", "num_week", "userid").distinct())
-    per_week = active.groupBy("courseid", "num_week").agg(F.count(F.lit(1)).alias("active_students"))
-    last = (active.groupBy("courseid", "userid").agg(F.max("num_week").alias("num_week"))
-            .groupBy("courseid", "num_week").agg(F.count(F.lit(1)).alias("last_seen_students")))
-    return (per_week.join(last, ["courseid", "num_week"], "left")
-            .select("courseid", "num_week", "active_students",
-                    F.coalesce("last_seen_students", F.lit(0)).cast("long").alias("last_seen_students")))
+    weeks = (clean.where(F.col("userid").isNotNull() & F.col("courseid").isNotNull()
+                         & F.col("num_week").isNotNull() & (F.col("s_all") > 0))
+             .groupBy("courseid", "userid").agg(F.collect_set("num_week").alias("weeks")))
+    return (weeks.select("courseid", F.explode("weeks").alias("num_week"), F.array_max("weeks").alias("last"))
+            .groupBy("courseid", "num_week")
+            .agg(F.count(F.lit(1)).alias("active_students"),
+                 F.count_if(F.col("num_week") == F.col("last")).alias("last_seen_students")))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnmart.operators.cleaning import VALID_GRADES, clean_user_logs
+from learnmart.operators.merge import upsert
 from learnmart.plans import marts, skills
 from learnmart.plans.publish import SnapshotTable, mart_root
 from learnmart.session import cut_lineage
@@ -76,10 +77,9 @@ def nightly_student_mart_job(spark: SparkSession, raw_logs: DataFrame, warehouse
     table.create_if_absent()
     run_ts = run_ts or now()
     clean = clean_user_logs(raw_logs)
-    rows = table.publish(marts.refresh_student_mart(table.read(), clean, run_ts), checks=grade_check())
-    # Every recomputed row carries run_ts, so the upserted rows are read back from the new version.
-    upserted = table.read().where(F.col("last_update") == marts._ts(run_ts)).count()
-    return {"rows": rows, "upserted": upserted}
+    recomputed = cut_lineage(marts.student_mart(clean, run_ts), "student-mart")
+    merged = upsert(table.read().select(*marts.STUDENT_MART_COLUMNS), recomputed, marts.MART_KEYS)
+    return {"rows": table.publish(merged, checks=grade_check()), "upserted": recomputed.count()}
 
 
 def competency_inference_job(spark: SparkSession, tables: dict[str, DataFrame], edits: DataFrame,
@@ -91,6 +91,7 @@ def competency_inference_job(spark: SparkSession, tables: dict[str, DataFrame],
     anything when a requirement edge names an unknown id.
     """
     g = skills.apply_graph_edits(skills.build_graph(tables, validate=True), edits)
+    skills.check_requirement_ids(g.comp_req, g.pos_req, g.knowledge, g.competencies, g.positions)
     # The employee-sized tables feed all six outputs: materialise them once in the shared folder.
     g = replace(g, employees=cut_lineage(g.employees, "skills"), held=cut_lineage(g.held, "skills"))
     emp_comp = cut_lineage(skills.infer_competencies(g), "skills")

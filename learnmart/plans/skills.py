@@ -9,8 +9,8 @@ relational divisions over edge tables rather than a fixpoint:
   (nothing is removed).
 
 The logic is closed-world: an absent edge is false. Employees are the large, growing side;
-knowledge items, competencies, positions and their requirement edges are dimensions, broadcast
-after a size check. Derived facts are always recomputed from asserted edges, so they never go
+knowledge items, competencies, positions and their requirement edges are dimensions, which Spark
+broadcasts while they are small. Derived facts are always recomputed from asserted edges, so they never go
 stale when requirements grow.
 """
 
@@ -21,7 +21,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnmart.operators.joins import broadcast_if_small
 from learnmart.operators.sets import contains_all, missing_items
 
 
@@ -60,7 +59,7 @@ def dedupe_employee_rows(employees: DataFrame) -> DataFrame:
 
 def link_employee_knowledge(employees: DataFrame, knowledge: DataFrame) -> DataFrame:
     """Distinct (employee, knowledge) edges; unknown knowledge ids are skipped, not errors."""
-    known = broadcast_if_small(knowledge.select("knowledge_id"))
+    known = knowledge.select("knowledge_id")
     return (named_employee_rows(employees).where(F.col("knowledge_id").isNotNull())
             .select("employee_id", "knowledge_id")
             .join(known, "knowledge_id", "left_semi")
@@ -142,7 +141,7 @@ def build_entities(knowledge: DataFrame, competencies: DataFrame, positions: Dat
 def _names_per(holder_df: DataFrame, holder: str, edges: DataFrame, item: str,
                names: DataFrame, name_col: str, out: str) -> DataFrame:
     """Every holder with the sorted distinct names of its items (empty when none)."""
-    named = (edges.join(broadcast_if_small(names.select(item, name_col)), item)
+    named = (edges.join(names.select(item, name_col), item)
              .groupBy(holder).agg(F.array_sort(F.collect_set(name_col)).alias(out)))
     return (holder_df.join(named, holder, "left")
             .withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>"))))
@@ -185,7 +184,7 @@ def validate_positions(assignments: DataFrame, emp_comp: DataFrame, pos_req: Dat
     """Rule 3: distinct assignments whose position requires a competency the employee lacks,
     with those competencies sorted. Nothing is removed."""
     assigned = assignments.select("employee_id", "position_id").distinct()
-    needed = assigned.join(broadcast_if_small(pos_req), "position_id")
+    needed = assigned.join(pos_req, "position_id")
     lacking = needed.join(emp_comp.select("employee_id", "competency_id"),
                           ["employee_id", "competency_id"], "left_anti")
     return (lacking.groupBy("employee_id", "position_id")
@@ -245,11 +244,11 @@ def apply_graph_edits(g: SkillsGraph, edits: DataFrame) -> SkillsGraph:
     gain = (edits.where(F.col("edit_kind") == EDIT_ADD_KNOWLEDGE)
             .where(F.col("employee_id").isNotNull() & F.col("knowledge_id").isNotNull())
             .select("employee_id", "knowledge_id")
-            .join(broadcast_if_small(g.knowledge.select("knowledge_id")), "knowledge_id", "left_semi"))
+            .join(g.knowledge.select("knowledge_id"), "knowledge_id", "left_semi"))
     newcomers = (edits.where((F.col("edit_kind") == EDIT_ADD_EMPLOYEE_ALL) & F.col("employee_id").isNotNull())
                  .groupBy("employee_id").agg(F.max("full_name").alias("full_name")))
     everything = newcomers.select("employee_id").crossJoin(
-        broadcast_if_small(g.knowledge.select("knowledge_id")))
+        g.knowledge.select("knowledge_id"))
     held = g.held.unionByName(gain).unionByName(everything).distinct()
     new_req = (edits.where(F.col("edit_kind") == EDIT_ADD_REQUIREMENT)
                .where(F.col("position_id").isNotNull() & F.col("competency_id").isNotNull())
@@ -332,7 +331,7 @@ def assignment_knowledge_gaps(g: SkillsGraph, assignments: DataFrame) -> DataFra
     pos_knowledge = (g.pos_req.join(g.comp_req, "competency_id")
                      .select("position_id", "knowledge_id").distinct())
     assigned = assignments.select("employee_id", "position_id").distinct()
-    needed = assigned.join(broadcast_if_small(pos_knowledge), "position_id")
+    needed = assigned.join(pos_knowledge, "position_id")
     return needed.join(g.held, ["employee_id", "knowledge_id"], "left_anti")
 
 

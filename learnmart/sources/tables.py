@@ -15,7 +15,13 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a stored table with its declared schema; no schema inference, no sampling."""
+    """Read a stored table with its declared schema.
+
+    Fails when the files lack a declared column, which would otherwise load as NULLs.
+    """
+    missing = set(TABLE_SCHEMAS[name].names) - set(spark.read.parquet(table_path(base_dir, name)).columns)
+    if missing:
+        raise ValueError(f"{name} lacks the columns {sorted(missing)}")
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
