@@ -84,4 +84,4 @@ def slot_frequencies(docs: DataFrame, features: Callable[[Block], np.ndarray]) -
 
     found = (docs.select("text").mapInArrow(count, "part long, counts array<long>").groupBy("part")
              .applyInArrow(add, "part long, counts array<long>").toPandas().sort_values("part"))
-    return np.concatenate(found.counts) if len(found) else np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
+    return np.concatenate(found.counts.tolist()) if len(found) else np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
