@@ -160,7 +160,8 @@ def _flagged(batch: pa.RecordBatch, block: Block, lines: Lines) -> tuple[np.ndar
 def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``row`` and ``places`` (4 * line number + 2) of the lines to remove.
 
-    ``rows`` has ``row`` (a number), ``doc_id`` and ``text``. See ``remove_repeated_lines``.
+    ``rows`` has ``row`` (a number), ``doc_id`` and ``text``. See ``remove_repeated_lines``. Joined
+    again with the same ``rows``, the result lets Spark shuffle the texts once for both joins.
     """
     parts = hash_ranges(rows)
     frequencies = slot_frequencies(rows, lambda block: block.words(lower=True).hashes)
@@ -221,7 +222,7 @@ def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
                 .groupBy("part").applyInArrow(_by_row, "row long, places array<long>"))
 
     longs = lambda names: ", ".join(f"{name} array<long>" for name in names)
-    met = ask(rows, first_words, f"part long, hash array<long>, place array<int>, {longs(_LINE)}", _meeting(percent))
+    met = ask(rows.select("row", "doc_id", "text"), first_words, f"part long, hash array<long>, place array<int>, {longs(_LINE)}", _meeting(percent))
     return ask(rows.join(met, "row"), all_words,
                f"part long, {longs(['hash', 'owner', 'doc', 'row', 'number', 'n', 'tokens'])}", _comparison(percent))
 
@@ -238,7 +239,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # Other columns travel in one struct, whatever their names are.
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text",
                        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others"))
-    found = repeated_lines(rows.select("row", "doc_id", "text"), percent)
+    found = repeated_lines(rows, percent)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,7 +253,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                                              names=["text", "others", "n_lines_removed"])
 
     kind = rows.schema["others"].dataType.simpleString()
-    cleaned = rows.join(found, "row", "left").select("text", "others", "places").mapInArrow(
+    cleaned = rows.join(found, "row", "left").mapInArrow(  # all columns, as in the first join
         remove, f"text string, others {kind}, n_lines_removed long")
     return cleaned.select(*["text" if c == "text" else F.col(f"others.`{c}`") for c in docs.columns], "n_lines_removed")
 
