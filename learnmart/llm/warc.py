@@ -143,26 +143,30 @@ def normalise_archives(decided: DataFrame, folder: str) -> DataFrame:
     index holds a JSON line per record: offset, length, type and page.
     """
 
-    def rewrite(group: pa.Table) -> pa.Table:
-        name = group["archive"][0].as_py()
-        originals = {n: o for n, r, o in zip(*[group[c].to_pylist() for c in ("number", "revisit", "original")], strict=True) if r}
-        path = f"{folder}/{uuid.uuid4().hex}.warc.gz"
-        offset = 0
-        with _open(name) as source, _open(path, write=True) as out, _open(f"{path}.index", write=True) as index:
-            for number, (headers, block) in enumerate(records(iter(lambda: source.read(_CHUNK), b""))):
-                page, payload = _page(headers["WARC-Record-ID"]), block[block.index(b"\r\n\r\n") + 4:]
-                kind = "revisit" if number in originals else "response"
-                digest = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:"))
-                squeeze = zlib.compressobj(6, zlib.DEFLATED, _GZIP)
-                member = squeeze.compress(_record(kind, page, headers["WARC-Target-URI"], b"" if kind == "revisit" else payload,
-                                                  digest, len(payload), originals.get(number))) + squeeze.flush()
-                out.write(member)
-                index.write(json.dumps({"offset": offset, "length": len(member), "type": kind, "page": page}).encode() + b"\n")
-                offset += len(member)
-        return pa.table({"archive": [path], "index": [f"{path}.index"]})
-
-    return cut_lineage(decided.select("archive", "number", "revisit", "original").groupBy("archive")
-                       .applyInArrow(rewrite, "archive string, index string"), "archives")
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, revisits in zip(batch["archive"].to_pylist(), batch["revisits"].to_pylist(), strict=True):
+                originals = {entry["number"]: entry["original"] for entry in revisits}
+                path = f"{folder}/{uuid.uuid4().hex}.warc.gz"
+                offset = 0
+                with _open(name) as source, _open(path, write=True) as out, _open(f"{path}.index", write=True) as index:
+                    for number, (headers, block) in enumerate(records(iter(lambda source=source: source.read(_CHUNK), b""))):
+                        page, payload = _page(headers["WARC-Record-ID"]), block[block.index(b"\r\n\r\n") + 4:]
+                        kind = "revisit" if number in originals else "response"
+                        digest = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:"))
+                        record = _record(kind, page, headers["WARC-Target-URI"], b"" if kind == "revisit" else payload,
+                                         digest, len(payload), originals.get(number))
+                        squeeze = zlib.compressobj(6, zlib.DEFLATED, _GZIP)
+                        member = squeeze.compress(record) + squeeze.flush()
+                        out.write(member)
+                        index.write(json.dumps({"offset": offset, "length": len(member), "type": kind, "page": page}).encode() + b"\n")
+                        offset += len(member)
+                yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([f"{path}.index"])], names=["archive", "index"])
+
+    # A row per archive is small, the archive behind it is not: each gets a task of its own.
+    revisits = F.collect_list(F.when(F.col("revisit"), F.struct("number", "original")))
+    plans = cut_lineage(decided.groupBy("archive").agg(revisits.alias("revisits")), "revisits")
+    return cut_lineage(plans.repartition(max(1, plans.count())).mapInArrow(rewrite, "archive string, index string"), "archives")
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
