@@ -3,7 +3,8 @@
 A line is the set of its lower-cased words. With words in one order, rarest first, two similar lines
 share a word among their first few, so only lines that meet there are compared. Lengths, the places of
 the shared word and short signatures rule out most of these pairs; the lines that are left then meet
-again with all their words for the exact comparison. A line goes if any earlier line is similar.
+again, at the first word that they share, with all their words for the exact comparison. A line goes if
+any earlier line is similar.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from learnmart.llm.text import Block, blocks, grouped, mix, ragged, ranges
 PERCENT = 90
 ROW_BITS = 12
 INVOLVED, REPEATED = 1, 2
+PLACE_BITS = 34  # an answer holds a flag, a line number below 2**32 and a place in the line's order
 
 _LINE = ["doc", "row", "number", "n", "key", "sign1", "sign2"]
+_POSTINGS = ("part long, hash array<long>, before array<long>, place array<int>, row array<long>, number array<long>, "
+             "doc array<long>, n array<long>, key array<long>, sign1 array<long>, sign2 array<long>")
 
 
 class Lines:
@@ -76,14 +80,14 @@ def _meeting(percent: int):
     """Group function: lines with an equal earlier one, and lines that may be similar to another."""
 
     def meet(group: pa.Table) -> pa.Table:
-        names = ["hash", "place", *_LINE]
+        names = ["hash", "before", "place", *_LINE]
         columns = dict(zip(names, unpacked(group, *names), strict=True))
         known = columns["hash"] == 0
         answers = [(columns["row"][known], columns["number"][known] * 4 + REPEATED)]
         doc, row, number = (columns[c][~known] for c in ("doc", "row", "number"))
         order = np.lexsort((number, row, doc, columns["hash"][~known]))
         columns = {name: values[~known][order] for name, values in columns.items()}
-        hashes, n, place = columns["hash"], columns["n"], columns["place"]
+        hashes, before, n, place = columns["hash"], columns["before"], columns["n"], columns["place"].astype(np.int64)
         signs = np.column_stack([columns["sign1"], columns["sign2"]]).view(np.uint8) if len(order) else np.zeros((0, 16), np.uint8)
         near = np.zeros(len(order), dtype=bool)
         again = np.zeros(len(order), dtype=bool)
@@ -96,12 +100,13 @@ def _meeting(percent: int):
             a, b = left_over[a], left_over[b]
             needed = _overlap_needed(n[a] + n[b], percent)
             possible = np.minimum(place[a], place[b]) + np.minimum(n[a] - place[a], n[b] - place[b])
-            fits = possible >= needed
+            # Lines that share the word before this one as well meet there.
+            fits = (possible >= needed) & ((before[a] != before[b]) | (place[a] == 0) | (place[b] == 0))
             a, b, needed = a[fits], b[fits], needed[fits]
             fits = (signs[a] != signs[b]).sum(axis=1) <= n[a] + n[b] - 2 * needed
             near[a[fits]] = near[b[fits]] = True
-        for chosen, flag in ((again, REPEATED), (near, INVOLVED)):
-            answers.append((columns["row"][chosen], columns["number"][chosen] * 4 + flag))
+        answers.append((columns["row"][again], columns["number"][again] * 4 + REPEATED))
+        answers.append((columns["row"][near], (place[near] << PLACE_BITS) + columns["number"][near] * 4 + INVOLVED))
         row, place = map(np.concatenate, zip(*answers, strict=True))
         return pa.Table.from_batches([packed(row >> ROW_BITS, {"row": row, "place": place})])
 
@@ -150,11 +155,12 @@ def _by_row(group: pa.Table) -> pa.Table:
     return pa.Table.from_batches([packed(row, {"places": place})]).rename_columns(["row", "places"])
 
 
-def _flagged(batch: pa.RecordBatch, block: Block, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-    """Answers for the block's rows: the line, counted through the block, and its flag."""
+def _flagged(batch: pa.RecordBatch, block: Block, lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Answers for the block's rows: the line, counted through the block, its flag and the place."""
     lists = batch["places"].slice(block.first, block.rows)
-    places = lists.flatten().to_numpy()
-    return np.repeat(lines.bounds[:-1], lists.value_lengths().fill_null(0).to_numpy()) + places // 4, places % 4
+    found = lists.flatten().to_numpy()
+    line = np.repeat(lines.bounds[:-1], lists.value_lengths().fill_null(0).to_numpy()) + (found & ((1 << PLACE_BITS) - 1)) // 4
+    return line, found % 4, found >> PLACE_BITS
 
 
 def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -180,28 +186,34 @@ def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
                 known[order[first]] = False
                 chosen, again = ordered[~known], ordered[known]
                 hashes, owner, place = lines.prefixes(chosen, percent)
+                before = lines.tokens[lines.cuts[chosen][owner] + np.maximum(place - 1, 0)]
                 line = np.concatenate([chosen[owner], again])
+                shown = np.arange(len(line)) < len(owner)  # of repeated lines only the address matters
                 hashes = np.concatenate([hashes, np.zeros(len(again), np.uint64)])
                 signs = lines.signatures()
                 to = np.concatenate([range_of(hashes[:len(owner)], parts), row[again] % parts])
                 yield packed(to, {
-                    "hash": hashes.view(np.int64), "place": np.append(place, np.zeros(len(again), np.int64)).astype(np.int32),
-                    "doc": doc[line], "row": row[line], "number": lines.number[line], "n": lines.n[line],
-                    "key": lines.key[line].view(np.int64), "sign1": signs[line, 0], "sign2": signs[line, 1]})
+                    "hash": hashes.view(np.int64), "before": np.append(before, np.zeros(len(again), np.uint64)).view(np.int64),
+                    "place": np.append(place, np.zeros(len(again), np.int64)).astype(np.int32),
+                    "row": row[line], "number": lines.number[line],
+                    **{name: np.where(shown, values[line], 0) for name, values in {
+                        "doc": doc, "n": lines.n, "key": lines.key.view(np.int64), "sign1": signs[:, 0], "sign2": signs[:, 1]}.items()}})
 
     def all_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
                 part = batch.slice(block.first, block.rows)
                 lines = Lines(block, frequencies)
-                at, flag = _flagged(batch, block, lines)
+                at, flag, met_at = _flagged(batch, block, lines)
                 state = np.zeros(len(lines.starts), dtype=np.int64)
                 np.maximum.at(state, at, flag)
                 state = state[lines.filled]
                 doc, row = part["doc_id"].fill_null(0).to_numpy()[lines.text], part["row"].to_numpy()[lines.text]
                 # An equal earlier line stands for a repeated one, which has nothing left to show.
                 involved, again = np.flatnonzero(state == INVOLVED), np.flatnonzero(state == REPEATED)
-                hashes, owner, _ = lines.prefixes(involved, percent)
+                hashes, owner, place = lines.prefixes(involved, percent)
+                meets = np.isin(lines.filled[involved][owner] * (1 << 29) + place, (at * (1 << 29) + met_at)[flag == INVOLVED])
+                hashes, owner = hashes[meets], owner[meets]
                 to, out = range_of(hashes, parts), []
                 for number in np.union1d(to, row[again] % parts).tolist():
                     own = to == number
@@ -222,7 +234,7 @@ def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
                 .groupBy("part").applyInArrow(_by_row, "row long, places array<long>"))
 
     longs = lambda names: ", ".join(f"{name} array<long>" for name in names)
-    met = ask(rows.select("row", "doc_id", "text"), first_words, f"part long, hash array<long>, place array<int>, {longs(_LINE)}", _meeting(percent))
+    met = ask(rows.select("row", "doc_id", "text"), first_words, _POSTINGS, _meeting(percent))
     return ask(rows.join(met, "row"), all_words,
                f"part long, {longs(['hash', 'owner', 'doc', 'row', 'number', 'n', 'tokens'])}", _comparison(percent))
 
