@@ -8,7 +8,9 @@ from learnmart.jobs.oracle import with_clean
 from learnmart.operators import cleaning, reports
 from learnmart.operators.joins import logs_with_department as _logs_with_department
 from learnmart.operators.joins import lookup_department_name as _lookup_department_name
-from learnmart.plans.ingest import validate_departments
+from learnmart.plans.ingest import (clean_user_logs_job, ingest_departments_job, ingest_user_logs_job,
+                                    latest_log_export_job)
+from learnmart.session import scratch_path
 from learnmart.sources.tables import read_table
 
 
@@ -25,18 +27,24 @@ def _depts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ingest_user_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw export bound to its declared raw schema, every row and value unchanged."""
-    return _raw(spark, tables_dir)
+    """Load the export into a raw log table, every row and value unchanged; returns that table."""
+    path = scratch_path(spark, "user-logs")
+    ingest_user_logs_job(_raw(spark, tables_dir), path)
+    return spark.read.parquet(path)
 
 
 def ingest_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The department dictionary after checking unique non-NULL ids and non-NULL names."""
-    return validate_departments(_depts(spark, tables_dir))
+    """Load the department dictionary, if ids are unique and no id or name is NULL; returns the table."""
+    path = scratch_path(spark, "departments")
+    ingest_departments_job(_depts(spark, tables_dir), path)
+    return spark.read.parquet(path)
 
 
 def clean_user_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed log rows; rows failing a cast are left out (they are quarantined)."""
-    return _clean(spark, tables_dir)
+    """Write typed log rows, and those failing a cast to a quarantine table; returns the typed ones."""
+    folder = scratch_path(spark, "clean-logs")
+    clean_user_logs_job(spark, _raw(spark, tables_dir), f"{folder}/clean", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/clean")
 
 
 def quarantine_bad_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,8 +77,10 @@ def filter_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_log_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per student, course and week, the row of the latest export."""
-    return cleaning.latest_log_export(_clean(spark, tables_dir))
+    """Write a log table with the latest export's row per student, course and week; returns it."""
+    path = scratch_path(spark, "latest-logs")
+    latest_log_export_job(_clean(spark, tables_dir), path)
+    return spark.read.parquet(path)
 
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:

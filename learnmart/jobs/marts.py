@@ -13,8 +13,8 @@ from learnmart.jobs.oracle import RUN_TS, ratio2, with_clean
 from learnmart.operators import cleaning, metrics
 from learnmart.operators.constraints import check_constraints
 from learnmart.operators.ranking import with_percent_rank
-from learnmart.plans import marts
-from learnmart.session import cut_lineage
+from learnmart.plans import marts, runs
+from learnmart.session import cut_lineage, scratch_path
 from learnmart.sources.tables import read_table
 
 
@@ -83,9 +83,12 @@ def student_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nightly_student_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored student mart after the nightly upsert of the recomputed mart."""
-    clean, run_ts = _inputs(spark, tables_dir)
-    return marts.refresh_student_mart(read_table(spark, tables_dir, "prior_student_mart"), clean, run_ts)
+    """Upsert the recomputed mart into the stored student mart and publish it; returns the new version."""
+    warehouse, raw = scratch_path(spark, "warehouse"), _raw(spark, tables_dir)
+    table = runs.student_mart_table(spark, warehouse)
+    table.publish(read_table(spark, tables_dir, "prior_student_mart"), checks=runs.grade_check())
+    runs.nightly_student_mart_job(spark, raw, warehouse, marts.default_run_ts(raw))
+    return table.read()
 
 
 def insert_missing_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,16 +105,21 @@ def check_mart_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def performance_mart_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 19-column student performance mart rebuilt from all logs."""
-    clean, run_ts = _inputs(spark, tables_dir)
-    return marts.performance_mart(clean, read_table(spark, tables_dir, "departments"), run_ts)
+    """Rebuild the 19-column student performance mart from all logs and publish it; returns the new version."""
+    warehouse, raw = scratch_path(spark, "warehouse"), _raw(spark, tables_dir)
+    runs.rebuild_performance_mart_job(spark, raw, read_table(spark, tables_dir, "departments"), warehouse,
+                                      marts.default_run_ts(raw))
+    return runs.performance_mart_table(spark, warehouse).read()
 
 
 def performance_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored performance mart after an insert-and-update refresh, re-ranked."""
-    clean, run_ts = _inputs(spark, tables_dir)
-    return marts.refresh_performance_mart(read_table(spark, tables_dir, "prior_performance_mart"),
-                                          clean, read_table(spark, tables_dir, "departments"), run_ts)
+    """Add new pairs to the stored performance mart, update and re-rank it; returns the new version."""
+    warehouse, raw = scratch_path(spark, "warehouse"), _raw(spark, tables_dir)
+    table = runs.performance_mart_table(spark, warehouse)
+    table.publish(read_table(spark, tables_dir, "prior_performance_mart"))
+    runs.refresh_performance_mart_job(spark, raw, read_table(spark, tables_dir, "departments"), warehouse,
+                                      marts.default_run_ts(raw))
+    return table.read()
 
 
 def mart_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from learnmart.operators.sets import contains_all as _contains_all
 from learnmart.plans import skills as S
+from learnmart.plans.runs import competency_inference_job
+from learnmart.session import scratch_path
 from learnmart.sources.tables import read_skills_tables, read_table
 
 
@@ -135,12 +137,13 @@ def stale_positions_after_edits(spark: SparkSession, tables_dir: str) -> DataFra
 def competency_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per employee of the edited graph: held knowledge, inferred competencies and positions.
 
-    Fails when a requirement, edited ones included, names an unknown id.
+    Writes the derived edges, assignment violations and gap tables beside this summary. Fails before
+    writing anything when a requirement, edited ones included, names an unknown id.
     """
-    g = _edited(spark, tables_dir)
-    S.check_requirement_ids(g.comp_req, g.pos_req, g.knowledge, g.competencies, g.positions)
-    emp_comp = S.infer_competencies(g)
-    return S.skills_summary(g, emp_comp, S.infer_positions(g, emp_comp))
+    out = scratch_path(spark, "skills-inference")
+    competency_inference_job(spark, read_skills_tables(spark, tables_dir), read_table(spark, tables_dir, "graph_edits"),
+                             read_table(spark, tables_dir, "position_assignments"), out)
+    return spark.read.parquet(f"{out}/employee_summary")
 
 
 def qualified_headcount_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:

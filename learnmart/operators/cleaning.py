@@ -100,6 +100,19 @@ def _clean_projection(annotated: DataFrame) -> DataFrame:
     return annotated.select(*cols)
 
 
+def parsed_log_rows(raw: DataFrame) -> DataFrame:
+    """``annotate_parse`` without its working columns: to be stored once and split afterwards."""
+    return annotate_parse(raw).select(*raw.columns, "grade", "depart_id", *[f"{_PARSED}_{c}" for c in AVG_COLUMNS],
+                                      "bad_column", "bad_value")
+
+
+def split_parsed_rows(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean rows, as from ``clean_user_logs``, and rejected ones, as from ``quarantine_bad_log_rows``."""
+    return (_clean_projection(parsed.where("bad_column IS NULL")),
+            parsed.where("bad_column IS NOT NULL").select("userid", "courseid", "num_week", "exported_at",
+                                                          "bad_column", "bad_value"))
+
+
 def clean_user_logs(raw: DataFrame) -> DataFrame:
     """Typed log rows: decimal commas repaired, grade and department parsed as integers.
 

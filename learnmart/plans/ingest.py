@@ -11,11 +11,16 @@ Each output is published as a snapshot (``plans.publish``) or written to a new f
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnmart.operators import cleaning
 from learnmart.operators.constraints import ConstraintViolation
+from learnmart.session import cut_lineage
+
+log = logging.getLogger(__name__)
 
 
 def validate_departments(depts: DataFrame) -> DataFrame:
@@ -41,7 +46,9 @@ def ingest_user_logs_job(raw: DataFrame, out_path: str) -> int:
     Returns the loaded row count, read back from the written files.
     """
     raw.write.mode("errorifexists").parquet(out_path)
-    return raw.sparkSession.read.parquet(out_path).count()
+    loaded = raw.sparkSession.read.parquet(out_path).count()
+    log.info("loaded %d log rows", loaded)
+    return loaded
 
 
 def ingest_departments_job(depts: DataFrame, out_path: str) -> int:
@@ -55,16 +62,19 @@ def clean_user_logs_job(spark: SparkSession, raw: DataFrame, clean_path: str,
                         quarantine_path: str) -> dict:
     """Write the clean log table and the quarantine table with each row's reason.
 
-    Both outputs come from one parse of each raw row; the counts are read back from what was
-    written, so ``loaded == clean + quarantined`` checks the split.
+    The raw rows are parsed once and stored; both outputs come from there. The counts are read back
+    from what was written, so ``loaded == clean + quarantined`` checks the split.
     """
-    cleaning.clean_user_logs(raw).write.mode("errorifexists").parquet(clean_path)
-    cleaning.quarantine_bad_log_rows(raw).write.mode("errorifexists").parquet(quarantine_path)
-    counts = {"loaded": raw.count(),
+    parsed = cut_lineage(cleaning.parsed_log_rows(raw), "parsed-logs")
+    clean, quarantined = cleaning.split_parsed_rows(parsed)
+    clean.write.mode("errorifexists").parquet(clean_path)
+    quarantined.write.mode("errorifexists").parquet(quarantine_path)
+    counts = {"loaded": parsed.count(),
               "clean": spark.read.parquet(clean_path).count(),
               "quarantined": spark.read.parquet(quarantine_path).count()}
     if counts["loaded"] != counts["clean"] + counts["quarantined"]:
         raise RuntimeError(f"cleaning lost rows: {counts}")
+    log.info("log rows: %s", counts)
     return counts
 
 

@@ -33,6 +33,12 @@ def grade_check() -> dict:
     return {"final_grade_check": F.col("final_grade").isin(list(VALID_GRADES))}
 
 
+def text_lengths() -> dict:
+    """How long the performance mart's texts may be."""
+    longest = {"department_name": 255, "education_level": 255, "education_base": 255, "activity_category": 50}
+    return {f"{name}_length": F.char_length(name) <= length for name, length in longest.items()}
+
+
 def now() -> datetime.datetime:
     return datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
 
@@ -53,7 +59,7 @@ def rebuild_performance_mart_job(spark: SparkSession, raw_logs: DataFrame, depts
     table = performance_mart_table(spark, warehouse)
     table.create_if_absent()
     mart = marts.performance_mart(clean_user_logs(raw_logs), depts, run_ts or now())
-    return table.publish(mart)
+    return table.publish(mart, checks=text_lengths())
 
 
 def refresh_performance_mart_job(spark: SparkSession, raw_logs: DataFrame, depts: DataFrame,
@@ -63,7 +69,7 @@ def refresh_performance_mart_job(spark: SparkSession, raw_logs: DataFrame, depts
     table.create_if_absent()
     refreshed = marts.refresh_performance_mart(table.read(), clean_user_logs(raw_logs), depts,
                                                run_ts or now())
-    return table.publish(refreshed)
+    return table.publish(refreshed, checks=text_lengths())
 
 
 def nightly_student_mart_job(spark: SparkSession, raw_logs: DataFrame, warehouse: str,

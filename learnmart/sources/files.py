@@ -1,6 +1,6 @@
 """CSV sources: the portal's weekly export, the department dictionary and the skills tables.
 
-All readers declare their schema (no inference), bind columns by position as the export does,
+All readers declare their schema (no inference), refuse a header whose names or order differ from it,
 treat a doubled quote as an escaped quote and stop at the first malformed row (FAILFAST).
 """
 
@@ -18,7 +18,7 @@ from learnmart.sources.schemas import (COMPETENCIES, COMPETENCY_KNOWLEDGE, DEPAR
 # marker that never occurs in text keeps the two kinds of empty apart.
 NULL_MARKER = "\u0000"
 CSV_OPTIONS = {"header": "true", "mode": "FAILFAST", "escape": '"', "quote": '"',
-               "enforceSchema": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+               "enforceSchema": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "nullValue": NULL_MARKER, "emptyValue": ""}
 

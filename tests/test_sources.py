@@ -38,6 +38,14 @@ def test_bad_row_stops_the_load(spark, tmp_path):
         files.load_departments_csv(spark, str(p)).collect()
 
 
+@pytest.mark.parametrize("header", ["id,title", "name,id"])
+def test_unexpected_header_stops_the_load(spark, tmp_path, header):
+    p = tmp_path / "depts.csv"
+    p.write_text(f"{header}\n1,2\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        files.load_departments_csv(spark, str(p)).collect()
+
+
 def test_department_checks(spark):
     assert validate_departments(departments(spark)).count() == 2
     with pytest.raises(ConstraintViolation):
