@@ -1,8 +1,8 @@
 """How likely each document is: a byte model by partial matching, and word frequencies beside it.
 
-One pass over the training texts counts byte sequences and words. The byte counts, which flatten out
-as a corpus grows, become a trie of bounded size that every task holds. Word counts keep growing:
-tasks hold the most frequent words only, and the others are looked up by a join.
+One pass over the training texts counts byte sequences and words, and all counts stay in a stored
+table. Tasks hold the most frequent sequences and words only; the others that documents contain are
+looked up by a join.
 """
 
 from __future__ import annotations
@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 
 from learnmart.llm.lookup import Lookup
 from learnmart.llm.ppm import ORDER, ContextTrie, byte_grams
-from learnmart.llm.text import blocks, mix
+from learnmart.llm.text import blocks, grouped, mix
 from learnmart.llm.toxicity import in_fold
 from learnmart.session import cut_lineage
 
-MAX_SEQUENCES = 1 << 21
+MAX_HELD = 1 << 21
+SHORT = 3  # UTF-8 allows a few million sequences of so many bytes, however large the corpus
+GROUP = 1 << 17
 FREQUENT_SHARE = 1 << 20
 BLOCK = 1 << 20
+TEXT, WORD, BYTES = range(3)
 END = np.uint64(0x5EED0FEED5EED0FE)  # stands for the end of a text among the word hashes
 
 _FLUSH = 3_000_000
@@ -76,49 +79,73 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
 
 
 def _arrays(frame: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = frame.select("key", "count").toArrow()
-    keys, counts = (table[c].to_numpy().astype(kind) for c, kind in (("key", np.int64), ("count", np.int64)))
-    order = np.argsort(keys.view(np.uint64))
-    return keys.view(np.uint64)[order], counts[order]
+    """The two columns of ``frame``, keys and values, in the order of the keys."""
+    keys, values = (column.to_numpy() for column in frame.toArrow().columns)
+    keys = keys.astype(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
+def _shortened(keys: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the last ``size`` bytes of some sequences."""
+    return _sum_by_key(keys & np.uint64((1 << (8 * size)) - 1), counts)
+
+
+def held_sequences(sequences: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``most`` of the most frequent ``sequences``, and log10 of their last byte's probability."""
+    step = F.floor(4 * F.log2("count"))
+    sizes = sequences.groupBy(step.alias("step")).count().toPandas().sort_values("step", ascending=False)
+    least = max([0, *(sizes.loc[sizes["count"].cumsum() > most, "step"] + 1)])
+    context = F.shiftright("key", 8).alias("context")
+    shares = sequences.groupBy(context).agg((F.sum("count") + F.count("*")).alias("all"))
+    return _arrays(sequences.where(step >= int(least)).select("key", "count", context).join(shares, "context")
+                   .select("key", F.log10(F.col("count") / F.col("all"))))
 
 
-def context_trie(counts: DataFrame, max_sequences: int = MAX_SEQUENCES) -> ContextTrie:
-    """The trie for ``corpus_counts``.
+def sequence_scores(sequences: DataFrame, asked: DataFrame) -> DataFrame:
+    """``key`` and ``value``, the log10 probability of its last byte, for every distinct ``key`` of ``asked``.
 
-    It holds at most ``max_sequences`` byte sequences of each length. If there are more, the same
-    least count applies to all lengths, so that every sequence keeps its suffixes.
+    All contexts of SHORT bytes or more that a sequence can fall back to end in the same SHORT bytes,
+    so sequences are grouped by these. The counts for shorter contexts go to every group.
     """
-    levels = cut_lineage(
-        counts.where("kind = 'bytes'").select(F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("level"), "key", "count")
-        .withColumn("key", F.expr("key & (shiftleft(1L, 8 * (level + 1)) - 1)"))
-        .groupBy("level", "key").agg(F.sum("count").alias("count")), "byte-counts")
-    sizes = (levels.groupBy("level", F.floor(4 * F.log2("count")).alias("step")).count()).toPandas()
-    least = 0
-    for _, level in sizes.sort_values("step", ascending=False).groupby("level"):
-        over = level.loc[level["count"].cumsum() > max_sequences, "step"]
-        least = max([least, *(over + 1)])
-    kept = levels.where(F.floor(4 * F.log2("count")) >= int(least))
-    return ContextTrie([_arrays(kept.where(F.col("level") == k)) for k in range(ORDER + 1)])
-
-
-def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
+    keys, counts = _arrays(sequences.groupBy(F.expr(f"key & {(1 << 8 * SHORT) - 1}L")).agg(F.sum("count")))
+    short = [_shortened(keys, counts, size) for size in range(1, SHORT + 1)]
+
+    def score(group: pa.Table) -> pa.Table:
+        keys, counts = group["key"].to_numpy().view(np.uint64), group["count"].to_numpy()
+        wanted, trained = keys[counts == 0], counts > 0
+        if not len(wanted):
+            return pa.table({"key": pa.array([], pa.int64()), "value": pa.array([], pa.float64())})
+        longer = [_shortened(keys[trained], counts[trained], size) for size in range(SHORT + 1, ORDER + 2)]
+        return pa.table({"key": wanted.view(np.int64), "value": ContextTrie([*short, *longer]).score(wanted)})
+
+    groups = 1 + (sequences.count() + asked.agg(F.approx_count_distinct("key")).first()[0]) // GROUP
+    ending = F.expr(f"shiftright(key, 8) & {(1 << 8 * SHORT) - 1}L")
+    return (sequences.select("key", "count").union(asked.select("key").distinct().select("key", F.lit(0).cast("long")))
+            .groupBy(F.pmod(F.xxhash64(ending), F.lit(groups))).applyInArrow(score, "key long, value double"))
+
+
+def score_documents(docs: DataFrame, training: DataFrame, max_held: int = MAX_HELD) -> DataFrame:
     """One row per document with the log10 probability of its text under two models.
 
-    ``score`` comes from the byte trie, ``base_score`` from add-one smoothed word frequencies of
+    ``score`` comes from the byte model, ``base_score`` from add-one smoothed word frequencies of
     ``training``. ``n_tokens`` counts the words and the end, ``n_known`` those seen in training and
     ``train_tokens`` all training tokens. A NULL text counts as empty; repeated rows stay apart.
+    Tasks hold at most ``max_held`` byte sequences, which does not change any score.
     """
     counts = cut_lineage(corpus_counts(training), "corpus-counts")
-    trie = context_trie(counts)
+    sequences = counts.where("kind = 'bytes'")
+    held, held_logs = held_sequences(sequences, max_held)
     words = counts.where("kind = 'word'")
     total, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     frequent = F.col("count") >= total / FREQUENT_SHARE  # holds for FREQUENT_SHARE words at most
-    common, common_counts = _arrays(words.where(frequent))
+    common, common_counts = _arrays(words.where(frequent).select("key", "count"))
     common_logs = np.log10(common_counts + 1.0)
     unit = float(np.log10(total + kinds + 1.0))
+    names = ["row", "doc_id", "kind", "key", "times", "n_tokens", "n_known", "base_score", "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = Lookup(common)
+        table, known = Lookup(common), Lookup(held)
         for batch in batches:
             for block in blocks(batch["text"], BLOCK):
                 found = block.words(lower=True)
@@ -128,34 +155,42 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
                 rare = place < 0
                 logs = np.where(rare, 0, common_logs[place]) if len(common) else np.zeros(len(hashes))
                 grams, bounds = byte_grams(block)
-                sums = np.concatenate([[0], np.cumsum(trie.score(grams))])
+                place = known.find(grams)
+                missed = np.flatnonzero(place < 0)
+                gram_logs = held_logs[place] if len(held) else np.zeros(len(grams))
+                gram_logs[missed] = 0
+                sums = np.concatenate([[0], np.cumsum(gram_logs)])
                 row = batch["row"].slice(block.first, block.rows)
                 rows = row.to_numpy()
                 n = found.counts + 1
                 yield pa.RecordBatch.from_arrays(
-                    [row, batch["doc_id"].slice(block.first, block.rows),
+                    [row, batch["doc_id"].slice(block.first, block.rows), pa.array(np.full(block.rows, TEXT, np.int32)),
                      pa.array(mix(rows.astype(np.uint64)).view(np.int64)),
-                     pa.array(n, pa.int64()),
+                     pa.array(np.ones(block.rows, np.int64)), pa.array(n, pa.int64()),
                      pa.array(np.bincount(text_of[~rare], minlength=block.rows), pa.int64()),
                      pa.array(np.bincount(text_of, logs, minlength=block.rows) - n * unit),
-                     pa.array(np.diff(sums[bounds]))],
-                    names=["row", "doc_id", "key", "n_tokens", "n_known", "base_score", "score"])
-                size = int(rare.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows[text_of[rare]]), pa.nulls(size, batch["doc_id"].type),
-                     pa.array(hashes[rare].view(np.int64)), pa.array(np.zeros(size, np.int64)),
-                     pa.nulls(size, pa.int64()), pa.nulls(size, pa.float64()), pa.nulls(size, pa.float64())],
-                    names=["row", "doc_id", "key", "n_tokens", "n_known", "base_score", "score"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-        score, f"row long, doc_id {kind}, key long, n_tokens long, n_known long, base_score double, score double")
-    found = F.when(F.col("score").isNull() & F.col("count").isNotNull(), 1)
-    return (parts.join(words.where(~frequent).select("key", "count"), "key", "left").groupBy("row")
-            .agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-                 F.sum(F.coalesce("n_known", found, F.lit(0))).alias("n_known"),
-                 F.sum(F.coalesce("base_score", found * F.log10(F.col("count") + 1), F.lit(0.0))).alias("base_score"),
-                 F.max("score").alias("score"))
+                     pa.array(np.diff(sums[bounds]))], names=names)
+                gram_text = np.searchsorted(bounds, missed, side="right") - 1
+                for kind, keys, texts in ((WORD, hashes[rare], text_of[rare]), (BYTES, grams[missed], gram_text)):
+                    order, first = grouped(mix(keys + mix(texts.astype(np.uint64))))
+                    one, size = order[first], len(first)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(rows[texts[one]]), pa.nulls(size, batch["doc_id"].type),
+                         pa.array(np.full(size, kind, np.int32)), pa.array(keys[one].view(np.int64)),
+                         pa.array(np.diff(np.append(first, len(order))), pa.int64()), pa.nulls(size, pa.int64()),
+                         pa.nulls(size, pa.int64()), pa.nulls(size, pa.float64()), pa.nulls(size, pa.float64())], names=names)
+
+    id_kind = docs.schema["doc_id"].dataType.simpleString()
+    parts = cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        score, f"row long, doc_id {id_kind}, kind int, key long, times long, n_tokens long, n_known long, "
+               "base_score double, score double"), "document-parts")
+    values = (words.where(~frequent).select(F.lit(WORD).alias("kind"), "key", F.log10(F.col("count") + 1).alias("value"))
+              .union(sequence_scores(sequences, parts.where(F.col("kind") == BYTES)).select(F.lit(BYTES), "key", "value")))
+    looked_up = lambda kind, value: F.when((F.col("kind") == kind) & F.col("value").isNotNull(), F.col("times") * value)
+    total_of = lambda own, *other: F.sum(F.coalesce(own, *other, F.lit(0))).alias(own)
+    return (parts.join(values, ["kind", "key"], "left").groupBy("row")
+            .agg(F.max("doc_id").alias("doc_id"), total_of("n_tokens"), total_of("n_known", looked_up(WORD, F.lit(1))),
+                 total_of("base_score", looked_up(WORD, F.col("value"))), total_of("score", looked_up(BYTES, F.col("value"))))
             .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                     "base_score", "score"))
 

@@ -56,7 +56,8 @@ def test_trie_matches_a_plain_one(order):
             assert found == pytest.approx(plain_score(trie, TEXTS[block.first + row], order))
 
 
-def test_scores_match_a_plain_count(spark):
+@pytest.mark.parametrize("held", [{}, {"max_held": 6}, {"max_held": 0}])
+def test_scores_match_a_plain_count(spark, held):
     docs = spark.createDataFrame([(i % 7 if i else None, t, "x") for i, t in enumerate(TEXTS * 2)],
                                  "doc_id long, text string, score string")
     training = docs.where("doc_id < 4")
@@ -67,7 +68,7 @@ def test_scores_match_a_plain_count(spark):
     expected = sorted((r.doc_id or -1, len(tokens(r.text)), sum(w in seen for w in tokens(r.text)), total,
                        sum(math.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in tokens(r.text)),
                        plain_score(trie, r.text, 5)) for r in docs.collect())
-    found = sorted((r.doc_id or -1, *r[1:]) for r in score_documents(docs, training).collect())
+    found = sorted((r.doc_id or -1, *r[1:]) for r in score_documents(docs, training, **held).collect())
     assert len(found) == len(expected)
     for a, b in zip(found, expected, strict=True):
         assert a == pytest.approx(b)
