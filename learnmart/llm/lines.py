@@ -20,7 +20,7 @@ from learnmart.llm.postings import (hash_ranges, packed, pairs, range_of, slot_f
                                     unpacked)
 from learnmart.llm.text import Block, blocks, grouped, mix, ragged, ranges
 
-PERCENT = 90
+PERCENT = 80  # a line of nine words or more may differ in one of them
 ROW_BITS = 12
 INVOLVED, REPEATED = 1, 2
 PLACE_BITS = 34  # an answer holds a flag, a line number below 2**32 and a place in the line's order

@@ -47,5 +47,12 @@ def test_matches_brute_force(spark, percent, tmp_path):
     assert sum(r.n_lines_removed for r in got.values()) > 50
 
 
+def test_one_other_word_in_ten_is_a_repetition(spark, tmp_path):
+    lines = ["a b c d e f g h i j", "a b c d e f g h i other", "a b c d e f g h new other"]
+    spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    found = remove_repeated_lines(spark.read.parquet(str(tmp_path / "docs")))
+    assert {r.doc_id: r.n_lines_removed for r in found.collect()} == {0: 0, 1: 1, 2: 1}
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
