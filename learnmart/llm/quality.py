@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnmart.llm.joins import FEW_ROWS
 from learnmart.llm.text import Block, blocks, grouped, mix
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -23,6 +24,7 @@ RATES = ["chars_per_word", "symbols_per_word", "capital_share", "punctuation_sha
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+STEPS = 1 << 16  # how finely the limit of the forest's score is set
 
 
 def _marks(chars: bytes) -> np.ndarray:
@@ -157,61 +159,64 @@ class QualityModel:
         return out
 
 
-def _calibrate(score: np.ndarray, good: np.ndarray, cost: float = 20) -> float:
+def _calibrate(step: np.ndarray, good: np.ndarray, bad: np.ndarray, cost: float = 20) -> float:
     """The limit that best parts labelled rows when a lost good one weighs ``cost`` bad ones.
 
-    It lies midway between the neighbouring scores. Without labels of both kinds nothing is
-    rejected.
+    ``good`` and ``bad`` count the rows with scores above (``step`` - 1) / STEPS, up to ``step`` / STEPS.
+    The limit lies midway between neighbouring steps that have rows. Without labels of both kinds
+    nothing is rejected.
     """
-    if not good.any() or good.all():
+    if not good.sum() or not bad.sum():
         return float("inf")
-    order = np.argsort(score)
-    score, good = score[order], good[order]
+    order = np.argsort(step)
+    step, good, bad = step[order], good[order], bad[order]
     lost = (good.sum() - np.cumsum(good)) / good.sum()
-    caught = ((~good).sum() - np.cumsum(~good)) / (~good).sum()
-    gain = np.where(np.append(score[1:] > score[:-1], True), caught - cost * lost, -np.inf)
-    best = int(np.argmax(gain))
-    return float((score[best] + score[min(best + 1, len(score) - 1)]) / 2)
+    caught = (bad.sum() - np.cumsum(bad)) / bad.sum()
+    best = int(np.argmax(caught - cost * lost))
+    following = step[best + 1] - 1 if best + 1 < len(step) else step[best]
+    return float((step[best] + following) / 2 / STEPS)
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000,
-                      max_sample: int = 20_000) -> QualityModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, max_sample: int = 20_000) -> QualityModel:
     """Grow the forest on a sample of ``docs`` and set its limit from ``labels`` (quality 0 or 1).
 
-    At most ``max_labelled`` labelled documents, chosen by a hash of the id, set the limit; about
-    ``max_sample`` documents, chosen alike, feed the trees. Both take only documents that pass the
-    base rules. A document labelled twice counts as bad if any label says so; NULL labels and ids
-    are ignored.
+    About ``max_sample`` documents, chosen by a hash of the id, feed the trees; all labelled documents
+    set the limit. Both take only documents that pass the base rules. A document labelled twice counts
+    as bad if any label says so; NULL labels and ids are ignored.
     """
-    known = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
-             .agg(F.min("quality").cast("int").alias("quality"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     share = min(1.0, max_sample / max(docs.count(), 1))
     chosen = F.pmod(F.xxhash64("doc_id", F.lit("forest")), F.lit(1_000_000)) < F.lit(int(share * 1_000_000) + 1)
-    rows = (docs.select("doc_id", "text", chosen.alias("sampled"))
-            .join(F.broadcast(known), "doc_id", "left").where("sampled OR quality IS NOT NULL")
-            .select("text", "sampled", "quality"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
                 found = rule_statistics(block)
-                passed = pa.array(~fails_base_rules(found))
-                part = batch.slice(block.first, block.rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part["sampled"], part["quality"], *[pa.array(found[c], pa.float64()) for c in RATES]],
-                    names=["sampled", "quality", *RATES]).filter(passed)
-
-    fields = ", ".join(f"{c} double" for c in RATES)
-    sample = rows.mapInArrow(measure, f"sampled boolean, quality int, {fields}").toPandas()
-    sample = sample.sort_values([*RATES, "quality"])
-    chosen_rows = sample.loc[sample.sampled, RATES].to_numpy()
-    if not len(chosen_rows):
+                yield pa.RecordBatch.from_arrays([pa.array(found[c], pa.float64()) for c in RATES], names=RATES).filter(
+                    pa.array(~fails_base_rules(found)))
+
+    sample = docs.where(chosen).select("text").mapInArrow(measure, ", ".join(f"{c} double" for c in RATES)).toPandas()
+    if not len(sample):
         return QualityModel(None, float("inf"))
-    forest = IsolationForest(chosen_rows)
-    known_rows = sample[sample.quality.notna()]
-    limit = _calibrate(forest.score(known_rows[RATES].to_numpy()), known_rows.quality.to_numpy() > 0)
-    return QualityModel(forest, limit)
+    model = QualityModel(IsolationForest(sample.sort_values(RATES).to_numpy()), float("inf"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                found = model.judge(block)
+                steps = np.ceil(found["anomaly"] * STEPS).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(block.first, block.rows), pa.array(steps)],
+                                                 names=["doc_id", "step"]).filter(pa.array(found["kept"]))
+
+    known = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
+             .agg(F.min("quality").cast("int").alias("quality")))
+    texts = docs.select("doc_id", "text")
+    if known.count() <= FEW_ROWS:  # otherwise only the scores are shuffled, not the texts
+        texts = texts.join(F.broadcast(known.select("doc_id")), "doc_id", "left_semi")
+    counts = (texts.mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, step long")
+              .join(known, "doc_id").groupBy("step")
+              .agg(F.count_if(F.col("quality") > 0).alias("good"), F.count_if(F.col("quality") <= 0).alias("bad")).toPandas())
+    model.limit = _calibrate(*(counts[c].to_numpy(np.int64) for c in ("step", "good", "bad")))
+    return model
 
 
 def quality_verdicts(docs: DataFrame, model: QualityModel) -> DataFrame:

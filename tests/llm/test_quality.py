@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from learnmart.llm.quality import (COUNTS, fit_quality_model, keep_good, quality_verdicts,
                                    rule_statistics)
@@ -53,6 +54,17 @@ def test_forest_keeps_clean_and_rejects_odd_documents(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, k in verdicts.items() if k}
 
 
+def test_every_label_counts(spark):
+    rng = np.random.default_rng(2)
+    ids = [r.id for r in spark.range(31_200).orderBy(F.xxhash64("id").desc()).limit(1200).collect()]
+    odd = set(ids[::10])
+    docs = spark.createDataFrame([(i, prose(rng, capitals=i in odd)) for i in ids], "doc_id long, text string")
+    labels = spark.range(31_200).select(F.col("id").alias("doc_id"), (~F.col("id").isin(odd)).cast("int").alias("quality"))
+    verdicts = {r.doc_id: r.kept for r in quality_verdicts(docs, fit_quality_model(docs, labels)).collect()}
+    assert not any(verdicts[i] for i in odd)
+    assert sum(verdicts.values()) >= 0.99 * (len(ids) - len(odd))
+
+
 def test_empty_tables_and_missing_labels(spark):
     docs = spark.createDataFrame([(1, None), (None, "a b " * 30), (2, " ".join(map(str, range(80))))],
                                  "doc_id long, text string")
