@@ -7,10 +7,17 @@
     python -m learnmart.cli rebuild-performance-mart --tables DIR --warehouse DIR [--run-ts ISO]
     python -m learnmart.cli refresh-performance-mart --tables DIR --warehouse DIR [--run-ts ISO]
     python -m learnmart.cli nightly-student-mart --tables DIR --warehouse DIR [--run-ts ISO]
+    python -m learnmart.cli archive-exports --tables DIR --out DIR
+    python -m learnmart.cli incremental-student-mart --tables DIR --out DIR --warehouse DIR [--run-ts ISO]
+    python -m learnmart.cli student-history --tables DIR --warehouse DIR
+    python -m learnmart.cli student-summary --tables DIR --warehouse DIR
+    python -m learnmart.cli replay-exports --tables DIR --out DIR
     python -m learnmart.cli skills-inference --tables DIR --out DIR
+    python -m learnmart.cli export-ontology --tables DIR --out DIR
     python -m learnmart.cli query NAME --tables DIR [--show N]
 
-``--tables`` is a folder with one Parquet table per name (``user_logs.parquet``, ...).
+``--tables`` is a folder with one Parquet table per name (``user_logs.parquet``, ...). The incremental
+mart reads the archive that ``archive-exports`` keeps under ``--out``: run that on each new delivery.
 """
 
 from __future__ import annotations
@@ -20,16 +27,17 @@ import datetime
 import json
 import os
 
-from learnmart.jobs import approx, logs, marts, models, skills, streams
+from learnmart.jobs import approx, courses, history, logs, marts, models, skills, streams
 from learnmart.plans import runs
 from learnmart.operators.cleaning import clean_user_logs
-from learnmart.plans.ingest import (clean_user_logs_job, ingest_departments_job, ingest_user_logs_job,
+from learnmart.plans.ingest import (archive_exports_job, clean_user_logs_job, ingest_departments_job, ingest_user_logs_job,
                                     latest_log_export_job)
 from learnmart.sources.files import load_departments_csv, load_user_logs_csv
 from learnmart.session import build_session
 from learnmart.sources.tables import read_skills_tables, read_table
+from learnmart.streaming.exports import replay_feed
 
-QUERY_MODULES = (logs, marts, skills, approx, models, streams)
+QUERY_MODULES = (logs, marts, courses, history, skills, approx, models, streams)
 
 
 def _query(name: str):
@@ -77,6 +85,19 @@ def main(argv=None) -> None:
                                                    a.warehouse, run_ts)
     elif a.command == "nightly-student-mart":
         result = runs.nightly_student_mart_job(spark, raw, a.warehouse, run_ts)
+    elif a.command == "archive-exports":
+        result = archive_exports_job(raw, os.path.join(a.out, "exports"))
+    elif a.command == "incremental-student-mart":
+        result = runs.incremental_student_mart_job(spark, spark.read.parquet(os.path.join(a.out, "exports")), a.warehouse, run_ts)
+    elif a.command == "student-history":
+        result = runs.student_mart_history_job(spark, raw, a.warehouse)
+    elif a.command == "student-summary":
+        result = runs.student_summary_job(spark, raw, a.warehouse)
+    elif a.command == "replay-exports":
+        result = replay_feed(raw, a.out).count()
+    elif a.command == "export-ontology":
+        result = runs.ontology_export_job(read_skills_tables(spark, a.tables), read_table(spark, a.tables, "graph_edits"),
+                                          os.path.join(a.out, "statements"))
     elif a.command == "skills-inference":
         result = runs.competency_inference_job(spark, read_skills_tables(spark, a.tables),
                                                read_table(spark, a.tables, "graph_edits"),

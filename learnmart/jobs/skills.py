@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnmart.operators.sets import contains_all as _contains_all
 from learnmart.plans import skills as S
-from learnmart.plans.runs import competency_inference_job
+from learnmart.plans.runs import competency_inference_job, ontology_export_job
 from learnmart.session import scratch_path
 from learnmart.sources.tables import read_skills_tables, read_table
 
@@ -21,14 +23,15 @@ def _edited(spark: SparkSession, d: str) -> S.SkillsGraph:
 
 
 def load_competency_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count of each of the six skills tables, read with declared schemas."""
-    tables = read_skills_tables(spark, tables_dir)
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-             for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per column of the six skills tables, read with declared schemas: rows and distinct values.
+
+    Every column is read, so a value that does not fit its declared type fails here, before inference.
+    """
+    parts = [df.agg(F.count(F.lit(1)).alias("rows"), *[F.count_distinct(c).alias(c) for c in df.columns])
+             .unpivot("rows", df.columns, "column_name", "distinct_values")
+             .select(F.lit(name).alias("table_name"), "column_name", "rows", "distinct_values")
+             for name, df in read_skills_tables(spark, tables_dir).items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def dedupe_employee_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,6 +161,23 @@ def position_knowledge_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     read_table(spark, tables_dir, "position_assignments"))
 
 
+def next_position_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every employee, the nearest position not yet open and the knowledge it still takes."""
+    return S.next_position_plan(_graph(spark, tables_dir))
+
+
+def training_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per knowledge item, the positions that learning it alone would open, and to how many employees."""
+    return S.training_impact(_graph(spark, tables_dir))
+
+
+def ontology_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the edited graph and all inferred facts as statements for a graph store; returns them."""
+    path = scratch_path(spark, "ontology")
+    ontology_export_job(read_skills_tables(spark, tables_dir), read_table(spark, tables_dir, "graph_edits"), path)
+    return spark.read.parquet(path)
+
+
 def knowledge_gap_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per knowledge item, assigned employees who still need it."""
     return S.knowledge_gap_demand(_graph(spark, tables_dir),
@@ -337,3 +357,32 @@ COMPETENCY_COVERAGE_SQL = _GRAPH_CTES + (
     " SELECT c.competency_id, (SELECT count(*) FROM ec WHERE ec.competency_id = c.competency_id) AS holders, "
     "CAST((SELECT count(*) FROM ec WHERE ec.competency_id = c.competency_id) AS DOUBLE) / "
     "NULLIF((SELECT count(*) FROM emp), 0) AS share FROM competencies c")
+
+_MISSING_CTES = (
+    ", pk AS (SELECT DISTINCT p.position_id, c.knowledge_id FROM preq p JOIN creq c USING (competency_id)), "
+    "miss AS (SELECT e.employee_id, pk.position_id, count(*) AS n, list_sort(list(pk.knowledge_id)) AS ids "
+    "FROM emp e CROSS JOIN pk WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.employee_id = e.employee_id "
+    "AND h.knowledge_id = pk.knowledge_id) GROUP BY e.employee_id, pk.position_id)")
+
+NEXT_POSITION_PLAN_SQL = _GRAPH_CTES + _MISSING_CTES + (
+    " SELECT employee_id, position_id, ids AS missing_knowledge_ids FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY employee_id ORDER BY n, position_id) AS place FROM miss) WHERE place = 1")
+
+TRAINING_IMPACT_SQL = _GRAPH_CTES + _MISSING_CTES + (
+    " SELECT k.knowledge_id, count(DISTINCT m.employee_id) AS employees, count(m.employee_id) AS openings "
+    "FROM knowledge k LEFT JOIN miss m ON m.n = 1 AND m.ids[1] = k.knowledge_id GROUP BY k.knowledge_id")
+
+ONTOLOGY_EXPORT_SQL = _EDITED_CTES + (
+    " SELECT 'знание_' || knowledge_id AS subject, 'rdf:type' AS predicate, 'Знание' AS object FROM knowledge "
+    "UNION SELECT 'компетенция_' || competency_id, 'rdf:type', 'Компетенция' FROM competencies "
+    "UNION SELECT 'должность_' || position_id, 'rdf:type', 'Должность' FROM positions "
+    "UNION SELECT 'сотрудник_' || employee_id, 'rdf:type', 'Специалист' FROM emp "
+    "UNION SELECT 'знание_' || knowledge_id, 'название', knowledge_name FROM knowledge "
+    "UNION SELECT 'компетенция_' || competency_id, 'название', competency_name FROM competencies "
+    "UNION SELECT 'должность_' || position_id, 'название', position_name FROM positions "
+    "UNION SELECT 'сотрудник_' || employee_id, 'имя_сотрудника', full_name FROM emp WHERE full_name IS NOT NULL "
+    "UNION SELECT 'компетенция_' || competency_id, 'требует_знание', 'знание_' || knowledge_id FROM creq "
+    "UNION SELECT 'должность_' || position_id, 'требует_компетенцию', 'компетенция_' || competency_id FROM preq "
+    "UNION SELECT 'сотрудник_' || employee_id, 'обладает_знанием', 'знание_' || knowledge_id FROM held "
+    "UNION SELECT 'сотрудник_' || employee_id, 'обладает_компетенцией', 'компетенция_' || competency_id FROM ec "
+    "UNION SELECT 'сотрудник_' || employee_id, 'может_занимать_должность', 'должность_' || position_id FROM ep")

@@ -26,6 +26,11 @@ def _feed(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[str, Data
     return root, exports.read_feed(spark, landing, FILES_PER_BATCH)
 
 
+def export_replay_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the stored logs as a feed in export order; returns its manifest, a row per day."""
+    return exports.replay_feed(read_table(spark, tables_dir, "user_logs"), scratch_path(spark, "replay"))
+
+
 def stream_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean log rows as ingested by the stream, each input row exactly once."""
     root, feed = _feed(spark, tables_dir, "ingest")
@@ -58,6 +63,10 @@ def stream_student_mart_upsert(spark: SparkSession, tables_dir: str) -> DataFram
 
 # DuckDB SQL: once the feed is consumed, the streams equal their batch counterparts.
 
+EXPORT_REPLAY_FEED_SQL = (
+    "SELECT CAST(exported_at AS DATE) AS export_day, count(*) AS log_rows, min(exported_at) AS first_exported_at, "
+    "max(exported_at) AS last_exported_at FROM user_logs GROUP BY 1")
+
 STREAM_LOG_INGEST_SQL = with_clean(
     "SELECT userid, courseid, num_week, s_all, grade, depart_id, exported_at FROM clean_logs")
 

@@ -1,6 +1,7 @@
 """Ingest and cleaning jobs that write tables.
 
 * ``ingest_user_logs_job`` - raw export (CSV or Parquet) -> raw log table, unchanged.
+* ``archive_exports_job`` - raw rows -> archive of deliveries by day.
 * ``ingest_departments_job`` - dictionary with key checks -> dimension table.
 * ``clean_user_logs_job`` - raw log table -> clean table + quarantine table, with counts.
 * ``latest_log_export_job`` - clean table -> one row per student, course and week.
@@ -51,6 +52,17 @@ def ingest_user_logs_job(raw: DataFrame, out_path: str) -> int:
     return loaded
 
 
+def archive_exports_job(raw: DataFrame, path: str) -> None:
+    """Append deliveries to an archive of the raw log with one folder per day (``export_day``).
+
+    Jobs that need the newest deliveries alone then read only their folders. Rows are spread within a
+    day, as one delivery may hold most of them.
+    """
+    (raw.withColumn("export_day", F.col("exported_at").cast("date"))
+     .repartitionByRange("export_day", "userid", "courseid", "num_week")
+     .write.mode("append").partitionBy("export_day").parquet(path))
+
+
 def ingest_departments_job(depts: DataFrame, out_path: str) -> int:
     """Validate and write the department dictionary; returns its row count."""
     checked = validate_departments(depts)

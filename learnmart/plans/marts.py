@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from learnmart.operators.cleaning import VALID_GRADES
 from learnmart.operators.joins import lookup_department_name
-from learnmart.operators.merge import insert_missing, upsert
+from learnmart.operators.merge import insert_missing, update_from, upsert
 from learnmart.operators.metrics import (PAIR, TOTALS, avg_weekly_events_expr, consistency_expr,
                                          education_labels, pair_profile)
 from learnmart.operators.ranking import with_activity_band
@@ -40,7 +40,7 @@ def default_run_ts(raw_logs: DataFrame) -> datetime.datetime:
     return raw_logs.agg(F.max("exported_at")).first()[0]
 
 
-def _ts(run_ts) -> F.Column:
+def timestamp(run_ts: datetime.datetime) -> F.Column:
     """A zone-less timestamp literal, built from text so no session or local time zone applies."""
     return F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
@@ -62,7 +62,7 @@ def student_mart(clean: DataFrame, run_ts) -> DataFrame:
             .where(F.col("final_grade").isin(list(VALID_GRADES)))
             .select(F.col("userid").alias("student_id"), F.col("courseid").alias("course_id"),
                     "department_id", "semester", "course_year", "final_grade",
-                    _ts(run_ts).alias("last_update")))
+                    timestamp(run_ts).alias("last_update")))
 
 
 def refresh_student_mart(existing: DataFrame, clean: DataFrame, run_ts) -> DataFrame:
@@ -98,7 +98,7 @@ def unranked_performance_mart(clean: DataFrame, depts: DataFrame, run_ts) -> Dat
                     F.col("latest.kurs").alias("course_year"),
                     F.col("latest.grade").alias("final_grade"),
                     *_profile_columns(p),
-                    _ts(run_ts).alias("last_update"))
+                    timestamp(run_ts).alias("last_update"))
     return lookup_department_name(rows, depts)
 
 
@@ -134,12 +134,11 @@ def refresh_performance_mart(existing: DataFrame, clean: DataFrame, depts: DataF
     for name, field in (("department_id", "depart_id"), ("semester", "num_sem"),
                         ("course_year", "kurs"), ("final_grade", "grade")):
         cols[name] = F.when(is_new, F.col(f"_latest.{field}")).otherwise(F.col(name))
-    cols["last_update"] = F.when(is_new, _ts(run_ts)).otherwise(F.col("last_update"))
+    cols["last_update"] = F.when(is_new, timestamp(run_ts)).otherwise(F.col("last_update"))
     for name in _METRIC_NAMES:
         cols[name] = F.when(F.col("_has_logs").isNotNull(), F.col(f"_new_{name}")).otherwise(F.col(name))
-    merged = j.withColumns(cols).withColumn("_stored_name", F.col("department_name"))
-    named = lookup_department_name(merged, depts).withColumn(
-        "department_name", F.coalesce(F.col("department_name"), F.col("_stored_name")))
+    named = update_from(j.withColumns(cols), depts.toDF("department_id", "department_name"),
+                        ["department_id"], ["department_name"])
     rows = named.select(*[c for c in PERFORMANCE_MART_COLUMNS if c != "activity_category"])
     if materialize:
         rows = cut_lineage(rows)
@@ -150,6 +149,19 @@ _METRIC_NAMES = ["education_level", "education_base", *TOTALS, "avg_weekly_event
                  "peak_activity_week", "consistency_score"]
 
 
+def student_summary_mart(clean: DataFrame) -> DataFrame:
+    """One row per student over all courses: courses taken, graded and failed, mean grade, events.
+
+    Grades are the latest one of each course, if in 2..5, and each course weighs the same. The courses
+    of a student come from the aggregate per pair, so nothing is read or counted twice.
+    """
+    grade = F.when(F.col("latest.grade").isin(list(VALID_GRADES)), F.col("latest.grade"))
+    return (pair_profile(clean).groupBy(F.col("userid").alias("student_id"))
+            .agg(F.count(F.lit(1)).alias("courses"), F.count(grade).alias("graded_courses"),
+                 F.count_if(grade == 2).alias("failed_courses"), F.avg(grade).alias("mean_grade"),
+                 F.sum("total_events").alias("total_events")))
+
+
 def latest_vs_stored_grades(existing: DataFrame, latest: DataFrame) -> DataFrame:
     """Drift of final grades between a stored mart and freshly computed latest grades.
 

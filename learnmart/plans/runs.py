@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 
 from learnmart.operators.cleaning import VALID_GRADES, clean_user_logs
 from learnmart.operators.merge import upsert
-from learnmart.plans import marts, skills
+from learnmart.plans import history, marts, skills
 from learnmart.plans.publish import SnapshotTable, mart_root
 from learnmart.session import cut_lineage
-from learnmart.sources.schemas import PERFORMANCE_MART, STUDENT_MART
+from learnmart.sources.schemas import (PERFORMANCE_MART, STUDENT_MART, STUDENT_MART_HISTORY, STUDENT_MART_STATE,
+                                       STUDENT_SUMMARY)
 
 MART_NAMESPACE = "dmr"
 STUDENT_MART_TABLE = "analytics_student"
 PERFORMANCE_MART_TABLE = "analytics_student_performance"
+STUDENT_STATE_TABLE = "analytics_student_incremental"
+STUDENT_HISTORY_TABLE = "analytics_student_history"
+STUDENT_SUMMARY_TABLE = "analytics_student_summary"
 
 
 def grade_check() -> dict:
@@ -34,9 +38,9 @@ def grade_check() -> dict:
 
 
 def text_lengths() -> dict:
-    """How long the performance mart's texts may be."""
+    """How long the performance mart's texts may be; spaces beyond the limit don't count."""
     longest = {"department_name": 255, "education_level": 255, "education_base": 255, "activity_category": 50}
-    return {f"{name}_length": F.char_length(name) <= length for name, length in longest.items()}
+    return {f"{name}_length": F.char_length(F.rtrim(name)) <= length for name, length in longest.items()}
 
 
 def now() -> datetime.datetime:
@@ -53,6 +57,21 @@ def performance_mart_table(spark: SparkSession, warehouse: str) -> SnapshotTable
                          PERFORMANCE_MART, marts.MART_KEYS)
 
 
+def student_mart_state_table(spark: SparkSession, warehouse: str) -> SnapshotTable:
+    return SnapshotTable(spark, mart_root(warehouse, MART_NAMESPACE, STUDENT_STATE_TABLE),
+                         STUDENT_MART_STATE, marts.MART_KEYS)
+
+
+def student_mart_history_table(spark: SparkSession, warehouse: str) -> SnapshotTable:
+    return SnapshotTable(spark, mart_root(warehouse, MART_NAMESPACE, STUDENT_HISTORY_TABLE),
+                         STUDENT_MART_HISTORY, [*marts.MART_KEYS, "valid_from"])
+
+
+def student_summary_table(spark: SparkSession, warehouse: str) -> SnapshotTable:
+    return SnapshotTable(spark, mart_root(warehouse, MART_NAMESPACE, STUDENT_SUMMARY_TABLE),
+                         STUDENT_SUMMARY, ["student_id"])
+
+
 def rebuild_performance_mart_job(spark: SparkSession, raw_logs: DataFrame, depts: DataFrame,
                                  warehouse: str, run_ts: datetime.datetime | None = None) -> int:
     """Rebuild the performance mart from all logs and publish it in one step; returns rows."""
@@ -88,6 +107,58 @@ def nightly_student_mart_job(spark: SparkSession, raw_logs: DataFrame, warehouse
     return {"rows": table.publish(merged, checks=grade_check()), "upserted": recomputed.count()}
 
 
+def incremental_student_mart_job(spark: SparkSession, exports: DataFrame, warehouse: str,
+                                 until: datetime.datetime | None = None) -> int:
+    """Merge the exports that came in since the last merged night into the student mart.
+
+    ``exports`` is the table that ``plans.ingest.archive_exports_job`` keeps, with one folder per day:
+    only the folders of the new nights are read. The job covers all nights up to ``until`` (now by
+    default) that are not merged yet; without any, it publishes nothing. Progress is recorded with the
+    new version, so a night that failed is merged by the next run, and none is merged twice. Returns
+    the number of student-course pairs known.
+    """
+    table = student_mart_state_table(spark, warehouse)
+    table.create_if_absent()
+    merged, night = table.covers_until(), history.last_run(until or now())
+    if merged is not None and merged >= night:
+        return table.read().count()
+    new = exports.where((F.col("export_day") <= F.lit(night.date())) & (F.col("exported_at") <= marts.timestamp(night)))
+    if merged is not None:
+        new = new.where((F.col("export_day") >= F.lit(merged.date())) & (F.col("exported_at") > marts.timestamp(merged)))
+    state = history.merge_exports(table.read(), clean_user_logs(new))
+    return table.publish(state, checks=grade_check(), covers_until=night)
+
+
+def incremental_student_mart(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The student mart as the incremental job left it."""
+    return (student_mart_state_table(spark, warehouse).read().where("last_update IS NOT NULL")
+            .select(*marts.STUDENT_MART_COLUMNS))
+
+
+def student_mart_history_job(spark: SparkSession, raw_logs: DataFrame, warehouse: str) -> int:
+    """Publish the student mart's change history; returns its rows."""
+    return student_mart_history_table(spark, warehouse).publish(
+        history.student_mart_history(clean_user_logs(raw_logs)), checks=grade_check())
+
+
+def student_summary_job(spark: SparkSession, raw_logs: DataFrame, warehouse: str) -> int:
+    """Publish the mart with one row per student; returns its rows."""
+    return student_summary_table(spark, warehouse).publish(marts.student_summary_mart(clean_user_logs(raw_logs)))
+
+
+def ontology_export_job(tables: dict[str, DataFrame], edits: DataFrame, path: str) -> None:
+    """Write the edited skills graph and all inferred facts as statements, into a new folder.
+
+    Fails before writing anything when a requirement edge names an unknown id.
+    """
+    g = skills.apply_graph_edits(skills.build_graph(tables), edits)
+    skills.check_requirement_ids(g.comp_req, g.pos_req, g.knowledge, g.competencies, g.positions)
+    g = replace(g, employees=cut_lineage(g.employees, "skills"), held=cut_lineage(g.held, "skills"))
+    emp_comp = cut_lineage(skills.infer_competencies(g), "skills")
+    statements = skills.graph_statements(g, emp_comp, skills.infer_positions(g, emp_comp))
+    statements.write.mode("errorifexists").parquet(path)
+
+
 def competency_inference_job(spark: SparkSession, tables: dict[str, DataFrame], edits: DataFrame,
                              assignments: DataFrame, out_dir: str) -> dict:
     """The whole skills job on the edited graph; every output is written under ``out_dir``.

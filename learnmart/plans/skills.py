@@ -17,11 +17,12 @@ stale when requirements grow.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnmart.operators.sets import contains_all, missing_items
+from learnmart.operators.sets import add_edges, contains_all, missing_items
 
 
 class DanglingReference(Exception):
@@ -249,11 +250,11 @@ def apply_graph_edits(g: SkillsGraph, edits: DataFrame) -> SkillsGraph:
                  .groupBy("employee_id").agg(F.max("full_name").alias("full_name")))
     everything = newcomers.select("employee_id").crossJoin(
         g.knowledge.select("knowledge_id"))
-    held = g.held.unionByName(gain).unionByName(everything).distinct()
+    held = add_edges(g.held, gain.unionByName(everything))
     new_req = (edits.where(F.col("edit_kind") == EDIT_ADD_REQUIREMENT)
                .where(F.col("position_id").isNotNull() & F.col("competency_id").isNotNull())
                .select("position_id", "competency_id"))
-    pos_req = g.pos_req.unionByName(new_req).distinct()
+    pos_req = add_edges(g.pos_req, new_req)
     named = g.employees.unionByName(newcomers)
     ids = (named.select("employee_id")
            .unionByName(held.select("employee_id")).distinct())
@@ -322,16 +323,87 @@ def qualified_headcount_by_position(g: SkillsGraph, assignments: DataFrame,
                         for c in ("qualified", "assigned", "assigned_qualified")])
 
 
+def position_knowledge(g: SkillsGraph) -> DataFrame:
+    """(position_id, knowledge_id) for every item that a competency required by the position needs."""
+    return g.pos_req.join(g.comp_req, "competency_id").select("position_id", "knowledge_id").distinct()
+
+
+def open_positions(g: SkillsGraph) -> DataFrame:
+    """Per employee, ``gaps``: each position with something left to learn, and those items, ascending.
+
+    All positions with their items form one row, which every employee row is compared with; both sides
+    are bounded by the catalogue of positions and knowledge. An array element is (``size``,
+    ``position_id``, ``missing``), so that the least one is the nearest position.
+    """
+    catalogue = (position_knowledge(g).groupBy("position_id").agg(F.collect_set("knowledge_id").alias("needed"))
+                 .agg(F.collect_list(F.struct("position_id", "needed")).alias("positions")))
+    held = g.held.groupBy("employee_id").agg(F.collect_set("knowledge_id").alias("held"))
+    employees = (g.employees.select("employee_id").join(held, "employee_id", "left")
+                 .withColumn("held", F.coalesce("held", F.array().cast("array<int>"))).crossJoin(catalogue))
+    lacking = F.transform("positions", lambda p: F.struct(p["position_id"].alias("position_id"),
+                                                          F.array_sort(F.array_except(p["needed"], F.col("held"))).alias("missing")))
+    sized = F.transform("lacking", lambda p: F.struct(F.size(p["missing"]).alias("size"), p["position_id"].alias("position_id"),
+                                                      p["missing"].alias("missing")))
+    return (employees.select("employee_id", lacking.alias("lacking"))
+            .select("employee_id", F.filter(sized, lambda p: p["size"] > 0).alias("gaps")))
+
+
+def next_position_plan(g: SkillsGraph) -> DataFrame:
+    """Per employee, the position with the fewest knowledge items left to learn, and those items.
+
+    Ties go to the smallest position id. Employees who qualify for every position are absent.
+    """
+    return (open_positions(g).where(F.size("gaps") > 0).select("employee_id", F.array_min("gaps").alias("next"))
+            .select("employee_id", "next.position_id", F.col("next.missing").alias("missing_knowledge_ids")))
+
+
+def training_impact(g: SkillsGraph) -> DataFrame:
+    """Per knowledge item, the positions it alone would open, and the employees they would open to."""
+    one_short = F.filter("gaps", lambda p: p["size"] == 1)
+    items = F.explode(F.transform(one_short, lambda p: p["missing"][0])).alias("knowledge_id")
+    counts = (open_positions(g).select("employee_id", items).groupBy("employee_id", "knowledge_id").count()
+              .groupBy("knowledge_id").agg(F.count(F.lit(1)).alias("employees"), F.sum("count").alias("openings")))
+    return (g.knowledge.select("knowledge_id").join(counts, "knowledge_id", "left")
+            .select("knowledge_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("employees", "openings")]))
+
+
+# The words the exported statements use, by kind of node.
+NODE_PREFIXES = {"knowledge": "знание_", "competency": "компетенция_", "position": "должность_", "employee": "сотрудник_"}
+NODE_CLASSES = {"knowledge": "Знание", "competency": "Компетенция", "position": "Должность", "employee": "Специалист"}
+
+
+def graph_statements(g: SkillsGraph, emp_comp: DataFrame, emp_pos: DataFrame) -> DataFrame:
+    """The graph and the facts inferred from it as distinct (subject, predicate, object) statements.
+
+    Every node has a class and, if it has one, a name; edges and inferred facts link node to node.
+    """
+    node = lambda kind, column: F.concat(F.lit(NODE_PREFIXES[kind]), F.col(column).cast("string"))
+    say = lambda df, subject, predicate, value: df.select(subject.alias("subject"), F.lit(predicate).alias("predicate"), value.alias("object"))
+    parts = []
+    for kind, nodes, name, predicate in (("knowledge", g.knowledge, "knowledge_name", "название"),
+                                         ("competency", g.competencies, "competency_name", "название"),
+                                         ("position", g.positions, "position_name", "название"),
+                                         ("employee", g.employees, "full_name", "имя_сотрудника")):
+        subject = node(kind, f"{kind}_id")
+        parts += [say(nodes, subject, "rdf:type", F.lit(NODE_CLASSES[kind])),
+                  say(nodes.where(F.col(name).isNotNull()), subject, predicate, F.col(name))]
+    for holder, item, edges, predicate in (("competency", "knowledge", g.comp_req, "требует_знание"),
+                                           ("position", "competency", g.pos_req, "требует_компетенцию"),
+                                           ("employee", "knowledge", g.held, "обладает_знанием"),
+                                           ("employee", "competency", emp_comp, "обладает_компетенцией"),
+                                           ("employee", "position", emp_pos, "может_занимать_должность")):
+        parts.append(say(edges, node(holder, f"{holder}_id"), predicate, node(item, f"{item}_id")))
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
 def assignment_knowledge_gaps(g: SkillsGraph, assignments: DataFrame) -> DataFrame:
     """(employee_id, position_id, knowledge_id) for knowledge an assigned employee still needs.
 
     The position -> knowledge requirement (through its competencies) is a small dimension-side
     join; the assignments stream through it and are anti-joined with the held edges.
     """
-    pos_knowledge = (g.pos_req.join(g.comp_req, "competency_id")
-                     .select("position_id", "knowledge_id").distinct())
     assigned = assignments.select("employee_id", "position_id").distinct()
-    needed = assigned.join(pos_knowledge, "position_id")
+    needed = assigned.join(position_knowledge(g), "position_id")
     return needed.join(g.held, ["employee_id", "knowledge_id"], "left_anti")
 
 

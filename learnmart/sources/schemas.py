@@ -100,6 +100,35 @@ STUDENT_MART = T.StructType([
     T.StructField("last_update", T.TimestampNTZType()),
 ])
 
+# The student mart with each pair's maxima over all rows merged so far.
+STUDENT_MART_STATE = T.StructType([
+    *STUDENT_MART.fields,
+    T.StructField("seen_department_id", T.IntegerType()),
+    T.StructField("seen_semester", T.IntegerType()),
+    T.StructField("seen_course_year", T.IntegerType()),
+    T.StructField("seen_final_grade", T.IntegerType()),
+])
+
+STUDENT_MART_HISTORY = T.StructType([
+    T.StructField("student_id", T.LongType()),
+    T.StructField("course_id", T.IntegerType()),
+    T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("valid_to", T.TimestampNTZType()),
+    T.StructField("department_id", T.IntegerType()),
+    T.StructField("semester", T.IntegerType()),
+    T.StructField("course_year", T.IntegerType()),
+    T.StructField("final_grade", T.IntegerType()),
+])
+
+STUDENT_SUMMARY = T.StructType([
+    T.StructField("student_id", T.LongType()),
+    T.StructField("courses", T.LongType()),
+    T.StructField("graded_courses", T.LongType()),
+    T.StructField("failed_courses", T.LongType()),
+    T.StructField("mean_grade", T.DoubleType()),
+    T.StructField("total_events", T.LongType()),
+])
+
 PERFORMANCE_MART = T.StructType([
     T.StructField("student_id", T.LongType()),
     T.StructField("course_id", T.IntegerType()),

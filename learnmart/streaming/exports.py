@@ -20,6 +20,8 @@ version of each key wins (a merge-on-read table), so no batch rewrites the whole
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,16 +32,54 @@ from learnmart.operators.cleaning import VALID_GRADES
 from learnmart.sources.schemas import RAW_USER_LOGS
 
 BATCH_COLUMN = "batch_id"
+ROWS_PER_FILE = 1_000_000  # some tens of megabytes
+MILLISECONDS_APART = 10
 
 
-def stage_exports(raw: DataFrame, landing: str, files: int = 16) -> None:
-    """Write the raw export as a feed folder: rows sorted by export time into ``files`` files.
+def stage_exports(raw: DataFrame, landing: str, files: int | None = None) -> None:
+    """Write the raw export as a feed folder that a stream reads in export order.
 
-    Range partitioning on ``exported_at`` puts consecutive deliveries into consecutive files, so
-    a stream reading a few files per batch sees the exports roughly in delivery order.
+    There is one file for every ``ROWS_PER_FILE`` rows unless ``files`` says otherwise; a delivery of any
+    size is spread over several. Streams take files by modification time, which parallel tasks leave in
+    no order, so the times are set afterwards, in the order of the exports. The folder appears under its
+    name once it is complete. This takes a file system with settable times and whole-folder renames.
     """
-    (raw.repartitionByRange(files, "exported_at").sortWithinPartitions("exported_at")
-     .write.mode("errorifexists").parquet(landing))
+    files = files or 1 + raw.count() // ROWS_PER_FILE
+    staging = f"{landing.rstrip('/')}-{uuid.uuid4().hex[:8]}.unfinished"
+    (raw.repartitionByRange(files, "exported_at", "userid", "courseid", "num_week").sortWithinPartitions("exported_at")
+     .write.mode("errorifexists").parquet(staging))
+    system, path = _file_system(raw.sparkSession, staging)
+    parts = {int(f.getPath().getName().split("-")[1]): f.getPath() for f in system.listStatus(path)
+             if f.getPath().getName().startswith("part-")}
+    start = int(time.time() * 1000) - MILLISECONDS_APART * len(parts)
+    for place, number in enumerate(sorted(parts)):
+        system.setTimes(parts[number], start + MILLISECONDS_APART * place, -1)
+    if not system.rename(path, _file_system(raw.sparkSession, landing)[1]):
+        raise FileExistsError(f"cannot move the feed to {landing}")
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in its terms."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def replay_feed(raw: DataFrame, root: str) -> DataFrame:
+    """The stored logs as a feed under ``<root>/feed``, and its manifest, which is returned.
+
+    The manifest has a row per day with deliveries: ``export_day``, ``log_rows`` and the earliest and
+    latest ``exported_at``. What an earlier run finished is left as it is.
+    """
+    spark, feed, manifest = raw.sparkSession, os.path.join(root, "feed"), os.path.join(root, "manifest")
+    finished = lambda path: (lambda system, where: system.exists(where))(*_file_system(spark, path))
+    if not finished(feed):
+        stage_exports(raw, feed)
+    if not finished(os.path.join(manifest, "_SUCCESS")):
+        (spark.read.schema(RAW_USER_LOGS).parquet(feed).groupBy(F.col("exported_at").cast("date").alias("export_day"))
+         .agg(F.count(F.lit(1)).alias("log_rows"), F.min("exported_at").alias("first_exported_at"),
+              F.max("exported_at").alias("last_exported_at"))
+         .write.mode("overwrite").parquet(manifest))
+    return spark.read.parquet(manifest)
 
 
 def read_feed(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from learnmart.jobs import logs, marts, skills
+from learnmart.jobs import history, logs, marts, skills
 from learnmart.operators.constraints import check_constraints
 from learnmart.plans import runs
 from learnmart.session import shared_dir
@@ -54,3 +54,18 @@ def test_text_longer_than_its_column_is_refused(spark):
                                  *[F.lit("x").alias(c) for c in ("education_level", "education_base", "activity_category")])
     report = {r.rule: r.violations for r in check_constraints(rows, ["id"], checks=runs.text_lengths()).collect()}
     assert report["department_name_length"] == 1 and sum(report.values()) == 1
+
+
+def test_spaces_beyond_the_limit_are_accepted(spark, tmp_path):
+    pad = lambda text, n: text + " " * n
+    texts = [("я" * 255, 0), (pad("x" * 255, 40), 0), (pad("x" * 255, 3) + "y", 1), (None, 0)]
+    rows = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "id int, department_name string")
+    rows = rows.select("*", *[F.lit("x").alias(c) for c in ("education_level", "education_base", "activity_category")])
+    report = {r.rule: r.violations for r in check_constraints(rows, ["id"], checks=runs.text_lengths()).collect()}
+    assert report["department_name_length"] == sum(bad for _, bad in texts)
+
+
+def test_refreshed_performance_mart_is_checked_by_seven_rules(spark, sf_dir):
+    assert [tuple(r) for r in history.check_performance_mart(spark, sf_dir).collect()] == [(rule, 0) for rule in (
+        "primary_key", "student_id_not_null", "course_id_not_null", "department_name_length", "education_level_length",
+        "education_base_length", "activity_category_length")]

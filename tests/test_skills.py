@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from learnmart.jobs import skills as jobs
 from learnmart.plans import skills as S
 from tests.builders import assignments, graph_edits, skills_tables
 
@@ -104,3 +105,24 @@ def test_employee_names_and_sets(spark):
     sets = {r["employee_id"]: (r["full_name"], list(r["knowledge_ids"])) for r in S.employee_knowledge_sets(df).collect()}
     assert sets == {1: ("Ann Lee ", [1, 3])}
     assert S.dedupe_employee_rows(df).count() == 6
+
+
+def test_loading_the_skills_tables_reads_every_column(spark, sf_dir, tmp_path):
+    got = {(r.table_name, r.column_name): (r.rows, r.distinct_values) for r in jobs.load_competency_tables(spark, sf_dir).collect()}
+    assert len(got) == 13 and got["knowledge", "knowledge_id"] == (240, 240)
+    # Tables made up for the test, one with text where a number belongs.
+    for name, df in skills_tables(spark, {1: [1]}, {1: [1]}, {1: [1]}).items():
+        wrong = df.withColumn("knowledge_id", F.lit("one")) if name == "competency_knowledge" else df
+        wrong.write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(Exception, match="(?i)knowledge_id"):
+        jobs.load_competency_tables(spark, str(tmp_path)).collect()
+
+
+def test_nearest_position_and_what_single_items_open(spark):
+    tables = skills_tables(spark, {1: [1, 2], 2: [3], 3: []}, {1: [1], 2: [1, 2], 3: [3], 4: [2]},
+                           {1: [1], 2: [1, 2, 3], 3: [None], 4: [1, 2]}, n_comp=3, n_pos=4)
+    g = S.build_graph(tables)
+    plan = {r.employee_id: (r.position_id, r.missing_knowledge_ids) for r in S.next_position_plan(g).collect()}
+    assert plan == {1: (1, [2]), 3: (4, [3]), 4: (2, [3])}
+    impact = {r.knowledge_id: (r.employees, r.openings) for r in S.training_impact(g).collect()}
+    assert impact == {k: {2: (1, 1), 3: (3, 4)}.get(k, (0, 0)) for k in range(1, 11)}

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from learnmart.operators import cleaning, reports
 from learnmart.plans import marts
 from learnmart.sources.tables import read_table
@@ -62,3 +64,24 @@ def test_mart_upserts_end_equal_to_nightly_refresh(spark, sf_dir, tmp_path):
     cols = ["student_id", "course_id", "department_id", "semester", "course_year", "final_grade"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+
+
+def test_a_stream_reads_the_feed_in_export_order(spark, sf_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "ROWS_PER_FILE", 500)
+    raw = read_table(spark, sf_dir, "user_logs")
+    manifest = exports.replay_feed(raw, str(tmp_path)).collect()
+    feed = str(tmp_path / "feed")
+    files = {f: os.stat(os.path.join(feed, f)).st_mtime_ns for f in os.listdir(feed)}
+    assert len([f for f in files if f.endswith(".parquet")]) == 1 + raw.count() // 500
+    seen = []
+
+    def note(batch, _):
+        seen.append(batch.agg(F.min("exported_at"), F.max("exported_at"), F.count("*")).first())
+
+    exports._start(exports.read_feed(spark, feed, 1), note, str(tmp_path / "ck"), True).awaitTermination()
+    assert len(seen) > 5 and all(a[1] <= b[0] for a, b in zip(seen, seen[1:]))
+    assert sum(s[2] for s in seen) == raw.count() == sum(r.log_rows for r in manifest)
+    assert exports.replay_feed(raw, str(tmp_path)).collect() == manifest  # a second run changes nothing
+    assert files == {f: os.stat(os.path.join(feed, f)).st_mtime_ns for f in os.listdir(feed)}
+    back = spark.read.schema(raw.schema).parquet(feed)
+    assert back.exceptAll(raw).isEmpty() and raw.exceptAll(back).isEmpty()
