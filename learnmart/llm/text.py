@@ -70,8 +70,8 @@ class Block:
         self.first, self.data, self.bounds = first, data, bounds
         self.rows = len(bounds) - 1
 
-    def words(self, lower: bool = False) -> Words:
-        return Words(self, lower)
+    def words(self, lower: bool = False, gaps: np.ndarray = _IS_SPACE) -> Words:
+        return Words(self, lower, gaps)
 
     def count_bytes(self, wanted: np.ndarray) -> np.ndarray:
         """Per text, the bytes that the 256-entry table ``wanted`` marks."""
@@ -90,11 +90,14 @@ class Block:
 
 
 class Words:
-    """The words of a block: byte spans, hashes and, per text, the range of its words."""
+    """The words of a block: byte spans, hashes and, per text, the range of its words.
 
-    def __init__(self, block: Block, lower: bool):
+    The 256-entry table ``gaps`` marks the bytes between words.
+    """
+
+    def __init__(self, block: Block, lower: bool, gaps: np.ndarray = _IS_SPACE):
         inside = np.zeros(len(block.data) + 2, dtype=bool)
-        inside[1:-1] = ~_IS_SPACE[block.data]
+        inside[1:-1] = ~gaps[block.data]
         edge = np.zeros(len(block.data) + 1, dtype=bool)
         edge[block.bounds] = True
         self.starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
