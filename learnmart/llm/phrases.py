@@ -5,7 +5,7 @@ counts them and their negative border, the phrases whose parts were proposed but
 not. Where a border phrase turns out frequent, the sample missed something, and further passes count
 the phrases that this opens, until none is left. The result is exact whatever the sample held.
 
-Tasks know proposed phrases by a bit table of fixed size. A wrong hit there only costs a count.
+Tasks know proposed phrases by a bit table of at most 16 MB. A wrong hit there only costs a count.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ BEST = 2_000  # phrases reported for each language
 SAMPLE_SHARE = 1 / 32
 UNKNOWN_LANGUAGE = "und"
 
-TABLE_BITS = 27
+SLOTS_EACH = 32  # of a bit table, for every phrase in it
+MOST_TABLE_BITS = 27
 _PAGE_BITS = 15  # Spark builds the table in pages of 4 KB
 _HELD = 3_000_000
 _LENGTH_MASK = np.uint64(7)  # the low bits of a key hold the number of words
@@ -46,7 +47,7 @@ def language_hashes(languages: pa.Array) -> np.ndarray:
 
 
 def is_marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = (keys >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    slot = (keys >> np.uint64(65 - (8 * len(table)).bit_length())).astype(np.int64)
     return (table[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
 
 
@@ -124,12 +125,17 @@ def count_phrases(texts: DataFrame, known: np.ndarray | None, counted: np.ndarra
     return texts.mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def bit_table(keys: DataFrame) -> np.ndarray:
-    """A table of 2**TABLE_BITS bits in which the slots of all ``key`` values are set."""
-    slot = F.shiftrightunsigned("key", 64 - TABLE_BITS)
+def table_bits(keys: DataFrame) -> int:
+    """How large a table for some keys should be, as a power of two."""
+    return min(MOST_TABLE_BITS, max(_PAGE_BITS, (SLOTS_EACH * keys.count()).bit_length()))
+
+
+def bit_table(keys: DataFrame, bits: int) -> np.ndarray:
+    """A table of 2**bits bits in which the slots of all ``key`` values are set."""
+    slot = F.shiftrightunsigned("key", 64 - bits)
     pages = (keys.groupBy(F.shiftright(slot, _PAGE_BITS).alias("page"))
              .agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << _PAGE_BITS) - 1)).alias("bits")).toArrow())
-    table = np.zeros((1 << (TABLE_BITS - _PAGE_BITS), 1 << (_PAGE_BITS - 3)), dtype=np.uint8)
+    table = np.zeros((1 << (bits - _PAGE_BITS), 1 << (_PAGE_BITS - 3)), dtype=np.uint8)
     for page, bits in zip(pages["page"].to_pylist(), pages["bits"].to_pylist(), strict=True):
         table[page] = np.frombuffer(bits, dtype=np.uint8)
     return table.ravel()
@@ -138,12 +144,14 @@ def bit_table(keys: DataFrame) -> np.ndarray:
 def frequent_phrases(texts: DataFrame, least: int, sample_share: float = SAMPLE_SHARE) -> DataFrame:
     """``key`` and ``count`` of every phrase of up to LONGEST words that occurs ``least`` times or more."""
     extendable = F.col("key").bitwiseAND(int(_LENGTH_MASK)) < LONGEST
-    proposed = count_phrases(texts.sample(sample_share, seed=13), None).where(F.col("count") >= max(2, least * sample_share / 2))
-    known, counted, found = bit_table(proposed.where(extendable)), None, None
+    proposed = cut_lineage(count_phrases(texts.sample(sample_share, seed=13), None)
+                           .where(extendable & (F.col("count") >= max(2, least * sample_share / 2))), "proposed")
+    bits = table_bits(proposed)
+    known, counted, found = bit_table(proposed, bits), None, None
     while True:
         new = cut_lineage(count_phrases(texts, known, counted).where(F.col("count") >= least), "phrases")
         found = new if found is None else found.union(new)
-        counted, known = known, known | bit_table(new.where(extendable))
+        counted, known = known, known | bit_table(new.where(extendable), bits)
         if np.array_equal(known, counted):  # no border phrase was frequent
             return found
 
@@ -153,7 +161,7 @@ def named_phrases(texts: DataFrame, frequent: DataFrame) -> tuple[DataFrame, Dat
 
     The first table has ``lang``, ``phrase`` (words joined by single spaces) and ``count``.
     """
-    wanted = bit_table(frequent)
+    wanted = bit_table(frequent, table_bits(frequent))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
