@@ -11,6 +11,7 @@ Tasks know proposed phrases by a bit table of at most 16 MB. A wrong hit there o
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -156,15 +157,17 @@ def frequent_phrases(texts: DataFrame, least: int, sample_share: float = SAMPLE_
             return found
 
 
-def named_phrases(texts: DataFrame, frequent: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The phrases behind ``frequent`` keys as text, and how many words each language has.
+def _names(texts: DataFrame, known: np.ndarray, wanted: np.ndarray) -> DataFrame:
+    """``key``, ``lang`` and ``phrase`` of ``wanted`` phrases, and the ``words`` of each language with a NULL key.
 
-    The first table has ``lang``, ``phrase`` (words joined by single spaces) and ``count``.
+    ``known`` marks all frequent phrases. A task names each phrase once.
     """
-    wanted = bit_table(frequent, table_bits(frequent))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        totals: Counter = Counter()
+        kinds = {"key": pa.int64(), "lang": pa.string(), "phrase": pa.string(), "words": pa.int64()}
+        out = lambda rows: pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds.values(), strict=True)], names=[*kinds])
         for batch in batches:
             names = batch["lang"].fill_null(UNKNOWN_LANGUAGE).to_pylist()
             languages = language_hashes(batch["lang"])
@@ -172,28 +175,43 @@ def named_phrases(texts: DataFrame, frequent: DataFrame) -> tuple[DataFrame, Dat
                 found = Phrases(block, languages[block.first:block.first + block.rows])
                 raw, rows = block.data.tobytes().lower(), []
                 starts, ends = found.words.starts, found.words.ends
-                known = np.zeros(0, dtype=bool)
+                here = np.zeros(0, dtype=bool)
                 for size in range(1, LONGEST + 1):
-                    known = found.open(known, size)
-                    at = np.flatnonzero(known)
+                    here = found.open(here, size)
+                    at = np.flatnonzero(here)
                     keys = found.keys(at, size)
+                    here[at] = is_marked(known, keys)
                     hit = is_marked(wanted, keys)
-                    known[at] = hit
                     keys, first = np.unique(keys[hit], return_index=True)
                     for key, i in zip(keys.view(np.int64).tolist(), at[hit][first].tolist(), strict=True):
                         if key not in seen:
                             seen.add(key)
                             words = b" ".join(raw[starts[j]:ends[j]] for j in range(i, i + size))
                             rows.append((key, names[block.first + found.text[i]], words.decode(), 0))
-                rows += [(None, names[block.first + i], None, int(n)) for i, n in enumerate(found.words.counts) if n]
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(
-                    zip(*rows, strict=True) if rows else [[]] * 4, (pa.int64(), pa.string(), pa.string(), pa.int64()), strict=True)],
-                    names=["key", "lang", "phrase", "words"])
+                for i, n in enumerate(found.words.counts.tolist()):
+                    totals[names[block.first + i]] += n
+                if rows:
+                    yield out(rows)
+        if totals:
+            yield out([(None, lang, None, n) for lang, n in totals.items()])
+
+    return cut_lineage(texts.mapInArrow(name, "key long, lang string, phrase string, words long"), "phrase-names")
+
 
-    names = cut_lineage(texts.mapInArrow(name, "key long, lang string, phrase string, words long"), "phrase-names")
-    phrases = names.where("key IS NOT NULL").groupBy("key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
+def named_phrases(texts: DataFrame, frequent: DataFrame, sample_share: float) -> tuple[DataFrame, DataFrame]:
+    """The phrases behind ``frequent`` keys as text, and how many words each language has.
+
+    The first table has ``lang``, ``phrase`` (words joined by single spaces) and ``count``. A sample names
+    most phrases, so that the pass over all texts has few left to name.
+    """
+    bits = table_bits(frequent)
+    known = bit_table(frequent, bits)
+    sampled = _names(texts.sample(sample_share, seed=13), known, known).where("key IS NOT NULL")
+    everywhere = _names(texts, known, bit_table(frequent.join(sampled, "key", "left_anti"), bits))
+    phrases = (sampled.union(everywhere.where("key IS NOT NULL")).groupBy("key")
+               .agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase")))
     return (phrases.join(frequent, "key").select("lang", "phrase", "count"),
-            names.where("key IS NULL").groupBy("lang").agg(F.sum("words").alias("n")))
+            everywhere.where("key IS NULL").groupBy("lang").agg(F.sum("words").alias("n")))
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, best: int = BEST, sample_share: float = SAMPLE_SHARE) -> DataFrame:
@@ -210,7 +228,7 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, best: int = BEST, sa
     """
     texts = docs.select(F.col("lang").cast("string").alias("lang"), "text")
     frequent = cut_lineage(frequent_phrases(texts, least, sample_share), "frequent")
-    phrases, totals = named_phrases(texts, frequent)
+    phrases, totals = named_phrases(texts, frequent, sample_share)
     phrases = cut_lineage(phrases.withColumn("words", F.split("phrase", " ")), "phrases")
     part = lambda first, size: F.array_join(F.slice("words", first, size), " ")
     size = F.size("words")
