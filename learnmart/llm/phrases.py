@@ -31,7 +31,8 @@ UNKNOWN_LANGUAGE = "und"
 SLOTS_EACH = 32  # of a bit table, for every phrase in it
 MOST_TABLE_BITS = 27
 _PAGE_BITS = 15  # Spark builds the table in pages of 4 KB
-_HELD = 3_000_000
+_HELD = 1_500_000
+BLOCK = 1 << 20
 _LENGTH_MASK = np.uint64(7)  # the low bits of a key hold the number of words
 
 _BREAKS = np.zeros(256, dtype=bool)
@@ -102,7 +103,7 @@ def count_phrases(texts: DataFrame, known: np.ndarray | None, counted: np.ndarra
 
         for batch in batches:
             languages = language_hashes(batch["lang"])
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], BLOCK):
                 found = Phrases(block, languages[block.first:block.first + block.rows])
                 now = before = np.zeros(0, dtype=bool)
                 for size in range(1, LONGEST + 1):
@@ -171,7 +172,7 @@ def _names(texts: DataFrame, known: np.ndarray, wanted: np.ndarray) -> DataFrame
         for batch in batches:
             names = batch["lang"].fill_null(UNKNOWN_LANGUAGE).to_pylist()
             languages = language_hashes(batch["lang"])
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], BLOCK):
                 found = Phrases(block, languages[block.first:block.first + block.rows])
                 raw, rows = block.data.tobytes().lower(), []
                 starts, ends = found.words.starts, found.words.ends
