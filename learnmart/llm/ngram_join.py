@@ -139,15 +139,41 @@ def _posted(group: pa.Table) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarr
     return hashes.view(np.uint64), owner + np.repeat(np.cumsum(sizes[1]) - sizes[1], sizes[0]), dict(zip(_DETAILS, details, strict=True))
 
 
-def _leaders(group: pa.Table) -> pa.Table:
-    """Each document beside the first one that has the same n-gram in its prefix."""
-    hashes, owner, sets = _posted(group)
-    doc = sets["doc"][owner]
-    order, first = grouped(hashes)
-    lead = np.repeat(np.minimum.reduceat(doc[order], first), np.diff(np.append(first, len(order)))) if len(first) else doc
-    other = doc[order] != lead
-    return pa.table({"a": lead[other], "b": doc[order][other], "shared": np.ones(int(other.sum()), np.int64),
-                     "matches": np.ones(int(other.sum()), np.int32)})
+def _near(group: pa.Table, sets: dict[str, np.ndarray], percent: int):
+    """A test of pairs of sets by what similar ones must have in common: their sizes and most of their signatures."""
+    signature = np.frombuffer(b"".join(group["signature"].to_pylist()), dtype=np.uint8).reshape(-1, SEGMENTS)
+
+    def near(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        a, b = sets["n"][low], sets["n"][high]
+        out = np.minimum(a, b) * 100 >= percent * np.maximum(a, b)
+        left = np.flatnonzero(out)
+        for at in range(0, len(left), 1 << 16):
+            part = left[at:at + (1 << 16)]
+            differ = (signature[low[part]] != signature[high[part]]).sum(axis=1)
+            out[part] = differ * (100 + percent) <= (a[part] + b[part]) * (100 - percent)
+        return out
+
+    return near
+
+
+def _leaders(percent: int):
+    """Group function: each document beside the first one that has the same n-gram in its prefix.
+
+    ``matches`` is 0 where the two cannot be similar.
+    """
+
+    def lead(group: pa.Table) -> pa.Table:
+        hashes, owner, sets = _posted(group)
+        order = np.lexsort((sets["doc"][owner], hashes))
+        hashes, owner = hashes[order], owner[order]
+        first = np.flatnonzero(np.concatenate([[len(hashes) > 0], hashes[1:] != hashes[:-1]]))
+        leader = np.repeat(owner[first], np.diff(np.append(first, len(hashes))))
+        other = sets["doc"][owner] != sets["doc"][leader]
+        leader, owner = leader[other], owner[other]
+        return pa.table({"a": sets["doc"][leader], "b": sets["doc"][owner], "shared": np.ones(len(owner), np.int64),
+                         "matches": _near(group, sets, percent)(leader, owner).astype(np.int32)})
+
+    return lead
 
 
 def _strangers(percent: int):
@@ -158,7 +184,7 @@ def _strangers(percent: int):
 
     def pair(group: pa.Table) -> pa.Table:
         hashes, owner, sets = _posted(group)
-        signature = np.frombuffer(b"".join(group["signature"].to_pylist()), dtype=np.uint8).reshape(-1, SEGMENTS)
+        near, size = _near(group, sets, percent), len(sets["doc"])
         order = np.lexsort((sets["component"][owner], hashes))
         hashes, owner = hashes[order], owner[order]
         component = sets["component"][owner]
@@ -170,18 +196,11 @@ def _strangers(percent: int):
         for left, right in pairs(behind, np.searchsorted(hashes, hashes, side="right")):
             left, right = owner[left], owner[right]
             low, high = np.minimum(left, right), np.maximum(left, right)
-            keys = np.sort(low.astype(np.int64) * len(signature) + high)
+            keys = np.sort(low.astype(np.int64) * size + high)
             first = np.flatnonzero(np.concatenate([[len(keys) > 0], keys[1:] != keys[:-1]]))
             shared = np.diff(np.append(first, len(keys)))
-            low, high = np.divmod(keys[first], len(signature))
-            total = sets["n"][low] + sets["n"][high]
-            fits = np.minimum(sets["n"][low], sets["n"][high]) * 100 >= percent * np.maximum(sets["n"][low], sets["n"][high])
-            low, high, shared, total = low[fits], high[fits], shared[fits], total[fits]
-            for at in range(0, len(low), 1 << 16):
-                part = slice(at, at + (1 << 16))
-                differ = (signature[low[part]] != signature[high[part]]).sum(axis=1)
-                near = differ * (100 + percent) <= total[part] * (100 - percent)
-                found.append(np.column_stack([low[part], high[part], shared[part]])[near])
+            low, high = np.divmod(keys[first], size)
+            found.append(np.column_stack([low, high, shared])[near(low, high)])
         low, high, shared = np.concatenate(found).T
         doc = sets["doc"]
         return pa.table({"a": np.minimum(doc[low], doc[high]), "b": np.maximum(doc[low], doc[high]), "shared": shared,
@@ -190,8 +209,10 @@ def _strangers(percent: int):
     return pair
 
 
-def _similar(candidates: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose texts' n-gram sets really are similar enough."""
+def _similar(candidates: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of a stored table whose texts' n-gram sets really are similar enough."""
+    involved = cut_lineage(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
+    texts = cut_lineage(docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_few(involved), "doc_id"), "texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,22 +258,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                 .applyInArrow(pair, "a long, b long, shared long, matches int")
                 .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("matches").alias("matches")))
 
-    # Whoever shares a prefix n-gram with anyone appears here, so later pairs need no other text.
-    met = cut_lineage(candidates(open_classes, _leaders), "met")
-    closest = (met.groupBy("b").agg(F.max(F.struct("shared", F.negate("a").alias("a"))).alias("best"))
+    # Whoever shares a prefix n-gram with anyone appears here, so later pairs need no other document.
+    met = cut_lineage(candidates(open_classes, _leaders(percent)), "met")
+    closest = (met.where("matches > 0").groupBy("b").agg(F.max(F.struct("shared", F.negate("a").alias("a"))).alias("best"))
                .select(F.negate("best.a").alias("a"), "b"))
     involved = met.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = cut_lineage(docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id"), "texts")
-    links = cut_lineage(_similar(closest, texts, size, percent), "links")
+    links = cut_lineage(_similar(cut_lineage(closest, "closest"), docs, size, percent), "links")
 
     linked = open_classes.drop("component").join(components(links), F.col("doc") == F.col("node"), "left")
     apart = candidates(linked.withColumn("component", F.coalesce("component", "doc"))
                        .join(involved, F.col("doc") == F.col("doc_id"), "left_semi"),
-                       _strangers(percent)).where("shared >= matches")
+                       _strangers(percent)).where("shared >= matches").select("a", "b")
     of_class = sets.join(classes.select("n", "sum1", "sum2", "doc"), ["n", "sum1", "sum2"], "left")
     same_id = (of_class.where("doc IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
                .agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a <> b").select("a", "b"))
-    found = components(links.union(_similar(apart, texts, size, percent)).union(same_id))
+    found = components(links.union(_similar(cut_lineage(apart, "apart"), docs, size, percent)).union(same_id))
     return (of_class.join(found, F.col("doc") == F.col("node"), "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc", "doc_id")).alias("component_id")))
