@@ -1,8 +1,9 @@
 """Best-fit packing of tokenized documents into sequences of fixed capacity.
 
 Groups of pieces are packed side by side, each by best fit, longest piece first. Sequences that come
-out nearly full are final. The others, few as a rule, count as single items in the next round, where
-fewer groups hold them, until one group has packed all that is left.
+out nearly full are final. A group leaves one sequence at most that is half empty, and only those can
+still be joined with others. They and as many of the emptiest other sequences count as single items in
+the next round, until one group has packed all that is left.
 """
 
 from __future__ import annotations
@@ -93,26 +94,34 @@ def _merge(items: pa.Table, capacity: int) -> pa.Table:
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_items: int = GROUP_ITEMS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (gapless from 0) to pieces with a ``length``.
 
-    A round ends the packing when one group held all its items, or when it saved less than a
-    hundredth of them: items over half the capacity never pair, however many meet.
+    ``group_items`` pieces at most are packed together, which bounds the memory of a task and hardly
+    changes the number of sequences. Repeated rows are packed as often as they occur.
     """
     columns = pieces.columns
     items = cut_lineage(pieces.select(F.col("length").alias("size"), F.array(F.struct(*columns)).alias("members")), "pieces")
     full = F.col("size") > capacity * (1 - SPARE_SHARE)
     done, left = [items.where(full)], items.where(~full)
-    count, groups = left.count(), 0
-    while count and groups != 1:
+    count = left.count()
+    while count:
         groups = -(-count // group_items)
         bins = cut_lineage(
             left.repartition(groups, F.pmod(F.xxhash64("members"), F.lit(groups)))
             .groupBy(F.pmod(F.xxhash64("members"), F.lit(groups)))
             .applyInArrow(lambda group: _merge(group, capacity), items.schema), "bins")
-        before, left = count, bins.where(~full)
-        count = left.count()
-        if groups == 1 or count > 0.99 * before:
+        half_empty = F.col("size") <= capacity // 2
+        count = bins.where(half_empty).count() if groups > 1 else 0
+        if not count:
             done.append(bins)
             break
-        done.append(bins.where(full))
+        # Each half-empty sequence can go into one other, so the emptiest of these are enough.
+        place = F.struct("size", F.xxhash64("members").alias("order"))
+        others = bins.where(~half_empty & ~full).select(place.alias("place"))
+        last = others.orderBy("place").limit(count).agg(F.max("place").alias("last")).first()["last"]
+        goes_on = half_empty if last is None else half_empty | (
+            ~full & (place <= F.struct(F.lit(last["size"]).cast("long").alias("size"), F.lit(last["order"]).cast("long").alias("order"))))
+        done.append(bins.where(~goes_on))
+        left = bins.where(goes_on)
+        count = left.count()
     sequences = reduce(DataFrame.unionByName, done).withColumn("sequence_id", F.monotonically_increasing_id())
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
