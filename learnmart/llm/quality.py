@@ -220,7 +220,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_sample: int = 20_0
 
 
 def quality_verdicts(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """One row per document: its id, counts, ``base_failed``, ``anomaly`` and ``kept``.
+    """One row per document: its id, counts, ``base_failed``, ``kept`` and ``anomaly``.
 
     A NULL or empty text has no words and fails the base rules. Repeated rows get equal verdicts.
     """
@@ -232,13 +232,13 @@ def quality_verdicts(docs: DataFrame, model: QualityModel) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(block.first, block.rows),
                      *[pa.array(found[c], pa.int64()) for c in COUNTS],
-                     *[pa.array(found[c]) for c in ("base_failed", "anomaly", "kept")]],
-                    names=["doc_id", *COUNTS, "base_failed", "anomaly", "kept"])
+                     *[pa.array(found[c]) for c in ("base_failed", "kept", "anomaly")]],
+                    names=["doc_id", *COUNTS, "base_failed", "kept", "anomaly"])
 
     counts = ", ".join(f"{c} long" for c in COUNTS)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        judge, f"doc_id {kind}, {counts}, base_failed boolean, anomaly double, kept boolean")
+        judge, f"doc_id {kind}, {counts}, base_failed boolean, kept boolean, anomaly double")
 
 
 def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -1,6 +1,6 @@
 """Toxicity scores from character n-grams weighted by naive Bayes log-count ratios.
 
-A text is the set of its lower-cased 3- to 5-byte sequences. Each sequence is scaled by how much
+A text is the set of its lower-cased sequences of 3 to 6 characters. Each sequence is scaled by how much
 more often toxic training texts hold it than clean ones, and a logistic regression over the scaled
 features gives the score. The regression learns on a bounded sample of labelled rows; scoring
 streams over whole texts.
@@ -15,14 +15,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnmart.llm.text import Block, blocks, ragged
+from learnmart.llm.text import Block, blocks, mix, ragged
 
-LENGTHS = (3, 4, 5)
+LENGTHS = (3, 4, 5, 6)
 BITS = 20
 THRESHOLD = 0.7
 
-_LOWER = np.arange(256, dtype=np.uint64)
-_LOWER[65:91] += np.uint64(32)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_CONTINUES = (np.arange(256) >= 0x80) & (np.arange(256) < 0xC0)
+
+
+def lower_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of UTF-8 bytes as numbers, lower-cased up to U+00FF, and where each starts."""
+    starts = np.flatnonzero(~_CONTINUES[data])
+    sizes = np.diff(np.append(starts, len(data)))
+    value = data[starts].astype(np.uint64)
+    for k in range(1, 4):
+        more = sizes > k
+        value[more] = (value[more] << np.uint64(8)) | data[starts[more] + k]
+    capital = ((value >= 65) & (value < 91)) | ((value >= 0xC380) & (value < 0xC39F) & (value != 0xC397))
+    value[capital] += np.uint64(32)
+    return value, starts
 
 
 def marked_grams(block: Block, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -31,15 +44,16 @@ def marked_grams(block: Block, wanted: np.ndarray | None = None) -> tuple[np.nda
     Sequences are hashed to 2**BITS slots; with ``wanted``, a table over the slots, only marked
     ones are returned. No sequence crosses from one text into the next.
     """
-    values = _LOWER[block.data]
+    values, starts = lower_characters(block.data)
+    bounds = np.searchsorted(starts, block.bounds)
     grams, found = values, []
     for n in range(2, max(LENGTHS) + 1):
-        grams = (grams[:-1] << np.uint64(8)) | values[n - 1:]
+        grams = grams[:-1] * _STEP + values[n - 1:]
         if n in LENGTHS:
-            slots = ((grams + np.uint64(n << 56)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)
+            slots = mix(grams + np.uint64(n)) >> np.uint64(64 - BITS)
             at = np.arange(len(slots)) if wanted is None else np.flatnonzero(wanted[slots])
-            row = np.searchsorted(block.bounds, at, side="right") - 1
-            whole = at + n <= block.bounds[row + 1]
+            row = np.searchsorted(bounds, at, side="right") - 1
+            whole = at + n <= bounds[row + 1]
             found.append((row[whole].astype(np.int64) << BITS) | slots[at[whole]].astype(np.int64))
     keys = np.sort(np.concatenate(found))
     keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from learnmart.llm.text import blocks
-from learnmart.llm.toxicity import BITS, fit_toxicity_model, marked_grams, toxicity_scores
+from learnmart.llm.toxicity import BITS, fit, fit_toxicity_model, marked_grams, toxicity_scores
 
 
 def made_up_text(rng, toxic):
@@ -39,3 +39,21 @@ def test_grams_stay_within_their_text():
     assert pick(joined) == pick(apart) and len(pick(apart)) == 3
     assert pick(["ABcd"]) == pick(apart)
     assert max(pick(apart)) < 1 << BITS
+
+
+def test_accented_letters_count_as_one_character():
+    slots = lambda text: {s for b in blocks(pa.array([text])) for s in marked_grams(b)[1].tolist()}
+    assert len(slots("éàü")) == 1 and slots("ÉÀÜ") == slots("éàü") != slots("eau")
+    assert len(slots("日本語x")) == len(slots("abcd")) == 3
+
+
+def test_evidence_is_the_log_count_ratio():
+    # One n-gram in 4 of 5 toxic rows and 1 of 10 clean ones, another in 2 and 10.
+    toxic = np.arange(15) < 5
+    rows = np.array([0, 1, 2, 3, 9, 0, 1, *range(5, 15)])
+    slots = np.array([7] * 5 + [3] * 12)
+    ratio = {7: np.log(5 / 7) - np.log(2 / 12), 3: np.log(3 / 7) - np.log(11 / 12)}
+    # After one step from zero every weight has moved equally far, so the values show the ratios.
+    model = fit(rows, slots, toxic, steps=1, penalty=0)
+    values = dict(zip(model.slots.tolist(), model.values.tolist()))
+    assert np.isclose(values[7] / values[3], abs(ratio[7] / ratio[3]), rtol=1e-3)
