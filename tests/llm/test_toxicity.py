@@ -56,4 +56,4 @@ def test_evidence_is_the_log_count_ratio():
     # After one step from zero every weight has moved equally far, so the values show the ratios.
     model = fit(rows, slots, toxic, steps=1, penalty=0)
     values = dict(zip(model.slots.tolist(), model.values.tolist()))
-    assert np.isclose(values[7] / values[3], abs(ratio[7] / ratio[3]), rtol=1e-3)
+    assert np.isclose(values[7] / values[3], ratio[7] / ratio[3], rtol=1e-3)
