@@ -1,10 +1,10 @@
 """Removal of lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its lower-cased words. With words in one order, rarest first, two similar lines
-share a word among their first few, so only lines that meet there are compared. Lengths, the places of
-the shared word and short signatures rule out most of these pairs; the lines that are left then meet
-again, at the first word that they share, with all their words for the exact comparison. A line goes if
-any earlier line is similar.
+A line is the set of its lower-cased words. Lines with equal sets meet by a hash of the whole set. With
+words in one order, rarest first, other similar lines share a word among their first few, so only lines
+that meet there are compared. Lengths, the places of the shared word and a short count of the words rule
+out most of these pairs. The lines that are left meet again, at the first word that they share, with their
+texts for the exact comparison. A line goes if any earlier line is similar.
 """
 
 from __future__ import annotations
@@ -16,18 +16,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnmart.llm.postings import (hash_ranges, packed, pairs, range_of, slot_frequencies, slot_of,
-                                    unpacked)
-from learnmart.llm.text import Block, blocks, grouped, mix, ragged, ranges
+from learnmart.llm.postings import hash_ranges, opened, pairs, range_of, sealed, slot_frequencies, slot_of
+from learnmart.llm.rows import numbered
+from learnmart.llm.text import Block, blocks, grouped, mix, ranges
 
 PERCENT = 80  # a line of nine words or more may differ in one of them
-ROW_BITS = 12
-INVOLVED, REPEATED = 1, 2
-PLACE_BITS = 34  # an answer holds a flag, a line number below 2**32 and a place in the line's order
+PAIRS_OF_TEXTS = 4096
 
-_LINE = ["doc", "row", "number", "n", "key", "sign1", "sign2"]
-_POSTINGS = ("part long, hash array<long>, before array<long>, place array<int>, row array<long>, number array<long>, "
-             "doc array<long>, n array<long>, key array<long>, sign1 array<long>, sign2 array<long>")
+_SETS = {"key": np.uint64, "doc": np.int64, "row": np.int64, "number": np.int64}
+_WORDS = {"hash": np.uint32, "before": np.uint64, "counts": np.uint64, "n": np.int64, "place": np.int64,
+          "row": np.int64, "number": np.int64}
+_TEXTS = {"meets": np.int64, "doc": np.int64, "row": np.int64, "number": np.int64, "size": np.int64}
+
+# Sum of the differences between the two 4-bit counts of two bytes; counts wrap around at 16.
+_STEPS = np.minimum(np.arange(16), 16 - np.arange(16)).astype(np.uint8)
+_BYTES = np.arange(256)
+_DISTANCE = (_STEPS[(_BYTES[:, None] - _BYTES) & 15] + _STEPS[((_BYTES[:, None] >> 4) - (_BYTES >> 4)) & 15]).ravel()
 
 
 class Lines:
@@ -35,40 +39,37 @@ class Lines:
 
     def __init__(self, block: Block, frequencies: np.ndarray):
         words = block.words(lower=True)
-        self.starts, self.ends, self.bounds = block.lines()
-        line = np.searchsorted(self.starts, words.starts, side="right") - 1
+        starts, _, bounds = block.lines()
+        line = np.searchsorted(starts, words.starts, side="right") - 1
         order, first = grouped(mix(words.hashes + mix(line.astype(np.uint64))))
         one = order[first]
         often = frequencies[slot_of(words.hashes[one])]
         one = one[np.lexsort((words.hashes[one], often, line[one]))]
         self.tokens = words.hashes[one]
-        sizes = np.bincount(line[one], minlength=len(self.starts))
-        self.filled = np.flatnonzero(sizes)
-        self.n = sizes[self.filled]
+        sizes = np.bincount(line[one], minlength=len(starts))
+        filled = np.flatnonzero(sizes)
+        self.n = sizes[filled]
         self.cuts = np.concatenate([[0], np.cumsum(self.n)])
-        self.text = np.searchsorted(self.bounds, self.filled, side="right") - 1
-        self.number = self.filled - self.bounds[self.text]
+        self.text = np.searchsorted(bounds, filled, side="right") - 1
+        self.number = filled - bounds[self.text]
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.tokens), dtype=np.uint64)])
         self.key = mix(np.diff(sums[self.cuts]) + self.n.astype(np.uint64))
 
-    def signatures(self) -> np.ndarray:
-        """16 bytes per line, each the sum of some words: one word more changes one byte."""
+    def counts(self) -> np.ndarray:
+        """Sixteen counts of 4 bits per line, of the words that fall to each by their hash."""
         line = np.repeat(np.arange(len(self.n)), self.n)
         slot = line * 16 + ((self.tokens >> np.uint64(8)) & np.uint64(15)).astype(np.int64)
-        total = np.bincount(slot, (self.tokens >> np.uint64(40)) & np.uint64(255), minlength=16 * len(self.n))
-        return (total.astype(np.int64) & 255).astype(np.uint8).view(np.int64).reshape(-1, 2)
+        total = (np.bincount(slot, minlength=16 * len(self.n)) & 15).astype(np.uint8).reshape(-1, 8, 2)
+        return (total[:, :, 0] + 16 * total[:, :, 1]).astype(np.uint8).view(np.uint64).ravel()
 
-    def prefixes(self, lines: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes to post for some lines, with each one's line and its place in the line's order.
+    def prefixes(self, lines: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Owner and place of the words to post for some lines.
 
-        A line so short that only an equal one is similar posts the hash of its whole set.
+        A line so short that only an equal one is similar posts none.
         """
         n = self.n[lines]
-        alone = 100 * n < percent * (n + 1)
-        sizes = np.where(alone, 1, n - -(-percent * n // 100) + 1)
-        owner = np.repeat(np.arange(len(lines)), sizes)
-        place = ranges(np.zeros(len(lines), dtype=np.int64), sizes)
-        return np.where(alone[owner], self.key[lines][owner], self.tokens[self.cuts[lines][owner] + place]), owner, place
+        sizes = np.where(100 * n < percent * (n + 1), 0, n - -(-percent * n // 100) + 1)
+        return np.repeat(lines, sizes), ranges(np.zeros(len(lines), dtype=np.int64), sizes)
 
 
 def _overlap_needed(total: np.ndarray, percent: int) -> np.ndarray:
@@ -76,95 +77,106 @@ def _overlap_needed(total: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * total // (100 + percent))
 
 
-def _meeting(percent: int):
-    """Group function: lines with an equal earlier one, and lines that may be similar to another."""
-
-    def meet(group: pa.Table) -> pa.Table:
-        names = ["hash", "before", "place", *_LINE]
-        columns = dict(zip(names, unpacked(group, *names), strict=True))
-        known = columns["hash"] == 0
-        answers = [(columns["row"][known], columns["number"][known] * 4 + REPEATED)]
-        doc, row, number = (columns[c][~known] for c in ("doc", "row", "number"))
-        order = np.lexsort((number, row, doc, columns["hash"][~known]))
-        columns = {name: values[~known][order] for name, values in columns.items()}
-        hashes, before, n, place = columns["hash"], columns["before"], columns["n"], columns["place"].astype(np.int64)
-        signs = np.column_stack([columns["sign1"], columns["sign2"]]).view(np.uint8) if len(order) else np.zeros((0, 16), np.uint8)
-        near = np.zeros(len(order), dtype=bool)
-        again = np.zeros(len(order), dtype=bool)
-        same, first = grouped(mix(hashes.view(np.uint64)) + columns["key"].view(np.uint64))
-        again[same] = True  # all but the earliest of equal lines
-        again[same[first]] = False
-        left_over = np.flatnonzero(~again)
-        lists = hashes[left_over]
-        for a, b in pairs(np.arange(1, len(lists) + 1), np.searchsorted(lists, lists, side="right")):
-            a, b = left_over[a], left_over[b]
-            needed = _overlap_needed(n[a] + n[b], percent)
-            possible = np.minimum(place[a], place[b]) + np.minimum(n[a] - place[a], n[b] - place[b])
-            # Lines that share the word before this one as well meet there.
-            fits = (possible >= needed) & ((before[a] != before[b]) | (place[a] == 0) | (place[b] == 0))
-            a, b, needed = a[fits], b[fits], needed[fits]
-            fits = (signs[a] != signs[b]).sum(axis=1) <= n[a] + n[b] - 2 * needed
-            near[a[fits]] = near[b[fits]] = True
-        answers.append((columns["row"][again], columns["number"][again] * 4 + REPEATED))
-        answers.append((columns["row"][near], (place[near] << PLACE_BITS) + columns["number"][near] * 4 + INVOLVED))
-        row, place = map(np.concatenate, zip(*answers, strict=True))
-        return pa.Table.from_batches([packed(row >> ROW_BITS, {"row": row, "place": place})])
-
-    return meet
-
-
-def _comparison(percent: int):
-    """Group function: lines that are similar to an earlier one, by all their words."""
-
-    def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        hashes, owner, doc, row, number, n, tokens = unpacked(group, "hash", "owner", "doc", "row", "number", "n", "tokens")
-        known = n == 0
-        answers = [(row[known], number[known] * 4 + REPEATED)]
-        sizes = [np.concatenate([c.value_lengths().to_numpy() for c in group[name].chunks]) for name in ("hash", "doc")]
-        owner = owner + np.repeat(np.cumsum(sizes[1]) - sizes[1], sizes[0])
-        cuts = np.concatenate([[0], np.cumsum(n)])
-        rank = np.empty(len(doc), dtype=np.int64)
-        rank[np.lexsort((number, row, doc))] = np.arange(len(doc))
-        order = np.lexsort((rank[owner], hashes))
-        hashes, owner = hashes[order], owner[order]
-        gone = np.zeros(len(doc), dtype=bool)
-        for a, b in pairs(np.arange(1, len(hashes) + 1), np.searchsorted(hashes, hashes, side="right")):
-            keys = np.sort(owner[a] * len(doc) + owner[b])
-            a, b = np.divmod(keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys, max(len(doc), 1))
-            for at in range(0, len(a), 4096):
-                one, two = a[at:at + 4096], b[at:at + 4096]
-                open_pairs = ~gone[two]
-                one, two = one[open_pairs], two[open_pairs]
-                both = np.concatenate([tokens[ranges(cuts[x], n[x])] for x in (one, two)])
-                pair = np.concatenate([np.repeat(np.arange(len(x), dtype=np.uint64), n[x]) for x in (one, two)])
-                found, first = grouped(mix(both.view(np.uint64) + mix(pair)))
-                twice = first[np.diff(np.append(first, len(found))) == 2]
-                shared = np.bincount(pair[found[twice]].astype(np.int64), minlength=len(one))
-                gone[two[shared >= _overlap_needed(n[one] + n[two], percent)]] = True
-        answers.append((row[gone], number[gone] * 4 + REPEATED))
-        row, place = map(np.concatenate, zip(*answers, strict=True))
-        return pa.Table.from_batches([packed(row >> ROW_BITS, {"row": row, "place": place})])
-
-    return compare
-
-
-def _by_row(group: pa.Table) -> pa.Table:
-    """Group function: the answers for a range of rows, one row each."""
-    row, place = unpacked(group, "row", "place")
-    return pa.Table.from_batches([packed(row, {"places": place})]).rename_columns(["row", "places"])
-
-
-def _flagged(batch: pa.RecordBatch, block: Block, lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Answers for the block's rows: the line, counted through the block, its flag and the place."""
-    lists = batch["places"].slice(block.first, block.rows)
-    found = lists.flatten().to_numpy()
-    line = np.repeat(lines.bounds[:-1], lists.value_lengths().fill_null(0).to_numpy()) + (found & ((1 << PLACE_BITS) - 1)) // 4
-    return line, found % 4, found >> PLACE_BITS
+def _answers(row: np.ndarray, number: np.ndarray, meets: np.ndarray) -> pa.Table:
+    return pa.table({"row": row, "number": number, "meets": meets})
+
+
+def _repeated_sets(group: pa.Table) -> pa.Table:
+    """Lines whose word set an earlier line has as well; those with key 0 are known to."""
+    key, doc, row, number = opened(group, _SETS)
+    order = np.lexsort((number, row, doc, key))
+    key = key[order]
+    again = order[(key == 0) | np.concatenate([[False], key[1:] == key[:-1]])[:len(key)]]
+    return _answers(row[again], number[again], np.zeros(len(again), np.int64))
+
+
+def _similar_lines(group: pa.Table, percent: int) -> pa.Table:
+    """Lines that may be similar to another one, each with the word at which the two meet."""
+    part = group["part"][0].as_py()
+    hashes, before, counts, n, place, row, number = opened(group, _WORDS)
+    # Entries that look the same take part once, and all of them are reported.
+    look = hashes.astype(np.uint64)
+    for values in (before, counts, n.view(np.uint64), place.view(np.uint64)):
+        look = mix(look) + values
+    members, first = grouped(mix(look))
+    one, sizes = members[first], np.diff(np.append(first, len(members)))
+    hashes, before, n, place = hashes[one], before[one], n[one], place[one]
+    marks = counts[one].view(np.uint8).reshape(-1, 8).astype(np.int64)
+    near = sizes > 1
+
+    def fits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        needed = _overlap_needed(n[a] + n[b], percent)
+        kept = np.flatnonzero(np.minimum(place[a], place[b]) + np.minimum(n[a] - place[a], n[b] - place[b]) >= needed)
+        a, b, needed = a[kept], b[kept], needed[kept]
+        return kept[_DISTANCE[marks[a] * 256 + marks[b]].sum(axis=1) <= n[a] + n[b] - 2 * needed]
+
+    # Lines that begin with the word and may be similar to the first such line all meet here, so they
+    # need no comparison with each other, however many they are.
+    order = np.lexsort((place > 0, hashes))
+    leader = order[np.searchsorted(hashes[order], hashes)]
+    starting = np.flatnonzero((place == 0) & (leader != np.arange(len(one))))
+    led = starting[fits(leader[starting], starting)]
+    near[led] = near[leader[led]] = True
+    kind = np.where(place > 0, 2, 1)
+    kind[led] = kind[leader[led]] = 0
+
+    # Every other line is compared with those before it in this order. Lines that share the word before
+    # this one as well meet there, so they are passed over.
+    order = np.lexsort((before, kind, hashes))
+    sorted_hashes, sorted_kind, sorted_before = hashes[order], kind[order], before[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = ((sorted_hashes[1:] != sorted_hashes[:-1]) | (sorted_kind[1:] != sorted_kind[:-1])
+               | (sorted_before[1:] != sorted_before[:-1]))
+    same_before = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    starts = np.searchsorted(sorted_hashes, sorted_hashes)
+    ends = np.choose(sorted_kind, [starts, np.arange(len(order)), same_before])
+    for a, b in pairs(starts, ends):
+        a, b = order[a], order[b]
+        found = fits(a, b)
+        near[a[found]] = near[b[found]] = True
+    chosen = members[np.repeat(near, sizes)]
+    meets = (part << 32) + np.repeat(hashes, sizes)[np.repeat(near, sizes)].astype(np.int64)
+    return _answers(row[chosen], number[chosen], meets + 1)
+
+
+def _compared(group: pa.Table, percent: int) -> pa.Table:
+    """Lines that are similar to an earlier one, by all their words."""
+    meets, doc, row, number, size = opened(group, _TEXTS)
+    known = meets == 0
+    data = np.frombuffer(b"".join(pa.decompress(t, s, "zstd", asbytes=True) for t, s in zip(
+        group["texts"].to_pylist(), group["bytes"].to_pylist(), strict=True)), np.uint8)
+    words = Block(0, data, np.concatenate([[0], np.cumsum(size)])).words(lower=True)
+    order, first = grouped(mix(words.hashes + mix(words.text_of().astype(np.uint64))))
+    one = np.sort(order[first])
+    tokens, n = words.hashes[one], np.bincount(words.text_of()[one], minlength=len(size))
+    cuts = np.concatenate([[0], np.cumsum(n)])
+    gone = np.zeros(len(size), dtype=bool)
+
+    def compare(a: np.ndarray, b: np.ndarray) -> None:
+        for at in range(0, len(a), PAIRS_OF_TEXTS):
+            one, two = a[at:at + PAIRS_OF_TEXTS], b[at:at + PAIRS_OF_TEXTS]
+            needed = _overlap_needed(n[one] + n[two], percent)
+            use = ~gone[two] & (np.minimum(n[one], n[two]) >= needed)
+            one, two, needed = one[use], two[use], needed[use]
+            both = np.concatenate([tokens[ranges(cuts[x], n[x])] for x in (one, two)])
+            pair = np.concatenate([np.repeat(np.arange(len(x), dtype=np.uint64), n[x]) for x in (one, two)])
+            found, first = grouped(mix(both + mix(pair)))
+            twice = first[np.diff(np.append(first, len(found))) == 2]
+            shared = np.bincount(pair[found[twice]].astype(np.int64), minlength=len(one))
+            gone[two[shared >= needed]] = True
+
+    order = np.lexsort((number, row, doc, meets))
+    order = order[~known[order]]
+    starts, own = np.searchsorted(meets[order], meets[order]), np.arange(len(order))
+    compare(order[starts[own > starts]], order[own > starts])  # most copies resemble the first one
+    for later, earlier in pairs(starts, np.where(gone[order], starts, own)):
+        compare(order[earlier], order[later])
+    gone |= known
+    return _answers(row[gone], number[gone], np.zeros(gone.sum(), np.int64))
 
 
 def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``row`` and ``places`` (4 * line number + 2) of the lines to remove.
+    """``row`` and ``places``: the numbers, from 0, of the lines to remove from each text.
 
     ``rows`` has ``row`` (a number), ``doc_id`` and ``text``. See ``remove_repeated_lines``. Joined
     again with the same ``rows``, the result lets Spark shuffle the texts once for both joins.
@@ -182,61 +194,52 @@ def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
                 ordered = np.lexsort((lines.number, row, doc))
                 ordered = ordered[named[ordered]]
                 order, first = grouped(lines.key[ordered])
-                known = np.ones(len(ordered), dtype=bool)
-                known[order[first]] = False
-                chosen, again = ordered[~known], ordered[known]
-                hashes, owner, place = lines.prefixes(chosen, percent)
-                before = lines.tokens[lines.cuts[chosen][owner] + np.maximum(place - 1, 0)]
-                line = np.concatenate([chosen[owner], again])
-                shown = np.arange(len(line)) < len(owner)  # of repeated lines only the address matters
-                hashes = np.concatenate([hashes, np.zeros(len(again), np.uint64)])
-                signs = lines.signatures()
-                to = np.concatenate([range_of(hashes[:len(owner)], parts), row[again] % parts])
-                yield packed(to, {
-                    "hash": hashes.view(np.int64), "before": np.append(before, np.zeros(len(again), np.uint64)).view(np.int64),
-                    "place": np.append(place, np.zeros(len(again), np.int64)).astype(np.int32),
-                    "row": row[line], "number": lines.number[line],
-                    **{name: np.where(shown, values[line], 0) for name, values in {
-                        "doc": doc, "n": lines.n, "key": lines.key.view(np.int64), "sign1": signs[:, 0], "sign2": signs[:, 1]}.items()}})
-
-    def all_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                new = np.sort(ordered[order[first]])
+                key = np.zeros(len(lines.n), np.uint64)  # of lines that repeat one of this block
+                key[new] = lines.key[new]
+                to = np.where(key == 0, row % parts, range_of(key, parts))
+                yield sealed(-1 - to[named], {"key": key[named], "doc": doc[named], "row": row[named], "number": lines.number[named]})
+                owner, place = lines.prefixes(new, percent)
+                at = lines.cuts[owner] + place
+                yield sealed(range_of(lines.tokens[at], parts), {
+                    "hash": lines.tokens[at].astype(np.uint32), "before": np.where(place > 0, lines.tokens[at - 1], np.uint64(0)),
+                    "counts": lines.counts()[owner], "n": lines.n[owner], "place": place, "row": row[owner], "number": lines.number[owner]})
+
+    def meet(group: pa.Table) -> pa.Table:
+        return _repeated_sets(group) if group["part"][0].as_py() < 0 else _similar_lines(group, percent)
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
                 part = batch.slice(block.first, block.rows)
-                lines = Lines(block, frequencies)
-                at, flag, met_at = _flagged(batch, block, lines)
-                state = np.zeros(len(lines.starts), dtype=np.int64)
-                np.maximum.at(state, at, flag)
-                state = state[lines.filled]
-                doc, row = part["doc_id"].fill_null(0).to_numpy()[lines.text], part["row"].to_numpy()[lines.text]
+                starts, ends, bounds = block.lines()
+                text = np.repeat(np.arange(block.rows), part["places"].value_lengths().to_numpy())
+                number, meets = (part["places"].flatten().field(i).to_numpy() for i in range(2))
+                line = bounds[text] + number
                 # An equal earlier line stands for a repeated one, which has nothing left to show.
-                involved, again = np.flatnonzero(state == INVOLVED), np.flatnonzero(state == REPEATED)
-                hashes, owner, place = lines.prefixes(involved, percent)
-                meets = np.isin(lines.filled[involved][owner] * (1 << 29) + place, (at * (1 << 29) + met_at)[flag == INVOLVED])
-                hashes, owner = hashes[meets], owner[meets]
-                to, out = range_of(hashes, parts), []
-                for number in np.union1d(to, row[again] % parts).tolist():
-                    own = to == number
-                    sets = np.flatnonzero(np.bincount(owner[own], minlength=1))
-                    line, gone = involved[sets], again[row[again] % parts == number]
-                    every = np.append(line, gone)
-                    out.append((number, hashes[own].view(np.int64), np.searchsorted(sets, owner[own]),
-                                doc[every], row[every], lines.number[every], np.append(lines.n[line], np.zeros(len(gone), np.int64)),
-                                lines.tokens[ranges(lines.cuts[line], lines.n[line])].view(np.int64)))
-                if out:
-                    number, *lists = zip(*out, strict=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(number, pa.int64()), *[ragged(np.concatenate(x), np.cumsum([0, *map(len, x)]), pa.int64()) for x in lists]],
-                        names=["part", "hash", "owner", "doc", "row", "number", "n", "tokens"])
-
-    def ask(source, level, schema, answer):
-        return (source.mapInArrow(level, schema).groupBy("part").applyInArrow(answer, "part long, row array<long>, place array<long>")
-                .groupBy("part").applyInArrow(_by_row, "row long, places array<long>"))
-
-    longs = lambda names: ", ".join(f"{name} array<long>" for name in names)
-    met = ask(rows.select("row", "doc_id", "text"), first_words, _POSTINGS, _meeting(percent))
-    return ask(rows.join(met, "row"), all_words,
-               f"part long, {longs(['hash', 'owner', 'doc', 'row', 'number', 'n', 'tokens'])}", _comparison(percent))
+                repeated = np.zeros(len(starts), dtype=bool)
+                repeated[line[meets == 0]] = True
+                use = (meets == 0) | ~repeated[line]
+                text, number, meets, line = text[use], number[use], meets[use], line[use]
+                row = part["row"].to_numpy()[text]
+                to = np.where(meets == 0, row % parts, (meets - 1) >> 32)
+                order = np.argsort(to, kind="stable")
+                size = np.where(meets == 0, 0, ends[line] - starts[line])
+                found = sealed(to, {"meets": meets, "doc": part["doc_id"].fill_null(0).to_numpy()[text], "row": row, "number": number, "size": size})
+                data = block.data[ranges(starts[line[order]], size[order])].tobytes()
+                cuts = np.concatenate([[0], np.cumsum(size[order])])[np.searchsorted(to[order], np.append(found["part"].to_numpy(), parts))]
+                yield pa.RecordBatch.from_arrays(
+                    [*found.columns, pa.array(np.diff(cuts)),
+                     pa.array([pa.compress(data[a:b], "zstd", asbytes=True) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())],
+                    names=[*found.schema.names, "bytes", "texts"])
+
+    answer = "row long, number long, meets long"
+    met = (rows.select("row", "doc_id", "text").mapInArrow(first_words, "part long, n long, data binary")
+           .groupBy("part").applyInArrow(meet, answer)
+           .groupBy("row").agg(F.collect_list(F.struct("number", "meets")).alias("places")))
+    return (rows.join(met, "row").mapInArrow(texts, "part long, n long, data binary, bytes long, texts binary")
+            .groupBy("part").applyInArrow(lambda group: _compared(group, percent), answer)
+            .groupBy("row").agg(F.collect_set("number").alias("places")))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -245,12 +248,14 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     A line with words goes if an earlier line, in a document with a smaller ``doc_id`` or higher up in
     the same one, has a Jaccard similarity of ``percent`` / 100 or more between their word sets; lines
     are judged on the input. Other lines stay as they are, blank ones too. A NULL text stays NULL. Rows
-    without an id lose nothing and cause no removal; rows with the same id count in their order.
-    ``docs`` is read several times and has to come from stored files.
+    without an id lose nothing and cause no removal; rows with the same id count in their order. A column
+    ``n_lines_removed`` that ``docs`` already has is replaced. ``docs`` is read several times and has to
+    come from stored files.
     """
+    kept = [c for c in docs.columns if c != "n_lines_removed"]
     # Other columns travel in one struct, whatever their names are.
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text",
-                       F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others"))
+    rows = numbered(docs, F.col("doc_id").cast("long").alias("doc_id"), F.col("text"),
+                    F.struct(*[F.col(f"`{c}`") for c in kept if c != "text"]).alias("others"))
     found = repeated_lines(rows, percent)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,7 +263,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             out, removed = [], []
             lists = batch["places"].to_pylist()
             for text, places in zip(batch["text"].to_pylist(), lists, strict=True):
-                gone = {place // 4 for place in places or ()}
+                gone = set(places or ())
                 out.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone) if gone else text)
                 removed.append(len(gone))
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.string()), batch["others"], pa.array(removed, pa.int64())],
@@ -267,7 +272,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     kind = rows.schema["others"].dataType.simpleString()
     cleaned = rows.join(found, "row", "left").mapInArrow(  # all columns, as in the first join
         remove, f"text string, others {kind}, n_lines_removed long")
-    return cleaned.select(*["text" if c == "text" else F.col(f"others.`{c}`") for c in docs.columns], "n_lines_removed")
+    return cleaned.select(*["text" if c == "text" else F.col(f"others.`{c}`") for c in kept], "n_lines_removed")
 
 
 def documents_without_repeated_lines(spark, tables: str) -> DataFrame:

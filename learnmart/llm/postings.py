@@ -48,6 +48,35 @@ def unpacked(group: pa.Table, *names: str) -> list[np.ndarray]:
                             *[c.flatten().to_numpy() for c in group[n].chunks]]) for n in names]
 
 
+def sealed(parts: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row per value of ``parts`` with the other columns' values as compressed bytes.
+
+    Bytes of equal weight lie together, so that small numbers take little room whatever their type.
+    """
+    order = np.argsort(parts, kind="stable")
+    parts = parts[order]
+    first = np.flatnonzero(np.concatenate([[len(parts) > 0], parts[1:] != parts[:-1]])[:len(parts)])
+    bounds = np.append(first, len(parts))
+    planes = [np.ascontiguousarray(v[order]).view(np.uint8).reshape(len(parts), -1) for v in columns.values()]
+    data = [pa.compress(b"".join(p[a:b].T.tobytes() for p in planes), "zstd", asbytes=True)
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(parts[first], pa.int64()), pa.array(np.diff(bounds), pa.int64()), pa.array(data, pa.binary())],
+        names=["part", "n", "data"])
+
+
+def opened(group: pa.Table, types: dict[str, type]) -> list[np.ndarray]:
+    """The columns that ``sealed`` stored, given their types in the same order, as flat arrays."""
+    widths = [np.dtype(kind).itemsize for kind in types.values()]
+    found = [[np.zeros(0, kind)] for kind in types.values()]
+    for n, data in zip(group["n"].to_pylist(), group["data"].to_pylist(), strict=True):
+        raw, at = np.frombuffer(pa.decompress(data, n * sum(widths), "zstd", asbytes=True), np.uint8), 0
+        for values, kind, width in zip(found, types.values(), widths, strict=True):
+            values.append(np.ascontiguousarray(raw[at:at + n * width].reshape(width, n).T).view(kind).ravel())
+            at += n * width
+    return [np.concatenate(values) for values in found]
+
+
 def pairs(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Entry i beside each of the entries starts[i] to ends[i], in portions of bounded size."""
     counts = ends - starts
