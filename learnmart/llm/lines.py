@@ -139,16 +139,23 @@ def _similar_lines(group: pa.Table, percent: int) -> pa.Table:
     return _answers(row[chosen], number[chosen], meets + 1)
 
 
+def _word_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of a block's texts, text by text, and how many each has."""
+    words = block.words(lower=True)
+    order, first = grouped(mix(words.hashes + mix(words.text_of().astype(np.uint64))))
+    one = np.sort(order[first])
+    return words.hashes[one], np.bincount(words.text_of()[one], minlength=block.rows)
+
+
 def _compared(group: pa.Table, percent: int) -> pa.Table:
     """Lines that are similar to an earlier one, by all their words."""
     meets, doc, row, number, size = opened(group, _TEXTS)
     known = meets == 0
-    data = np.frombuffer(b"".join(pa.decompress(t, s, "zstd", asbytes=True) for t, s in zip(
-        group["texts"].to_pylist(), group["bytes"].to_pylist(), strict=True)), np.uint8)
-    words = Block(0, data, np.concatenate([[0], np.cumsum(size)])).words(lower=True)
-    order, first = grouped(mix(words.hashes + mix(words.text_of().astype(np.uint64))))
-    one = np.sort(order[first])
-    tokens, n = words.hashes[one], np.bincount(words.text_of()[one], minlength=len(size))
+    data = b"".join(pa.decompress(t, s, "zstd", asbytes=True) for t, s in zip(
+        group["texts"].to_pylist(), group["bytes"].to_pylist(), strict=True))
+    ends = pa.py_buffer(np.concatenate([[0], np.cumsum(size)]))
+    sets = [_word_sets(block) for block in blocks(pa.LargeStringArray.from_buffers(len(size), ends, pa.py_buffer(data)))]
+    tokens, n = map(np.concatenate, zip(*sets, strict=True))
     cuts = np.concatenate([[0], np.cumsum(n)])
     gone = np.zeros(len(size), dtype=bool)
 

@@ -21,5 +21,7 @@ def numbered(docs: DataFrame, *columns: Column) -> DataFrame:
     rows = docs.select(F.input_file_name().alias("path"), F.col("_metadata.row_index").alias("at"),
                        F.struct(*columns).alias("own"))
     unknown = F.raise_error(F.concat(F.lit("numbered: no such input file: "), "path")).cast("long")
+    number = F.col("file") * ROWS_PER_FILE + F.col("at")
+    # The last value is never reached. It tells Spark that no number is NULL, which spares joins a filter.
     return rows.join(F.broadcast(order), "path", "left").select(
-        (F.coalesce("file", unknown) * ROWS_PER_FILE + F.col("at")).alias("row"), "own.*")
+        F.coalesce(number, unknown, F.lit(0)).alias("row"), "own.*")
