@@ -41,12 +41,17 @@ class Lines:
         words = block.words(lower=True)
         starts, _, bounds = block.lines()
         line = np.searchsorted(starts, words.starts, side="right") - 1
-        order, first = grouped(mix(words.hashes + mix(line.astype(np.uint64))))
-        one = order[first]
-        often = frequencies[slot_of(words.hashes[one])]
-        one = one[np.lexsort((words.hashes[one], often, line[one]))]
-        self.tokens = words.hashes[one]
-        sizes = np.bincount(line[one], minlength=len(starts))
+        order, first = grouped(words.hashes)
+        known = words.hashes[order[first]]
+        by_rarity = np.lexsort((known, frequencies[slot_of(known)]))
+        rank = np.empty_like(by_rarity)
+        rank[by_rarity] = np.arange(len(known))
+        entry = np.empty_like(order)
+        entry[order] = np.repeat(rank, np.diff(np.append(first, len(order))))
+        entry = np.sort((line << 32) + entry)
+        entry = entry[np.concatenate([[True], entry[1:] != entry[:-1]])[:len(entry)]]
+        self.tokens = known[by_rarity][entry & 0xFFFFFFFF]
+        sizes = np.bincount(entry >> 32, minlength=len(starts))
         filled = np.flatnonzero(sizes)
         self.n = sizes[filled]
         self.cuts = np.concatenate([[0], np.cumsum(self.n)])

@@ -57,7 +57,7 @@ def sealed(parts: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     parts = parts[order]
     first = np.flatnonzero(np.concatenate([[len(parts) > 0], parts[1:] != parts[:-1]])[:len(parts)])
     bounds = np.append(first, len(parts))
-    planes = [np.ascontiguousarray(v[order]).view(np.uint8).reshape(len(parts), -1) for v in columns.values()]
+    planes = [np.ascontiguousarray(v[order]).view(np.uint8).reshape(len(parts), v.itemsize) for v in columns.values()]
     data = [pa.compress(b"".join(p[a:b].T.tobytes() for p in planes), "zstd", asbytes=True)
             for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     return pa.RecordBatch.from_arrays(

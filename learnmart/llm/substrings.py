@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnmart.llm.postings import hash_ranges, packed, range_of, unpacked
+from learnmart.llm.rows import numbered
 from learnmart.llm.text import Words, blocks, grouped, ranges
 
 WINDOW = 13
@@ -90,10 +91,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     A NULL text has no words. Rows without an id lose nothing and cause no removal; rows with the
     same id cause none among themselves. ``docs`` is read several times and has to come from stored
-    files, so that rows keep their order.
+    files.
     """
     parts = hash_ranges(docs)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    rows = numbered(docs, F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
 
     def ids(batch, block):
         part = batch.slice(block.first, block.rows)

@@ -56,3 +56,12 @@ def test_one_other_word_in_ten_is_a_repetition(spark, tmp_path):
 
 def test_no_documents(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_column_of_the_result_is_replaced_and_long_texts_are_whole(spark, tmp_path):
+    line = " ".join(f"w{i}" for i in range(60_000))
+    rows = [(1, line, "x", 7), (2, f"own words\n{line} more", None, None), (3, None, "y", 9)]
+    spark.createDataFrame(rows, "doc_id long, text string, places string, n_lines_removed int").write.parquet(str(tmp_path / "docs"))
+    found = remove_repeated_lines(spark.read.parquet(str(tmp_path / "docs")))
+    assert found.columns == ["doc_id", "text", "places", "n_lines_removed"]
+    assert sorted(map(tuple, found.collect())) == [(1, line, "x", 0), (2, "own words", None, 1), (3, None, "y", 0)]
