@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnmart.llm.postings import hash_ranges, opened, pairs, range_of, sealed, slot_frequencies, slot_of
+from learnmart.llm.postings import (hash_ranges, least_difference, opened, pairs, range_of, sealed, slot_frequencies, slot_of,
+                                    small_counts)
 from learnmart.llm.rows import numbered
 from learnmart.llm.text import Block, blocks, grouped, mix, ranges
 
@@ -28,11 +29,6 @@ _WORDS = {"hash": np.uint32, "before": np.uint64, "counts": np.uint64, "n": np.i
           "row": np.int64, "number": np.int64}
 _TEXTS = {"meets": np.int64, "doc": np.int64, "row": np.int64, "number": np.int64, "size": np.int64}
 
-# Sum of the differences between the two 4-bit counts of two bytes; counts wrap around at 16.
-_STEPS = np.minimum(np.arange(16), 16 - np.arange(16)).astype(np.uint8)
-_BYTES = np.arange(256)
-_DISTANCE = (_STEPS[(_BYTES[:, None] - _BYTES) & 15] + _STEPS[((_BYTES[:, None] >> 4) - (_BYTES >> 4)) & 15]).ravel()
-
 
 class Lines:
     """The lines of a block that have words, as sets of word hashes in order of rarity."""
@@ -61,11 +57,8 @@ class Lines:
         self.key = mix(np.diff(sums[self.cuts]) + self.n.astype(np.uint64))
 
     def counts(self) -> np.ndarray:
-        """Sixteen counts of 4 bits per line, of the words that fall to each by their hash."""
-        line = np.repeat(np.arange(len(self.n)), self.n)
-        slot = line * 16 + ((self.tokens >> np.uint64(8)) & np.uint64(15)).astype(np.int64)
-        total = (np.bincount(slot, minlength=16 * len(self.n)) & 15).astype(np.uint8).reshape(-1, 8, 2)
-        return (total[:, :, 0] + 16 * total[:, :, 1]).astype(np.uint8).view(np.uint64).ravel()
+        """Sixteen small counts of each line's words."""
+        return small_counts(np.repeat(np.arange(len(self.n)), self.n), self.tokens, len(self.n), 16).view(np.uint64).ravel()
 
     def prefixes(self, lines: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
         """Owner and place of the words to post for some lines.
@@ -106,14 +99,14 @@ def _similar_lines(group: pa.Table, percent: int) -> pa.Table:
     members, first = grouped(mix(look))
     one, sizes = members[first], np.diff(np.append(first, len(members)))
     hashes, before, n, place = hashes[one], before[one], n[one], place[one]
-    marks = counts[one].view(np.uint8).reshape(-1, 8).astype(np.int64)
+    marks = counts[one].view(np.uint8).reshape(-1, 8)
     near = sizes > 1
 
     def fits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         needed = _overlap_needed(n[a] + n[b], percent)
         kept = np.flatnonzero(np.minimum(place[a], place[b]) + np.minimum(n[a] - place[a], n[b] - place[b]) >= needed)
         a, b, needed = a[kept], b[kept], needed[kept]
-        return kept[_DISTANCE[marks[a] * 256 + marks[b]].sum(axis=1) <= n[a] + n[b] - 2 * needed]
+        return kept[least_difference(marks[a], marks[b]) <= n[a] + n[b] - 2 * needed]
 
     # Lines that begin with the word and may be similar to the first such line all meet here, so they
     # need no comparison with each other, however many they are.

@@ -19,13 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnmart.llm.graph import components
-from learnmart.llm.joins import broadcast_if_few
-from learnmart.llm.postings import hash_ranges, pairs, range_of, slot_frequencies, slot_of, unpacked
+from learnmart.llm.postings import (hash_ranges, least_difference, opened, pairs, range_of, sealed, slot_frequencies, slot_of,
+                                    small_counts)
 from learnmart.llm.text import Block, blocks, grouped, mix, ragged, span_hashes
 from learnmart.session import cut_lineage
 
 MOST_MATCHES = 12
-SEGMENTS = 128
+PARTNERS = 500
+
+# What an entry says of its set. With the hash range, half of an n-gram's hash tells it from others.
+_ENTRY = {"hash": np.uint32, "doc": np.int64, "component": np.int64, "n": np.int64, "matches": np.int32, "counts": np.dtype("V16")}
 
 
 def shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,19 +62,8 @@ def choose_prefix(frequencies: np.ndarray, percent: int) -> tuple[int, int]:
     return n - needed + best, best
 
 
-def signatures(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
-    """SEGMENTS bytes per text: the n-grams are dealt to segments, each summed up in one byte.
-
-    One n-gram more or less changes one byte at most, so two sets that differ in d n-grams have
-    signatures that differ in d bytes at most.
-    """
-    slot = row * SEGMENTS + ((hashes >> np.uint64(8)) % np.uint64(SEGMENTS)).astype(np.int64)
-    total = np.bincount(slot, (hashes >> np.uint64(40)) % np.uint64(256), minlength=rows * SEGMENTS)
-    return (total.astype(np.int64) & 255).astype(np.uint8).reshape(rows, SEGMENTS)
-
-
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: ``n`` n-grams, two sums that identify the set, signature, prefix and ``matches``."""
+    """Per document: ``n`` n-grams, two sums that identify the set, 32 small counts, prefix and ``matches``."""
     frequencies = np.maximum(slot_frequencies(docs, lambda block: shingles(block, size)[1]), 1)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,54 +86,44 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(block.first, block.rows), pa.array(np.diff(bounds), pa.int64()),
                      *[pa.array(np.diff(s[bounds]).view(np.int64)) for s in sums],
-                     pa.array(list(map(bytes, signatures(row, hashes, block.rows))), pa.binary()), pa.array(matches),
+                     pa.array(list(map(bytes, small_counts(row, hashes, block.rows, 32))), pa.binary()), pa.array(matches),
                      ragged(np.concatenate(prefixes).view(np.int64), cuts, pa.int64())],
-                    names=["doc_id", "n", "sum1", "sum2", "signature", "matches", "prefix"])
+                    names=["doc_id", "n", "sum1", "sum2", "counts", "matches", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n long, sum1 long, sum2 long, signature binary, matches int, prefix array<long>")
-
-
-_DETAILS = ["doc", "n", "matches", "component"]
-_POSTINGS = ("part long, hash array<long>, owner array<int>, doc array<long>, n array<long>, matches array<int>, "
-             "component array<long>, signature binary")
+        describe, "doc_id long, n long, sum1 long, sum2 long, counts binary, matches int, prefix array<long>")
 
 
 def _post(parts: int):
-    """Prefixes by hash range: n-grams with the place of their ``owner`` among the row's sets."""
+    """Prefixes by hash range, one entry for each n-gram."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = batch["prefix"].flatten().to_numpy().view(np.uint64)
             owner = np.repeat(np.arange(len(batch)), batch["prefix"].value_lengths().to_numpy())
-            part = range_of(hashes, parts)
-            rows = []
-            for number in np.flatnonzero(np.bincount(part)).tolist():
-                own = part == number
-                sets = np.flatnonzero(np.bincount(owner[own]))
-                rows.append((number, hashes[own].view(np.int64), np.searchsorted(sets, owner[own]).astype(np.int32),
-                             *[batch[c].to_numpy()[sets] for c in _DETAILS],
-                             b"".join(batch["signature"].take(pa.array(sets)).to_pylist())))
-            if rows:
-                number, *lists, signature = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(number, pa.int64()), *[ragged(np.concatenate(x), np.cumsum([0, *map(len, x)]), pa.from_numpy_dtype(x[0].dtype)) for x in lists],
-                     pa.array(signature, pa.binary())], names=["part", "hash", "owner", *_DETAILS, "signature"])
+            counts = np.frombuffer(b"".join(batch["counts"].to_pylist()), _ENTRY["counts"])
+            details = {name: batch[name].to_numpy()[owner] for name in ("doc", "component", "n", "matches")}
+            yield sealed(range_of(hashes, parts), {"hash": hashes.astype(np.uint32), **details, "counts": counts[owner]})
 
     return post
 
 
 def _posted(group: pa.Table) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
     """Hashes, the set that each belongs to, and the sets' details."""
-    group = group.combine_chunks()
-    hashes, owner, *details = unpacked(group, "hash", "owner", *_DETAILS)
-    sizes = [np.concatenate([c.value_lengths().to_numpy() for c in group[name].chunks]) for name in ("hash", "doc")]
-    return hashes.view(np.uint64), owner + np.repeat(np.cumsum(sizes[1]) - sizes[1], sizes[0]), dict(zip(_DETAILS, details, strict=True))
+    hashes, *details = opened(group, _ENTRY)
+    details = dict(zip(list(_ENTRY)[1:], details, strict=True))
+    look = details["matches"].astype(np.uint64)
+    for values in (details["doc"], details["n"], *details["counts"].view(np.int64).reshape(-1, 2).T):
+        look = mix(look) + values.astype(np.uint64)
+    order, first = grouped(mix(look))
+    owner = np.empty_like(order)
+    owner[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
+    return hashes, owner, {name: values[order[first]] for name, values in details.items()}
 
 
-def _near(group: pa.Table, sets: dict[str, np.ndarray], percent: int):
-    """A test of pairs of sets by what similar ones must have in common: their sizes and most of their signatures."""
-    signature = np.frombuffer(b"".join(group["signature"].to_pylist()), dtype=np.uint8).reshape(-1, SEGMENTS)
+def _near(sets: dict[str, np.ndarray], percent: int):
+    """A test of pairs of sets by what similar ones must have in common: their sizes and most of their counts."""
+    counts = sets["counts"].view(np.uint8).reshape(-1, 16)
 
     def near(low: np.ndarray, high: np.ndarray) -> np.ndarray:
         a, b = sets["n"][low], sets["n"][high]
@@ -149,7 +131,7 @@ def _near(group: pa.Table, sets: dict[str, np.ndarray], percent: int):
         left = np.flatnonzero(out)
         for at in range(0, len(left), 1 << 16):
             part = left[at:at + (1 << 16)]
-            differ = (signature[low[part]] != signature[high[part]]).sum(axis=1)
+            differ = least_difference(counts[low[part]], counts[high[part]])
             out[part] = differ * (100 + percent) <= (a[part] + b[part]) * (100 - percent)
         return out
 
@@ -157,10 +139,7 @@ def _near(group: pa.Table, sets: dict[str, np.ndarray], percent: int):
 
 
 def _leaders(percent: int):
-    """Group function: each document beside the first one that has the same n-gram in its prefix.
-
-    ``matches`` is 0 where the two cannot be similar.
-    """
+    """Group function: each document beside the first one that has the same n-gram in its prefix, if they may be similar."""
 
     def lead(group: pa.Table) -> pa.Table:
         hashes, owner, sets = _posted(group)
@@ -168,10 +147,10 @@ def _leaders(percent: int):
         hashes, owner = hashes[order], owner[order]
         first = np.flatnonzero(np.concatenate([[len(hashes) > 0], hashes[1:] != hashes[:-1]]))
         leader = np.repeat(owner[first], np.diff(np.append(first, len(hashes))))
-        other = sets["doc"][owner] != sets["doc"][leader]
-        leader, owner = leader[other], owner[other]
-        return pa.table({"a": sets["doc"][leader], "b": sets["doc"][owner], "shared": np.ones(len(owner), np.int64),
-                         "matches": _near(group, sets, percent)(leader, owner).astype(np.int32)})
+        other = np.flatnonzero(sets["doc"][owner] != sets["doc"][leader])
+        other = other[_near(sets, percent)(leader[other], owner[other])]
+        return pa.table({"a": sets["doc"][leader[other]], "b": sets["doc"][owner[other]], "shared": np.ones(len(other), np.int64),
+                         "matches": np.ones(len(other), np.int32)})
 
     return lead
 
@@ -179,12 +158,12 @@ def _leaders(percent: int):
 def _strangers(percent: int):
     """Group function: pairs of different components that share prefix n-grams and may be similar.
 
-    Sizes and signatures rule out most pairs here: similar sets differ in few n-grams.
+    Sizes and counts rule out most pairs here: similar sets differ in few n-grams.
     """
 
     def pair(group: pa.Table) -> pa.Table:
         hashes, owner, sets = _posted(group)
-        near, size = _near(group, sets, percent), len(sets["doc"])
+        near, size = _near(sets, percent), len(sets["doc"])
         order = np.lexsort((sets["component"][owner], hashes))
         hashes, owner = hashes[order], owner[order]
         component = sets["component"][owner]
@@ -210,31 +189,41 @@ def _strangers(percent: int):
 
 
 def _similar(candidates: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of a stored table whose texts' n-gram sets really are similar enough."""
-    involved = cut_lineage(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
-    texts = cut_lineage(docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_few(involved), "doc_id"), "texts")
+    """The pairs (``a``, ``b``) of a stored table whose texts' n-gram sets really are similar enough.
+
+    Each ``b`` travels to its ``a``. One with many partners waits for them in several places.
+    """
+    places = candidates.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("places"))
+    first = places.select(F.col("a").alias("doc_id"), "a", F.explode(F.sequence(F.lit(0), F.col("places") - 1)).alias("place"),
+                          F.lit(False).alias("later"))
+    later = candidates.join(places, "a").select(F.col("b").alias("doc_id"), "a", F.pmod(F.xxhash64("b"), "places").alias("place"),
+                                                F.lit(True).alias("later"))
+    meetings = cut_lineage(first.union(later), "meetings")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, waiting = None, []  # several sets wait if an id has several rows
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                both = pa.chunked_array([part["text_a"], part["text_b"]]).combine_chunks()
-                pair, hashes, counts = [], [], np.zeros(2 * len(part), dtype=np.int64)
-                for block in blocks(both):
-                    row, found = shingles(block, size)
-                    counts[block.first:block.first + block.rows] = np.bincount(row, minlength=block.rows)
-                    pair.append((row + block.first) % len(part))
-                    hashes.append(found)
-                pair, hashes = np.concatenate(pair), np.concatenate(hashes)
-                order, first = grouped(mix(hashes + mix(pair.astype(np.uint64))))
-                twice = first[np.diff(np.append(first, len(order))) == 2]
-                shared = np.bincount(pair[order[twice]], minlength=len(part))
-                union = counts[:len(part)] + counts[len(part):] - shared
-                yield part.select(["a", "b"]).filter(pa.array(100 * shared >= percent * union))
-
-    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    return candidates.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        compare, "a long, b long")
+            found = []
+            ids, a, place, later = (batch[c].to_pylist() for c in ("doc_id", "a", "place", "later"))
+            for block in blocks(batch["text"]):
+                row, hashes = shingles(block, size)
+                cuts = np.searchsorted(row, np.arange(block.rows + 1))
+                for i in range(block.rows):
+                    own, at = hashes[cuts[i]:cuts[i + 1]], block.first + i
+                    if here != (a[at], place[at]):
+                        here, waiting = (a[at], place[at]), []
+                    if not later[at]:
+                        waiting.append(own.copy())
+                        continue
+                    for other in waiting:
+                        shared = len(np.intersect1d(own, other, assume_unique=True))
+                        if 100 * shared >= percent * (len(own) + len(other) - shared):
+                            found.append((a[at], ids[at]))
+                            break
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(2)], names=["a", "b"])
+
+    return (docs.select(F.col("doc_id").cast("long"), "text").join(meetings, "doc_id").repartition("a", "place")
+            .sortWithinPartitions("a", "place", "later").mapInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -247,28 +236,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     sets = cut_lineage(shingle_sets(docs, size, percent), "sets")
     named = sets.where("doc_id IS NOT NULL AND n > 0")
-    classes = cut_lineage(named.groupBy("n", "sum1", "sum2").agg(F.min(F.struct("doc_id", "matches", "prefix", "signature")).alias("first"))
+    classes = cut_lineage(named.groupBy("n", "sum1", "sum2").agg(F.min(F.struct("doc_id", "matches", "prefix", "counts")).alias("first"))
                           .select("n", "sum1", "sum2", F.col("first.doc_id").alias("doc"), "first.matches", "first.prefix",
-                                  "first.signature"), "classes")
+                                  "first.counts"), "classes")
     open_classes = classes.where("matches > 0").withColumn("component", F.col("doc"))
     parts = 1 + hash_ranges(docs) // 4
 
     def candidates(rows: DataFrame, pair) -> DataFrame:
-        return (rows.select(*_DETAILS, "signature", "prefix").mapInArrow(_post(parts), _POSTINGS).groupBy("part")
-                .applyInArrow(pair, "a long, b long, shared long, matches int")
+        return (rows.select("doc", "component", "n", "matches", "counts", "prefix").mapInArrow(_post(parts), "part long, n long, data binary")
+                .groupBy("part").applyInArrow(pair, "a long, b long, shared long, matches int")
                 .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("matches").alias("matches")))
 
-    # Whoever shares a prefix n-gram with anyone appears here, so later pairs need no other document.
-    met = cut_lineage(candidates(open_classes, _leaders(percent)), "met")
-    closest = (met.where("matches > 0").groupBy("b").agg(F.max(F.struct("shared", F.negate("a").alias("a"))).alias("best"))
+    closest = (candidates(open_classes, _leaders(percent)).groupBy("b").agg(F.max(F.struct("shared", F.negate("a").alias("a"))).alias("best"))
                .select(F.negate("best.a").alias("a"), "b"))
-    involved = met.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     links = cut_lineage(_similar(cut_lineage(closest, "closest"), docs, size, percent), "links")
 
     linked = open_classes.drop("component").join(components(links), F.col("doc") == F.col("node"), "left")
-    apart = candidates(linked.withColumn("component", F.coalesce("component", "doc"))
-                       .join(involved, F.col("doc") == F.col("doc_id"), "left_semi"),
-                       _strangers(percent)).where("shared >= matches").select("a", "b")
+    apart = candidates(linked.withColumn("component", F.coalesce("component", "doc")), _strangers(percent)).where("shared >= matches").select("a", "b")
     of_class = sets.join(classes.select("n", "sum1", "sum2", "doc"), ["n", "sum1", "sum2"], "left")
     same_id = (of_class.where("doc IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
                .agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a <> b").select("a", "b"))
@@ -290,10 +274,9 @@ def first_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> Da
     """
     found = cut_lineage(near_duplicates(docs, size, percent).where("doc_id IS NOT NULL"), "groups")
     later = found.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(broadcast_if_few(later), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(later, "doc_id", "left_anti").select(docs.columns)
     repeated = cut_lineage(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
     if repeated.isEmpty():
         return kept
-    repeated = broadcast_if_few(repeated)
     return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
         kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))

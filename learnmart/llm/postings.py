@@ -20,6 +20,11 @@ RANGE_BYTES = 16 << 20
 FREQUENCY_BITS = 19
 PAIRS_AT_ONCE = 1 << 20
 
+# Sum of the differences between the two 4-bit counts of two bytes; counts wrap around at 16.
+_STEPS = np.minimum(np.arange(16), 16 - np.arange(16)).astype(np.uint8)
+_BYTES = np.arange(256)
+_DISTANCE = (_STEPS[(_BYTES[:, None] - _BYTES) & 15] + _STEPS[((_BYTES[:, None] >> 4) - (_BYTES >> 4)) & 15]).ravel()
+
 
 def hash_ranges(docs: DataFrame, bytes_each: int = RANGE_BYTES) -> int:
     """How many hash ranges to use: one for every ``bytes_each`` bytes of text."""
@@ -86,6 +91,18 @@ def pairs(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np
         yield np.repeat(np.arange(low, high), counts[low:high]), ranges(starts[low:high], counts[low:high])
 
 
+def small_counts(owner: np.ndarray, hashes: np.ndarray, owners: int, counts: int) -> np.ndarray:
+    """Per owner, ``counts`` (a power of 2) counts of 4 bits, two to a byte, of the features that fall to each by their hash."""
+    slot = owner * counts + ((hashes >> np.uint64(8)) & np.uint64(counts - 1)).astype(np.int64)
+    total = (np.bincount(slot, minlength=counts * owners) & 15).astype(np.uint8).reshape(owners, counts // 2, 2)
+    return total[:, :, 0] + 16 * total[:, :, 1]
+
+
+def least_difference(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For rows of ``small_counts`` side by side: the least number of features that only one of the two has."""
+    return _DISTANCE[a.astype(np.int64) * 256 + b].sum(axis=1, dtype=np.int64)
+
+
 def slot_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
 
