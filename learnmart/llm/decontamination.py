@@ -16,7 +16,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnmart.llm.joins import broadcast_if_few
 from learnmart.session import cut_lineage
 
 SHINGLE = 5
@@ -82,13 +81,13 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -
                                 F.explode("hashes").alias("hash")), "items")
     shortest = parts.agg(F.min("size")).first()[0] or 1
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    keys = broadcast_if_few(parts.select("hash").distinct())
+    keys = parts.select("hash").distinct()
     sketches = (texts.select("doc_id", shingle_hashes(F.col("text")).alias("hashes"))
                 .select("doc_id", F.explode(sketch(F.col("hashes"), bucket_bits(-(-percent * shortest // 100)))).alias("hash")))
     met = cut_lineage(sketches.join(keys, "hash", "left_semi").select("doc_id").distinct(), "candidates")
-    whole = (texts.join(broadcast_if_few(met), "doc_id", "left_semi")
+    whole = (texts.join(met, "doc_id", "left_semi")
              .select("doc_id", F.xxhash64("text").alias("row"), F.explode(shingle_hashes(F.col("text"))).alias("hash")).distinct())
-    return (whole.join(broadcast_if_few(parts), "hash").groupBy("doc_id", "row", "item_id", "version", "size").agg(F.count("*").alias("shared"))
+    return (whole.join(parts, "hash").groupBy("doc_id", "row", "item_id", "version", "size").agg(F.count("*").alias("shared"))
             .where(F.col("shared") * 100 >= F.col("size") * percent)
             .groupBy("doc_id", "item_id").agg(F.max(F.col("shared") / F.col("size")).alias("containment")))
 
@@ -96,7 +95,7 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -
 def without_items(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` whose id has no item in it, all columns unchanged."""
     found = cut_lineage(contained_items(docs, items, percent).select("doc_id").distinct(), "contaminated")
-    return docs.join(broadcast_if_few(found), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
 def leaked_benchmark_items(spark, tables: str) -> DataFrame:

@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnmart.llm.joins import FEW_ROWS
 from learnmart.llm.text import Block, blocks, grouped, mix
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -209,9 +208,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_sample: int = 20_0
 
     known = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
              .agg(F.min("quality").cast("int").alias("quality")))
-    texts = docs.select("doc_id", "text")
-    if known.count() <= FEW_ROWS:  # otherwise only the scores are shuffled, not the texts
-        texts = texts.join(F.broadcast(known.select("doc_id")), "doc_id", "left_semi")
+    texts = docs.select("doc_id", "text").join(known.select("doc_id"), "doc_id", "left_semi")
     counts = (texts.mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, step long")
               .join(known, "doc_id").groupBy("step")
               .agg(F.count_if(F.col("quality") > 0).alias("good"), F.count_if(F.col("quality") <= 0).alias("bad")).toPandas())
