@@ -208,8 +208,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_sample: int = 20_0
 
     known = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
              .agg(F.min("quality").cast("int").alias("quality")))
-    texts = docs.select("doc_id", "text").join(known.select("doc_id"), "doc_id", "left_semi")
-    counts = (texts.mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, step long")
+    # Texts are scored where they lie, labelled or not: shuffling them to their labels would cost more.
+    counts = (docs.select("doc_id", "text").mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, step long")
               .join(known, "doc_id").groupBy("step")
               .agg(F.count_if(F.col("quality") > 0).alias("good"), F.count_if(F.col("quality") <= 0).alias("bad")).toPandas())
     model.limit = _calibrate(*(counts[c].to_numpy(np.int64) for c in ("step", "good", "bad")))

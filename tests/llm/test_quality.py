@@ -1,5 +1,6 @@
 """Rule statistics against a plain Python count, and the forest on documents made up for the test."""
 
+import itertools
 import re
 from collections import Counter
 
@@ -7,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from learnmart.llm.quality import (COUNTS, fit_quality_model, keep_good, quality_verdicts,
                                    rule_statistics)
@@ -65,6 +67,21 @@ def test_every_label_counts(spark):
     assert sum(verdicts.values()) >= 0.99 * (len(ids) - len(odd))
 
 
+def test_texts_are_not_shuffled_to_their_labels(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    docs = spark.createDataFrame([(i, prose(rng)) for i in range(100)], "doc_id long, text string")
+    labels = spark.range(100).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    plans = []
+    to_pandas = DataFrame.toPandas
+    monkeypatch.setattr(DataFrame, "toPandas", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or to_pandas(df))
+    fit_quality_model(docs, labels)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    lines = next(plan for plan in plans if "Join" in plan).splitlines()
+    scoring = next(i for i, line in enumerate(lines) if "MapInArrow" in line)
+    below = itertools.takewhile(lambda line: depth(line) > depth(lines[scoring]), lines[scoring + 1:])
+    assert not any("Join" in line for line in below)
+
+
 def test_empty_tables_and_missing_labels(spark):
     docs = spark.createDataFrame([(1, None), (None, "a b " * 30), (2, " ".join(map(str, range(80))))],
                                  "doc_id long, text string")
