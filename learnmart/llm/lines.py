@@ -2,8 +2,8 @@
 
 A line is the set of its lower-cased words. Lines with equal sets meet by a hash of the whole set. With
 words in one order, rarest first, other similar lines share a word among their first few, so only lines
-that meet there are compared. Lengths, the places of the shared word and a short count of the words rule
-out most of these pairs. The lines that are left meet again, at the first word that they share, with their
+that meet there are compared. Lengths, the places of the shared word and 64 bits about the words rule out
+nearly all pairs that only chance brought together. The lines that are left meet again, at the first word that they share, with their
 texts for the exact comparison. A line goes if any earlier line is similar.
 """
 
@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnmart.llm.postings import (hash_ranges, least_difference, opened, pairs, range_of, sealed, slot_frequencies, slot_of,
-                                    small_counts)
+from learnmart.llm.postings import hash_ranges, opened, pairs, range_of, sealed, slot_frequencies, slot_of
 from learnmart.llm.rows import numbered
 from learnmart.llm.text import Block, blocks, grouped, mix, ranges
 
@@ -25,7 +24,7 @@ PERCENT = 80  # a line of nine words or more may differ in one of them
 PAIRS_OF_TEXTS = 4096
 
 _SETS = {"key": np.uint64, "doc": np.int64, "row": np.int64, "number": np.int64}
-_WORDS = {"hash": np.uint32, "before": np.uint64, "counts": np.uint64, "n": np.int64, "place": np.int64,
+_WORDS = {"hash": np.uint32, "set": np.uint32, "before": np.uint64, "marks": np.uint64, "n": np.int64, "place": np.int64,
           "row": np.int64, "number": np.int64}
 _TEXTS = {"meets": np.int64, "doc": np.int64, "row": np.int64, "number": np.int64, "size": np.int64}
 
@@ -56,9 +55,13 @@ class Lines:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.tokens), dtype=np.uint64)])
         self.key = mix(np.diff(sums[self.cuts]) + self.n.astype(np.uint64))
 
-    def counts(self) -> np.ndarray:
-        """Sixteen small counts of each line's words."""
-        return small_counts(np.repeat(np.arange(len(self.n)), self.n), self.tokens, len(self.n), 16).view(np.uint64).ravel()
+    def marks(self) -> np.ndarray:
+        """64 bits for each line: whether the number of its words that fall to the bit, by their hash, is odd.
+
+        Each bit in which two lines differ stands for at least one word that only one of them has.
+        """
+        bits = np.uint64(1) << ((self.tokens >> np.uint64(8)) & np.uint64(63))
+        return np.bitwise_xor.reduceat(bits, self.cuts[:-1]) if len(bits) else bits
 
     def prefixes(self, lines: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
         """Owner and place of the words to post for some lines.
@@ -91,22 +94,25 @@ def _repeated_sets(group: pa.Table) -> pa.Table:
 def _similar_lines(group: pa.Table, percent: int) -> pa.Table:
     """Lines that may be similar to another one, each with the word at which the two meet."""
     part = group["part"][0].as_py()
-    hashes, before, counts, n, place, row, number = opened(group, _WORDS)
-    # Entries that look the same take part once, and all of them are reported.
-    look = hashes.astype(np.uint64)
-    for values in (before, counts, n.view(np.uint64), place.view(np.uint64)):
+    hashes, own_set, before, marks, n, place, row, number = opened(group, _WORDS)
+    # Lines with equal sets take part as one, and all of them are reported if another line is similar.
+    # Among themselves they are known by their sets' keys.
+    look = hashes.astype(np.uint64) << np.uint64(32) | own_set
+    for values in (before, marks, n.view(np.uint64), place.view(np.uint64)):
         look = mix(look) + values
     members, first = grouped(mix(look))
     one, sizes = members[first], np.diff(np.append(first, len(members)))
-    hashes, before, n, place = hashes[one], before[one], n[one], place[one]
-    marks = counts[one].view(np.uint8).reshape(-1, 8)
-    near = sizes > 1
+    hashes, before, marks, n, place = hashes[one], before[one], marks[one], n[one], place[one]
+    near = np.zeros(len(one), dtype=bool)
+
+    rest = n - place
 
     def fits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        needed = _overlap_needed(n[a] + n[b], percent)
-        kept = np.flatnonzero(np.minimum(place[a], place[b]) + np.minimum(n[a] - place[a], n[b] - place[b]) >= needed)
-        a, b, needed = a[kept], b[kept], needed[kept]
-        return kept[least_difference(marks[a], marks[b]) <= n[a] + n[b] - 2 * needed]
+        # Two similar lines have to meet only at the first word that they share, with all others behind it.
+        total = n[a] + n[b]
+        needed = _overlap_needed(total, percent)
+        return np.flatnonzero((np.minimum(rest[a], rest[b]) >= needed)
+                              & (np.bitwise_count(marks[a] ^ marks[b]) <= total - 2 * needed))
 
     # Lines that begin with the word and may be similar to the first such line all meet here, so they
     # need no comparison with each other, however many they are.
@@ -207,8 +213,9 @@ def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
                 owner, place = lines.prefixes(new, percent)
                 at = lines.cuts[owner] + place
                 yield sealed(range_of(lines.tokens[at], parts), {
-                    "hash": lines.tokens[at].astype(np.uint32), "before": np.where(place > 0, lines.tokens[at - 1], np.uint64(0)),
-                    "counts": lines.counts()[owner], "n": lines.n[owner], "place": place, "row": row[owner], "number": lines.number[owner]})
+                    "hash": lines.tokens[at].astype(np.uint32), "set": lines.key[owner].astype(np.uint32),
+                    "before": np.where(place > 0, lines.tokens[at - 1], np.uint64(0)),
+                    "marks": lines.marks()[owner], "n": lines.n[owner], "place": place, "row": row[owner], "number": lines.number[owner]})
 
     def meet(group: pa.Table) -> pa.Table:
         return _repeated_sets(group) if group["part"][0].as_py() < 0 else _similar_lines(group, percent)

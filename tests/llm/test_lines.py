@@ -3,9 +3,12 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from learnmart.llm.lines import remove_repeated_lines
+from learnmart.llm.lines import _WORDS, Lines, _similar_lines, remove_repeated_lines
+from learnmart.llm.postings import sealed
+from learnmart.llm.text import blocks
 
 
 def remove_plainly(rows, percent):
@@ -54,6 +57,26 @@ def test_one_other_word_in_ten_is_a_repetition(spark, tmp_path):
     assert {r.doc_id: r.n_lines_removed for r in found.collect()} == {0: 0, 1: 1, 2: 1}
 
 
+def met_lines(texts):
+    """Rows of the texts, of one line each, that go on to a comparison of all words."""
+    lines = Lines(next(blocks(pa.array(texts))), np.ones(1 << 19, dtype=np.int64))
+    owner, place = lines.prefixes(np.arange(len(texts)), 80)
+    at = lines.cuts[owner] + place
+    columns = {"hash": lines.tokens[at], "set": lines.key[owner], "before": np.where(place > 0, lines.tokens[at - 1], 0),
+               "marks": lines.marks()[owner], "n": lines.n[owner], "place": place, "row": owner, "number": owner * 0}
+    entries = sealed(at * 0, {name: columns[name].astype(kind) for name, kind in _WORDS.items()})
+    return set(_similar_lines(pa.Table.from_batches([entries]), 80)["row"].to_pylist())
+
+
+def test_only_lines_that_may_be_similar_are_compared_by_all_words():
+    line = [f"w{i}" for i in range(40)]
+    near, far = " ".join([*line[:-1], "new"]), " ".join([*line[:20], *(f"v{i}" for i in range(20))])
+    line = " ".join(line)
+    assert met_lines([line, line, line]) == set()  # equal sets are found without their texts
+    assert met_lines([line, far]) == set()
+    assert met_lines([line, line, near, far]) == {0, 1, 2}
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
