@@ -2,7 +2,7 @@
 
 A line is the set of its lower-cased words. Lines with equal sets meet by a hash of the whole set. With
 words in one order, rarest first, other similar lines share a word among their first few, so only lines
-that meet there are compared. Lengths, the places of the shared word and 64 bits about the words rule out
+that meet there are compared. Lengths, the places of the shared word and 64 or 128 bits about the words rule out
 nearly all pairs that only chance brought together. The lines that are left meet again, at the first word that they share, with their
 texts for the exact comparison. A line goes if any earlier line is similar.
 """
@@ -22,9 +22,10 @@ from learnmart.llm.text import Block, blocks, grouped, mix, ranges
 
 PERCENT = 80  # a line of nine words or more may differ in one of them
 PAIRS_OF_TEXTS = 4096
+LONG = 64  # lines with more words than this get twice as many marks
 
 _SETS = {"key": np.uint64, "doc": np.int64, "row": np.int64, "number": np.int64}
-_WORDS = {"hash": np.uint32, "set": np.uint32, "before": np.uint64, "marks": np.uint64, "n": np.int64, "place": np.int64,
+_WORDS = {"hash": np.uint32, "set": np.uint32, "before": np.uint64, "marks": np.uint64, "more": np.uint64, "n": np.int64, "place": np.int64,
           "row": np.int64, "number": np.int64}
 _TEXTS = {"meets": np.int64, "doc": np.int64, "row": np.int64, "number": np.int64, "size": np.int64}
 
@@ -55,13 +56,17 @@ class Lines:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.tokens), dtype=np.uint64)])
         self.key = mix(np.diff(sums[self.cuts]) + self.n.astype(np.uint64))
 
-    def marks(self) -> np.ndarray:
-        """64 bits for each line: whether the number of its words that fall to the bit, by their hash, is odd.
+    def marks(self) -> tuple[np.ndarray, np.ndarray]:
+        """Bits for each line: whether the number of its words that fall to the bit, by their hash, is odd.
 
-        Each bit in which two lines differ stands for at least one word that only one of them has.
+        Each bit in which two lines differ stands for at least one word that only one of them has. Long lines
+        have 128 bits, in two halves that together (by exclusive or) give the 64 bits of a short line.
         """
         bits = np.uint64(1) << ((self.tokens >> np.uint64(8)) & np.uint64(63))
-        return np.bitwise_xor.reduceat(bits, self.cuts[:-1]) if len(bits) else bits
+        if not len(bits):
+            return bits, bits
+        second = (self.tokens >> np.uint64(14)) & np.uint64(1) & np.repeat(self.n > LONG, self.n).astype(np.uint64)
+        return tuple(np.bitwise_xor.reduceat(bits * part, self.cuts[:-1]) for part in (np.uint64(1) - second, second))
 
     def prefixes(self, lines: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
         """Owner and place of the words to post for some lines.
@@ -94,15 +99,15 @@ def _repeated_sets(group: pa.Table) -> pa.Table:
 def _similar_lines(group: pa.Table, percent: int) -> pa.Table:
     """Lines that may be similar to another one, each with the word at which the two meet."""
     part = group["part"][0].as_py()
-    hashes, own_set, before, marks, n, place, row, number = opened(group, _WORDS)
+    hashes, own_set, before, marks, more, n, place, row, number = opened(group, _WORDS)
     # Lines with equal sets take part as one, and all of them are reported if another line is similar.
     # Among themselves they are known by their sets' keys.
     look = hashes.astype(np.uint64) << np.uint64(32) | own_set
-    for values in (before, marks, n.view(np.uint64), place.view(np.uint64)):
+    for values in (before, marks, more, n.view(np.uint64), place.view(np.uint64)):
         look = mix(look) + values
     members, first = grouped(mix(look))
     one, sizes = members[first], np.diff(np.append(first, len(members)))
-    hashes, before, marks, n, place = hashes[one], before[one], marks[one], n[one], place[one]
+    hashes, before, marks, more, n, place = hashes[one], before[one], marks[one], more[one], n[one], place[one]
     near = np.zeros(len(one), dtype=bool)
 
     rest = n - place
@@ -111,8 +116,11 @@ def _similar_lines(group: pa.Table, percent: int) -> pa.Table:
         # Two similar lines have to meet only at the first word that they share, with all others behind it.
         total = n[a] + n[b]
         needed = _overlap_needed(total, percent)
-        return np.flatnonzero((np.minimum(rest[a], rest[b]) >= needed)
-                              & (np.bitwise_count(marks[a] ^ marks[b]) <= total - 2 * needed))
+        kept = np.flatnonzero(np.minimum(rest[a], rest[b]) >= needed)
+        a, b, apart = a[kept], b[kept], (total - 2 * needed)[kept]
+        one, two = marks[a] ^ marks[b], more[a] ^ more[b]
+        differ = np.where(np.minimum(n[a], n[b]) > LONG, np.bitwise_count(one) + np.bitwise_count(two), np.bitwise_count(one ^ two))
+        return kept[differ <= apart]
 
     # Lines that begin with the word and may be similar to the first such line all meet here, so they
     # need no comparison with each other, however many they are.
@@ -211,11 +219,13 @@ def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
                 to = np.where(key == 0, row % parts, range_of(key, parts))
                 yield sealed(-1 - to[named], {"key": key[named], "doc": doc[named], "row": row[named], "number": lines.number[named]})
                 owner, place = lines.prefixes(new, percent)
+                marks, more = lines.marks()
                 at = lines.cuts[owner] + place
                 yield sealed(range_of(lines.tokens[at], parts), {
                     "hash": lines.tokens[at].astype(np.uint32), "set": lines.key[owner].astype(np.uint32),
                     "before": np.where(place > 0, lines.tokens[at - 1], np.uint64(0)),
-                    "marks": lines.marks()[owner], "n": lines.n[owner], "place": place, "row": row[owner], "number": lines.number[owner]})
+                    "marks": marks[owner], "more": more[owner], "n": lines.n[owner], "place": place,
+                    "row": row[owner], "number": lines.number[owner]})
 
     def meet(group: pa.Table) -> pa.Table:
         return _repeated_sets(group) if group["part"][0].as_py() < 0 else _similar_lines(group, percent)

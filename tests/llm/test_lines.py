@@ -62,15 +62,17 @@ def met_lines(texts):
     lines = Lines(next(blocks(pa.array(texts))), np.ones(1 << 19, dtype=np.int64))
     owner, place = lines.prefixes(np.arange(len(texts)), 80)
     at = lines.cuts[owner] + place
+    marks, more = lines.marks()
     columns = {"hash": lines.tokens[at], "set": lines.key[owner], "before": np.where(place > 0, lines.tokens[at - 1], 0),
-               "marks": lines.marks()[owner], "n": lines.n[owner], "place": place, "row": owner, "number": owner * 0}
+               "marks": marks[owner], "more": more[owner], "n": lines.n[owner], "place": place, "row": owner, "number": owner * 0}
     entries = sealed(at * 0, {name: columns[name].astype(kind) for name, kind in _WORDS.items()})
     return set(_similar_lines(pa.Table.from_batches([entries]), 80)["row"].to_pylist())
 
 
-def test_only_lines_that_may_be_similar_are_compared_by_all_words():
-    line = [f"w{i}" for i in range(40)]
-    near, far = " ".join([*line[:-1], "new"]), " ".join([*line[:20], *(f"v{i}" for i in range(20))])
+@pytest.mark.parametrize("size", [40, 64, 150])
+def test_only_lines_that_may_be_similar_are_compared_by_all_words(size):
+    line = [f"w{i}" for i in range(size)]
+    near, far = " ".join([*line, "new"]), " ".join([*line[:size // 4], *(f"v{i}" for i in range(size))])
     line = " ".join(line)
     assert met_lines([line, line, line]) == set()  # equal sets are found without their texts
     assert met_lines([line, far]) == set()
