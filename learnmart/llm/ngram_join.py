@@ -5,8 +5,9 @@ prefixes: with n-grams in a common order, rarest first, two similar sets must sh
 their first few. A document whose prefix looks costly takes a longer one and asks for several shared
 n-grams instead of one; the estimate comes from how common its n-grams are.
 
-Most similar documents are copies of one text, so each class is first compared with the single class
-that shares most of its prefix. Only classes that are still apart then meet all their candidates.
+Most similar documents are copies of one text. So each class first follows the single class that shares
+most of its prefix, which gives families, and all members of a family are compared in one place by the
+few n-grams in which they differ. Only candidates from different families then meet one by one.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 from learnmart.llm.graph import components
 from learnmart.llm.postings import (hash_ranges, least_difference, opened, pairs, range_of, sealed, slot_frequencies, slot_of,
                                     small_counts)
-from learnmart.llm.text import Block, blocks, grouped, mix, ragged, span_hashes
+from learnmart.llm.text import Block, blocks, grouped, mix, ragged, ranges, span_hashes
 from learnmart.session import cut_lineage
 
 MOST_MATCHES = 12
 PARTNERS = 500
+FAMILY = 10_000
 
 # What an entry says of its set. With the hash range, half of an n-gram's hash tells it from others.
 _ENTRY = {"hash": np.uint32, "doc": np.int64, "component": np.int64, "n": np.int64, "matches": np.int32, "counts": np.dtype("V16")}
@@ -188,12 +190,100 @@ def _strangers(percent: int):
     return pair
 
 
+def _places(candidates: DataFrame, partners: int) -> DataFrame:
+    """For every ``a``, in how many ``places`` it meets its ``b``, so that about ``partners`` come to each."""
+    return candidates.groupBy("a").agg(F.ceil(F.count("*") / partners).alias("places"))
+
+
+def family_links(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect whatever similar sets connect, one fewer than there are sets at most.
+
+    Each of ``sets`` holds the n-grams in which a member differs from one common set, ``sizes`` the members'
+    own sizes. What most members differ in is taken out first: the rest then counts the differences from a
+    typical member. Two members that have no such difference in common differ in the sum of both.
+    """
+    members = len(sets)
+    hashes = np.concatenate(sets)
+    owner = np.repeat(np.arange(members), [len(own) for own in sets])
+    order = np.argsort(hashes, kind="stable")
+    hashes, owner = hashes[order], owner[order]
+    first = np.flatnonzero(np.concatenate([[len(hashes) > 0], hashes[1:] != hashes[:-1]])[:len(hashes)])
+    often = np.diff(np.append(first, len(hashes)))
+    usual = 2 * often > members
+    # Of a usual n-gram, the members without it differ.
+    missing = [np.setdiff1d(np.arange(members), owner[at:at + n], assume_unique=True) for at, n in zip(first[usual], often[usual], strict=True)]
+    rare = ~np.repeat(usual, often)
+    feature = np.append(np.repeat(np.arange(len(first)), often)[rare], np.repeat(np.flatnonzero(usual), [len(m) for m in missing]))
+    owner = np.concatenate([owner[rare], *missing]).astype(np.int64)
+    order = np.argsort(feature, kind="stable")
+    feature, owner = feature[order], owner[order]
+    starts, ends = np.searchsorted(feature, feature), np.searchsorted(feature, feature, side="right")
+    by_owner = np.argsort(owner, kind="stable")
+    cuts = np.searchsorted(owner[by_owner], np.arange(members + 1))
+
+    # Similar: (100 + percent) * differences <= (100 - percent) * both sizes.
+    excess = (100 + percent) * np.diff(cuts) - (100 - percent) * sizes
+    centre = int(np.argmin(excess))
+    near = excess + excess[centre] <= 0
+    near[centre] = True
+    group = np.where(near, centre, np.arange(members))
+    links = [(centre, int(i)) for i in np.flatnonzero(near) if i != centre]
+    # Sets that are similar without a common difference are both near the centre.
+    for i in np.flatnonzero(~near):
+        own = by_owner[cuts[i]:cuts[i + 1]]
+        shared = np.zeros(members, dtype=np.int64)
+        for at in range(0, len(own), 256):
+            part = own[at:at + 256]
+            shared += np.bincount(owner[ranges(starts[part], ends[part] - starts[part])], minlength=members)
+        similar = np.flatnonzero((excess[i] + excess <= 2 * (100 + percent) * shared) & (group != group[i]))
+        joined, one = np.unique(group[similar], return_index=True)
+        links += [(int(i), int(similar[k])) for k in one]
+        group[np.isin(group, joined)] = group[i]
+    return links
+
+
+def _linked_families(docs: DataFrame, families: DataFrame, large: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect what similar members ``b`` of each family ``a`` connect.
+
+    A family of ``large`` meets in several ``places``, its first member in all of them.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, ids, sets, sizes = None, [], [], []
+
+        def links() -> pa.RecordBatch:
+            found = [(ids[i], ids[j]) for i, j in family_links(sets, np.array(sizes), percent)] if len(sets) > 1 else []
+            return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(2)], names=["a", "b"])
+
+        for batch in batches:
+            doc, a, place = (batch[c].to_pylist() for c in ("doc_id", "a", "place"))
+            for block in blocks(batch["text"]):
+                row, hashes = shingles(block, size)
+                cuts = np.searchsorted(row, np.arange(block.rows + 1))
+                for i in range(block.rows):
+                    own, at = hashes[cuts[i]:cuts[i + 1]], block.first + i
+                    if here != (a[at], place[at]):
+                        yield links()
+                        here, common, ids, sets, sizes = (a[at], place[at]), own.copy(), [], [], []
+                    if len(own):
+                        ids.append(doc[at])
+                        sets.append(np.setxor1d(own, common, assume_unique=True))
+                        sizes.append(len(own))
+        yield links()
+
+    some_place = F.array(F.pmod(F.xxhash64("b"), F.coalesce("places", F.lit(1))))
+    place = F.explode(F.when(F.expr("a = b AND places > 1"), F.sequence(F.lit(0).cast("long"), F.col("places") - 1)).otherwise(some_place))
+    return (docs.select(F.col("doc_id").cast("long"), "text").join(families, F.col("doc_id") == F.col("b")).join(large, "a", "left")
+            .select("doc_id", "text", "a", place.alias("place")).repartition("a", "place").sortWithinPartitions("a", "place", "doc_id")
+            .mapInArrow(compare, "a long, b long"))
+
+
 def _similar(candidates: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of a stored table whose texts' n-gram sets really are similar enough.
 
     Each ``b`` travels to its ``a``. One with many partners waits for them in several places.
     """
-    places = candidates.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("places"))
+    places = _places(candidates, PARTNERS)
     first = places.select(F.col("a").alias("doc_id"), "a", F.explode(F.sequence(F.lit(0), F.col("places") - 1)).alias("place"),
                           F.lit(False).alias("later"))
     later = candidates.join(places, "a").select(F.col("b").alias("doc_id"), "a", F.pmod(F.xxhash64("b"), "places").alias("place"),
@@ -249,9 +339,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     closest = (candidates(open_classes, _leaders(percent)).groupBy("b").agg(F.max(F.struct("shared", F.negate("a").alias("a"))).alias("best"))
                .select(F.negate("best.a").alias("a"), "b"))
-    links = cut_lineage(_similar(cut_lineage(closest, "closest"), docs, size, percent), "links")
-
-    linked = open_classes.drop("component").join(components(links), F.col("doc") == F.col("node"), "left")
+    families = cut_lineage(components(closest).select(F.col("component").alias("a"), F.col("node").alias("b")), "families")
+    large = cut_lineage(_places(families, FAMILY).where("places > 1"), "large-families")
+    links = cut_lineage(_linked_families(docs, families, large, size, percent), "links")
+
+    # Members of a family that met in one place need no further comparison; of others, those already linked.
+    spread = large.join(families, "a").select(F.col("b").alias("node"))
+    settled = (families.select(F.col("b").alias("node"), F.col("a").alias("component")).join(spread, "node", "left_anti")
+               .union(components(links.join(spread.toDF("a"), "a", "left_semi")).select("node", "component")))
+    linked = open_classes.drop("component").join(settled, F.col("doc") == F.col("node"), "left")
     apart = candidates(linked.withColumn("component", F.coalesce("component", "doc")), _strangers(percent)).where("shared >= matches").select("a", "b")
     of_class = sets.join(classes.select("n", "sum1", "sum2", "doc"), ["n", "sum1", "sum2"], "left")
     same_id = (of_class.where("doc IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")

@@ -6,8 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from learnmart.llm import ngram_join
 from learnmart.llm.graph import components
-from learnmart.llm.ngram_join import choose_prefix, near_duplicates
+from learnmart.llm.ngram_join import choose_prefix, family_links, near_duplicates
 
 
 def roots(nodes, links):
@@ -67,3 +68,29 @@ def test_costly_prefixes_ask_for_more_matches():
 
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_family_is_linked_by_as_few_links_as_it_needs():
+    rng = np.random.default_rng(2)
+    base, family = set(range(100)), []
+    for i in range(60):  # half of them differ from each other too much, though all come from one text
+        gone = rng.choice(100, 2 if i % 2 else 9, replace=False).tolist()
+        family.append(base - set(gone) | {1000 * i + 200 + g for g in gone})
+    differences = [np.array(sorted(own ^ family[0]), dtype=np.uint64) for own in family]
+    links = family_links(differences, np.array([len(own) for own in family]), 90)
+    expected = [(i, j) for i, j in combinations(range(60), 2) if 100 * len(family[i] & family[j]) >= 90 * len(family[i] | family[j])]
+    assert roots(range(60), links) == roots(range(60), expected)
+    assert len(links) < 60 < len(expected)
+
+
+@pytest.mark.parametrize("family", [5, 10_000])
+def test_near_misses_of_one_text_are_not_compared_one_by_one(spark, monkeypatch, family):
+    monkeypatch.setattr(ngram_join, "FAMILY", family)
+    compared = []
+    similar = ngram_join._similar
+    monkeypatch.setattr(ngram_join, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(f"new{i}" if n % 27 == i % 27 else w for n, w in enumerate(words)) for i in range(40)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 90).collect()
+    assert {r.component_id for r in found} == set(range(40))  # made up so that every two of them just miss the limit
+    assert family == 5 or compared == [0]
