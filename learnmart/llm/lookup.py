@@ -4,24 +4,24 @@ from __future__ import annotations
 
 import numpy as np
 
-_EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
-
 
 class Lookup:
-    """Maps each of ``keys`` (distinct, below 2**64 - 1) to its place in ``keys``."""
+    """Maps each of ``keys`` (distinct) to its place in ``keys``.
+
+    The table holds places only and compares with ``keys`` itself, so that it adds 8 to 16 bytes a key.
+    """
 
     def __init__(self, keys: np.ndarray):
-        bits = max(4, (2 * len(keys)).bit_length())
+        bits = max(4, (2 * len(keys) - 1).bit_length()) if len(keys) else 4
+        self.keys = keys
         self.mask, self.shift = np.uint64((1 << bits) - 1), np.uint64(64 - bits)
-        self.keys = np.full(int(self.mask) + 1, _EMPTY)
         self.places = np.full(int(self.mask) + 1, -1, dtype=np.int32)
-        left, slot = np.arange(len(keys)), self._slots(keys)
+        left, slot = np.arange(len(keys), dtype=np.int32), self._slots(keys)
         while len(left):
-            free = self.keys[slot] == _EMPTY
-            self.keys[slot[free]] = keys[left[free]]
-            own = self.keys[slot] == keys[left]
-            self.places[slot[own]] = left[own]
-            left, slot = left[~own], (slot[~own] + np.uint64(1)) & self.mask
+            free = self.places[slot] < 0
+            self.places[slot[free]] = left[free]
+            more = self.places[slot] != left
+            left, slot = left[more], (slot[more] + np.uint64(1)) & self.mask
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
@@ -29,17 +29,14 @@ class Lookup:
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of every key, or -1."""
         slot = self._slots(keys)
-        held = self.keys[slot]
         out = self.places[slot]
-        wrong = np.flatnonzero(held != keys)
-        out[wrong] = -1
-        left = wrong[held[wrong] != _EMPTY]
+        if not len(self.keys):
+            return out
+        left = np.flatnonzero((out >= 0) & (self.keys[out] != keys))
         slot = slot[left]
         while len(left):
             slot = (slot + np.uint64(1)) & self.mask
-            held = self.keys[slot]
-            own = held == keys[left]
-            out[left[own]] = self.places[slot[own]]
-            more = ~own & (held != _EMPTY)
+            out[left] = self.places[slot]
+            more = (out[left] >= 0) & (self.keys[out[left]] != keys[left])
             left, slot = left[more], slot[more]
         return out
