@@ -2,32 +2,46 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnmart.functions.labels import FUNDING_LABELS, label_or_passthrough
 from learnmart.functions.parsing import trimmed
 from learnmart.operators.joins import lookup_department_name
+from learnmart.session import cut_lineage
 
 FIRST_MONDAY = "2025-12-29"  # of ISO week 1 of 2026, the year of the exports
 
 
+DIMENSIONS = {"department_name": "by_department", "funding": "by_funding", "num_week": "by_week"}
+
+
 def activity_cube(clean: DataFrame, depts: DataFrame) -> DataFrame:
     """Students, courses and events by department name, funding and week, with every subtotal.
 
     ``by_department``, ``by_funding`` and ``by_week`` tell which dimensions a row keeps; a dropped one is
-    NULL, as is an unknown value. Rows are summed up per student and course before they are multiplied
-    for the subtotals.
+    NULL, as is an unknown value. Rows are summed up per student and course and stored. Each subtotal then
+    reads them in tasks of its own, so that no task holds a row once for every subtotal.
     """
     funding = label_or_passthrough(F.col("name_osno"), FUNDING_LABELS).alias("funding")
     summed = (clean.groupBy("depart_id", funding, "num_week", "userid", "courseid")
               .agg(F.sum("s_all").alias("events"), F.count("s_all").alias("counted")))
-    kept = lambda name: (F.grouping(name) == 0)
-    return (lookup_department_name(summed, depts, "depart_id").cube("department_name", "funding", "num_week")
-            .agg(kept("department_name").alias("by_department"), kept("funding").alias("by_funding"), kept("num_week").alias("by_week"),
-                 F.count_distinct("userid").alias("students"), F.count_distinct("courseid").alias("courses"),
-                 F.sum("events").alias("total_events"), F.sum("counted").alias("counted"))
-            .select("by_department", "by_funding", "by_week", "department_name", "funding", "num_week", "students", "courses",
+    rows = cut_lineage(lookup_department_name(summed, depts, "depart_id")
+                       .select(*DIMENSIONS, "userid", "courseid", "events", "counted"), "activity")
+
+    def subtotal(kept: tuple[bool, ...]) -> DataFrame:
+        flags = [F.lit(keep).alias(flag) for keep, flag in zip(kept, DIMENSIONS.values(), strict=True)]
+        values = [F.col(name) if keep else F.lit(None).cast(rows.schema[name].dataType).alias(name)
+                  for keep, name in zip(kept, DIMENSIONS, strict=True)]
+        return rows.groupBy(*flags, *values).agg(
+            F.count_distinct("userid").alias("students"), F.count_distinct("courseid").alias("courses"),
+            F.sum("events").alias("total_events"), F.sum("counted").alias("counted"))
+
+    return (reduce(DataFrame.union, map(subtotal, product((True, False), repeat=len(DIMENSIONS))))
+            .select(*DIMENSIONS.values(), *DIMENSIONS, "students", "courses",
                     "total_events", F.when(F.col("counted") > 0, F.col("total_events") / F.col("counted")).alias("avg_events")))
 
 
