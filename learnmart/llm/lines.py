@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from learnmart.llm.postings import hash_ranges, opened, pairs, range_of, sealed, slot_frequencies, slot_of
 from learnmart.llm.rows import numbered
-from learnmart.llm.text import Block, blocks, grouped, mix, ranges
+from learnmart.llm.text import WIDE_BLOCK_BYTES, Block, blocks, grouped, mix, ranges
 
 PERCENT = 80  # a line of nine words or more may differ in one of them
 PAIRS_OF_TEXTS = 4096
@@ -205,7 +205,7 @@ def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     def first_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], WIDE_BLOCK_BYTES):
                 part = batch.slice(block.first, block.rows)
                 lines = Lines(block, frequencies)
                 named = part["doc_id"].is_valid().to_numpy(zero_copy_only=False)[lines.text]
@@ -232,7 +232,7 @@ def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], WIDE_BLOCK_BYTES):
                 part = batch.slice(block.first, block.rows)
                 starts, ends, bounds = block.lines()
                 text = np.repeat(np.arange(block.rows), part["places"].value_lengths().to_numpy())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,8 @@ def numbered(docs: DataFrame, *columns: Column) -> DataFrame:
     files = sorted(docs.inputFiles())
     if not files:
         return docs.select(F.monotonically_increasing_id().alias("row"), *columns)
-    order = docs.sparkSession.createDataFrame(list(enumerate(files)), "file long, path string")
+    # From an Arrow table, unlike a list, Spark needs no Python workers on the executors.
+    order = docs.sparkSession.createDataFrame(pa.table({"file": pa.array(range(len(files)), pa.int64()), "path": files}))
     rows = docs.select(F.input_file_name().alias("path"), F.col("_metadata.row_index").alias("at"),
                        F.struct(*columns).alias("own"))
     unknown = F.raise_error(F.concat(F.lit("numbered: no such input file: "), "path")).cast("long")

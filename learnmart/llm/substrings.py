@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from learnmart.llm.postings import hash_ranges, packed, range_of, unpacked
 from learnmart.llm.rows import numbered
-from learnmart.llm.text import Words, blocks, grouped, ranges
+from learnmart.llm.text import WIDE_BLOCK_BYTES, Words, blocks, grouped, ranges
 
 WINDOW = 13
 ROW_BITS = 12  # answers travel back in groups of 4096 rows
@@ -102,7 +102,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def first_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], WIDE_BLOCK_BYTES):
                 doc_of, row_of, nameless = ids(batch, block)
                 words = block.words()
                 starts, run, picked = _half_windows(words, window)
@@ -122,7 +122,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def second_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], WIDE_BLOCK_BYTES):
                 doc_of, row_of, nameless = ids(batch, block)
                 words = block.words()
                 starts, run, picked = _half_windows(words, window)

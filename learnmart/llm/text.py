@@ -1,7 +1,7 @@
 """Words, lines and word windows of whole texts as numpy arrays.
 
-Texts reach Python as Arrow batches. Their UTF-8 bytes are handled in blocks of a few megabytes,
-so memory does not depend on how many rows a batch holds. A word is a run of bytes other than
+Texts reach Python as Arrow batches. Their UTF-8 bytes are handled in blocks of a megabyte or
+a few, so memory does not depend on how many rows a batch holds. A word is a run of bytes other than
 space and U+0009..U+000D; hashes are 64 bits wide.
 """
 
@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20  # the arrays about a block take some 50 times as much
+WIDE_BLOCK_BYTES = 4 << 20  # where each block's features are packed and sent: fewer and better compressed parts
 
 SPACES = [0x20, *range(0x09, 0x0E)]
 _BASE = 0x9E3779B97F4A7C15 | 5

@@ -33,3 +33,10 @@ def test_texts_are_shuffled_once_for_both_joins(spark, tmp_path):
     for found in (remove_repeated_lines(docs), remove_repeats(docs, 2)):
         found.collect()
         assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_file_numbers_need_no_python_workers(spark, tmp_path):
+    folder = str(tmp_path / "ids")
+    spark.range(10).write.parquet(folder)
+    plan = numbered(spark.read.parquet(folder), F.col("id"))._jdf.queryExecution().toString()
+    assert "LocalRelation" in plan and "RDD" not in plan
