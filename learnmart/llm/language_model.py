@@ -29,6 +29,7 @@ TEXT, WORD, BYTES = range(3)
 END = np.uint64(0x5EED0FEED5EED0FE)  # stands for the end of a text among the word hashes
 
 _FLUSH = 3_000_000
+_SUMMED_AT_ONCE = 250_000
 
 
 def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,32 +42,44 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
 def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     values = np.sort(values)
     first = np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
-    return values[first], np.diff(np.append(first, len(values)))
+    return values[first], np.diff(np.append(first, len(values))).astype(np.int32)
+
+
+def summed_tallies(tallies: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sums of several tallies, in the order of the keys and a range of keys at a time.
+
+    Only the tallies themselves are ever held whole.
+    """
+    longest = max((keys for keys, _ in tallies), key=len)
+    edges = longest[::max(1, _SUMMED_AT_ONCE // len(tallies))][1:]
+    cuts = [[0, *np.searchsorted(keys, edges), len(keys)] for keys, _ in tallies]
+    for i in range(len(edges) + 1):
+        parts = [(keys[at[i]:at[i + 1]], counts[at[i]:at[i + 1]]) for (keys, counts), at in zip(tallies, cuts, strict=True)]
+        keys, counts = map(np.concatenate, zip(*parts, strict=True))
+        yield _sum_by_key(keys, counts.astype(np.int64))
 
 
 def corpus_counts(docs: DataFrame) -> DataFrame:
-    """Rows (``kind``, ``key``, ``count``): words by lower-case hash, and sequences of ORDER + 1 bytes.
+    """Rows (``kind``, ``key``, ``count``): WORD with lower-case hashes, BYTES with sequences of ORDER + 1 bytes.
 
     The end of a text counts as a word and as a byte. Counts are summed within a task first.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list] = {"word": [], "bytes": []}
+        held: dict[int, list] = {WORD: [], BYTES: []}
 
         def flush(kind):
-            keys, counts = _sum_by_key(*map(np.concatenate, zip(*held[kind], strict=True)))
-            held[kind] = []
-            for at in range(0, len(keys), 500_000):
-                part = pa.array(keys[at:at + 500_000].view(np.int64))
+            for keys, counts in summed_tallies(held[kind]):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(kind, len(part)), part, pa.array(counts[at:at + 500_000], pa.int64())],
+                    [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(counts)],
                     names=["kind", "key", "count"])
+            held[kind] = []
 
         for batch in batches:
             for block in blocks(batch["text"]):
                 words = block.words(lower=True).hashes
-                held["word"].append(_tally(np.append(words, np.full(block.rows, END))))
-                held["bytes"].append(_tally(byte_grams(block)[0]))
+                held[WORD].append(_tally(np.append(words, np.full(block.rows, END))))
+                held[BYTES].append(_tally(byte_grams(block)[0]))
                 for kind, parts in held.items():
                     if sum(len(keys) for keys, _ in parts) > _FLUSH:
                         yield from flush(kind)
@@ -74,7 +87,7 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
             if parts:
                 yield from flush(kind)
 
-    return (docs.select("text").mapInArrow(count, "kind string, key long, count long")
+    return (docs.select("text").mapInArrow(count, "kind int, key long, count long")
             .groupBy("kind", "key").agg(F.sum("count").alias("count")))
 
 
@@ -134,9 +147,9 @@ def score_documents(docs: DataFrame, training: DataFrame, max_held: int = MAX_HE
     Tasks hold at most ``max_held`` byte sequences, which does not change any score.
     """
     counts = cut_lineage(corpus_counts(training), "corpus-counts")
-    sequences = counts.where("kind = 'bytes'")
+    sequences = counts.where(F.col("kind") == BYTES)
     held, held_logs = held_sequences(sequences, max_held)
-    words = counts.where("kind = 'word'")
+    words = counts.where(F.col("kind") == WORD)
     total, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     frequent = F.col("count") >= total / FREQUENT_SHARE  # holds for FREQUENT_SHARE words at most
     common, common_counts = _arrays(words.where(frequent).select("key", "count"))

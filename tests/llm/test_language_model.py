@@ -2,13 +2,14 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from learnmart.llm.language_model import score_documents
+from learnmart.llm.language_model import score_documents, summed_tallies
 from learnmart.llm.lookup import Lookup
 from learnmart.llm.ppm import ContextTrie, byte_grams
 from learnmart.llm.text import blocks
@@ -87,3 +88,22 @@ def test_lookup_finds_every_key():
     table = Lookup(keys)
     assert (table.find(keys) == np.arange(len(keys))).all()
     assert (table.find(keys + np.uint64(1 << 63)) == -1).all()
+
+
+def test_tallies_are_summed_in_little_memory():
+    rng = np.random.default_rng(3)
+    tallies = [np.unique(rng.integers(0, 1 << 22, size).astype(np.uint64), return_counts=True) for size in (900_000, 1_200_000, 5)]
+    expected = np.zeros(1 << 22, dtype=np.int64)
+    for keys, counts in tallies:
+        expected[keys.astype(np.int64)] += counts
+    found, last = np.zeros(1 << 22, dtype=np.int64), -1
+    tracemalloc.start()
+    try:
+        for keys, counts in summed_tallies(tallies):
+            assert int(keys[0]) > last and (keys[1:] > keys[:-1]).all()
+            found[keys.astype(np.int64)], last = counts, int(keys[-1])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (found == expected).all()
+    assert peak < sum(keys.nbytes + counts.nbytes for keys, counts in tallies)
